@@ -62,19 +62,28 @@ def _keep_first_within(delay_micros: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["source_key", "arrived_at"])
+        frames = [f for f in batches if len(f)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
         micros = rows["arrived_at"].astype("datetime64[us]").astype("int64")
         rows = rows.assign(_us=micros.values).sort_values("_us", kind="stable")
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        rows = rows[rows["_us"] >= watermark_us]
         last = state.get[0] if state.exists else None
+        if not len(rows) and last is None:
+            return
         kept = []
         for i, us in enumerate(rows["_us"].tolist()):
             if last is None or us > last + delay_micros or us < last:
                 kept.append(i)
                 last = us if last is None or us > last else last
-        if last is not None:
+        expires_ms = int(last // 1000) + delay_micros // 1000 + 1
+        if expires_ms > state.getCurrentWatermarkMs():
             state.update((int(last),))
-            state.setTimeoutTimestamp(int(last // 1000) + delay_micros // 1000 + 1)
+            state.setTimeoutTimestamp(expires_ms)
+        elif state.exists:
+            state.remove()
         out = rows.iloc[kept][["source_key", "arrived_at"]]
         if len(out):
             yield out
