@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docshift.sources.tables import with_generated_keys
+
 MAX_BROADCAST_RANGES = 10_000
 
 
@@ -62,13 +64,22 @@ def load_in_ranges(
     ``tagged`` holds mapped rows with a ``range_id`` column (see :func:`assign_ranges`). They are staged once,
     partitioned by range, so each range's append reads only its own partition; rows with no range are counted in a
     row with NULL range id and not loaded. Returns ``range_id, range_start, range_end, rows_loaded``.
+
+    Keys are generated once while staging (for a table that generates its own keys), so appending a range does
+    not rescan the table's key column.
     """
+    keyed = getattr(target, "key", None) is not None and hasattr(target, "max_key")
+    if keyed:
+        tagged = with_generated_keys(tagged, target.max_key(), target.key)
     tagged.write.mode("overwrite").partitionBy(range_id).parquet(stage_path)
     staged = tagged.sparkSession.read.schema(tagged.schema).parquet(stage_path)
     ids = [int(r[0]) for r in ranges.select(range_id).orderBy(range_id).collect()]
-    loaded: dict[int, int] = {}
     for rid in ids:
-        loaded[rid] = load_with_progress(staged.where(F.col(range_id) == rid).drop(range_id), target)
+        rows = staged.where(F.col(range_id) == rid).drop(range_id)
+        if keyed:
+            target.append_exact(rows)
+        else:
+            target.append(rows)
     counts = staged.groupBy(range_id).agg(F.count(F.lit(1)).alias("_n"))
     report = ranges.select(range_id, "range_start", "range_end").join(counts, range_id, "left")
     in_ranges = report.select(range_id, "range_start", "range_end", F.coalesce(F.col("_n"), F.lit(0)).alias("rows_loaded"))

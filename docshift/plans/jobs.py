@@ -203,8 +203,14 @@ def split_export_violations(spark: SparkSession, folder: str, valid_path: str, v
 
 
 def write_partitioned_by_stay_date(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write the mapped rows to a folder partitioned by stay date; report rows per partition as read back."""
+    """Write the mapped rows to a folder partitioned by stay date; report rows per partition as read back.
+
+    Rows are range-partitioned on (stay date, source key) before the write, so each task covers a contiguous run
+    of dates and writes few files per date, while a date holding a large share of rows is still split across
+    several tasks by key.
+    """
     mapped = map_rate_pushes(read_documents(spark, folder))
-    mapped.write.mode("overwrite").partitionBy("stay_date").parquet(out_path)
+    spread = mapped.repartitionByRange(F.col("stay_date").asc_nulls_first(), F.col("source_key").asc_nulls_first())
+    spread.write.mode("overwrite").partitionBy("stay_date").parquet(out_path)
     back = spark.read.schema(mapped.schema).parquet(out_path)
     return back.groupBy("stay_date").agg(F.count(F.lit(1)).alias("row_count"))
