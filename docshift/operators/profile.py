@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from docshift.functions.columns import array_length, percentage
+from docshift.session import checkpoint_root
 
 
 def _c(c: Column | str) -> Column:
@@ -133,10 +134,16 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_name: str = "row_
 
     Rows are range-partitioned and sorted within partitions; a row's position is the number of rows in earlier
     partitions (a per-partition count, one row per partition) plus its index inside its partition.
+
+    Range bounds come from sampling, so the partitioned rows are materialised once with a reliable checkpoint
+    (in the session's checkpoint folder) and both the counts and the positions are taken from that one copy.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)).sortWithinPartitions(*order)
-    local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    local = (
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -105,12 +105,11 @@ def reconcile_values(
     width = tolerance * 0.8
     v, k = F.col(value), F.col(key)
     src = expected.where(k.isNotNull()).select(k.alias("_k"), v.cast("double").alias("_v"))
-    buckets = (
-        src.where(F.col("_v").isNotNull())
-        .groupBy("_k", F.floor(F.col("_v") / width).alias("_b"))
-        .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    per_bucket = src.groupBy("_k", F.floor(F.col("_v") / width).alias("_b")).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    keys = src.groupBy("_k").agg(F.count_if(F.col("_v").isNull()).alias("_nulls"))
+    buckets = per_bucket.where(F.col("_b").isNotNull())
+    keys = per_bucket.groupBy("_k").agg(F.count_if(F.col("_b").isNull()).alias("_nulls"))
     tgt = actual.where(k.isNotNull()).select(F.col(id_column).alias("_id"), k.alias("_k"), v.cast("double").alias("_v"))
     probed = tgt.join(keys, "_k", "inner")
 
