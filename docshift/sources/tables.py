@@ -12,7 +12,8 @@ Two kinds share one small interface (``read``, ``append``, ``overwrite``):
 
 Replacing a table that the new rows were computed from would read and delete the same files, so ``overwrite``
 first stages the new rows in a fresh folder next to the caller's work folder, then replaces the table from the
-staged copy, and finally removes only that staging folder.
+staged copy, and removes that staging folder only once the replacement has succeeded; if the replacement fails,
+the staged copy is kept and named in the error so the table can be rebuilt from it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docshift.session import checkpoint_root
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -126,11 +129,14 @@ class ParquetTable:
             out = with_generated_keys(rows.drop(self.key) if self.key in rows.columns else rows, before, self.key)
         staged_path = f"{self.staging_root}/{uuid.uuid4().hex}"
         conform(out, self.schema).write.mode("overwrite").parquet(staged_path)
+        staged = self.spark.read.schema(self.schema).parquet(staged_path)
         try:
-            staged = self.spark.read.schema(self.schema).parquet(staged_path)
             staged.write.mode("overwrite").parquet(self.path)
-        finally:
-            remove_own_folder(self.spark, staged_path)
+        except Exception as err:
+            raise RuntimeError(
+                f"replacing {self.path} failed; the complete new contents remain staged at {staged_path}"
+            ) from err
+        remove_own_folder(self.spark, staged_path)
 
 
 class JdbcTable:
@@ -171,10 +177,32 @@ class JdbcTable:
         cols = [f for f in self.schema.fields if f.name != self.key]
         return conform(rows, StructType(cols))
 
-    def append(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> None:
+    def max_key(self) -> int:
+        """Largest key, 0 when empty; the aggregate runs in the database."""
+        query = f"SELECT max({self.key}) AS m FROM {self.table}"
+        row = self.spark.read.jdbc(self.url, f"({query}) max_key", properties=dict(self.properties)).first()
+        return int(row[0]) if row and row[0] is not None else 0
+
+    def append(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> int:
+        """Append rows, keys generated by the database; returns the key high-water mark before the append."""
+        before = self.max_key()
         self._payload(rows).write.jdbc(self.url, self.table, "append", self.writer_options(batch_size, writers))
+        return before
+
+    def append_exact(self, rows: DataFrame) -> None:
+        """Append rows with their keys as given (restoring snapshots)."""
+        conform(rows, self.schema).write.jdbc(self.url, self.table, "append", self.writer_options())
+
+    def added_since(self, high_water: int) -> DataFrame:
+        """Rows whose key is above the high-water mark; the comparison is pushed to the database."""
+        return self.read().where(F.col(self.key) > F.lit(high_water))
 
     def overwrite(self, rows: DataFrame, keep_keys: bool = False) -> None:
-        """Replace all rows; ``truncate`` keeps the table definition where the database supports it."""
-        payload = conform(rows, self.schema) if keep_keys else self._payload(rows)
+        """Replace all rows; ``truncate`` keeps the table definition where the database supports it.
+
+        The new rows are first materialised with a reliable checkpoint, because the truncate happens before they
+        are written and they may have been computed from this very table.
+        """
+        checkpoint_root(self.spark)
+        payload = (conform(rows, self.schema) if keep_keys else self._payload(rows)).checkpoint(eager=True)
         payload.write.jdbc(self.url, self.table, "overwrite", self.writer_options(truncate=True))
