@@ -1,0 +1,3 @@
+-- Documents per UTC arrival day.
+SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_day, CAST(count(*) AS BIGINT) AS rows
+FROM rate_push_docs GROUP BY 1

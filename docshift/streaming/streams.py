@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from docshift.functions.columns import utc_date
 from docshift.operators import loads
 from docshift.plans.jobs import parse_json_export
 from docshift.plans.rate_push import KEYED_COLUMNS, STORED_DOCUMENT_SCHEMA, map_rate_pushes
+from docshift.sources.tables import ParquetTable
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,23 +117,48 @@ def stream_dedup_documents(
     return q
 
 
+MERGED_KEYS_SCHEMA = StructType(
+    [
+        StructField("source_key", LongType()),
+        StructField("modified_timestamp", TimestampType()),
+        StructField("arrived_at", TimestampType()),
+    ]
+)
+
+
 def stream_upsert_target(
-    spark: SparkSession, source: str, target, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    target,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    merged_keys: str | None = None,
 ) -> StreamingQuery:
     """Merge arriving documents into the target by source key, each key ending with its latest version.
 
-    Per micro-batch the latest version of each key is taken (by modification time, then arrival); it replaces the
-    key's row unless that row was modified later. Replaying a batch gives the same table, so restarts are safe.
+    Per micro-batch the latest version of each key is taken (by modification time, then arrival). A small key table
+    (``merged_keys``, next to the checkpoint by default) remembers the version the stream last wrote for each key:
+    a key the stream has not written yet always takes the arriving version, replacing whatever row the target held
+    before the stream; a key it has written takes the arriving version only if it is not older. The target is
+    written before the key table, so a batch replayed after a restart writes the same rows again.
     """
+    keys_table = ParquetTable(spark, merged_keys or f"{checkpoint.rstrip('/')}-merged-keys", MERGED_KEYS_SCHEMA, key=None)
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
     mapped = map_rate_pushes(docs, keep=("arrived_at",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = loads.latest_per_key(batch, "source_key", [F.col("modified_timestamp"), F.col("arrived_at")]).drop("arrived_at")
-        current = target.read()
-        newer = F.col("_old.modified_timestamp").isNull() | (F.col("n.modified_timestamp") >= F.col("_old.modified_timestamp"))
-        merged = loads.merge_by_key(current, latest, "source_key", "id", target.max_key(), replace=newer)
+        version = [F.col("modified_timestamp"), F.col("arrived_at")]
+        latest = loads.latest_per_key(batch, "source_key", version)
+        seen = keys_table.read().select(
+            "source_key", F.struct(*version).alias("_seen_version"), F.lit(True).alias("_seen")
+        )
+        judged = latest.join(seen, "source_key", "left")
+        wins = F.col("_seen").isNull() | (F.struct(*version) >= F.col("_seen_version"))
+        winners = judged.where(wins).drop("_seen", "_seen_version")
+        merged = loads.merge_by_key(target.read(), winners.drop("arrived_at"), "source_key", "id", target.max_key())
         target.overwrite(merged, keep_keys=True)
+        remembered = keys_table.read().unionByName(winners.select("source_key", *version))
+        keys_table.overwrite(loads.latest_per_key(remembered, "source_key", version), keep_keys=True)
 
     q = mapped.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
