@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from docshift.functions.columns import utc_date
 from docshift.operators import loads
@@ -117,6 +117,8 @@ def stream_dedup_documents(
     return q
 
 
+DAY_COUNTS_SCHEMA = StructType([StructField("arrival_day", DateType()), StructField("rows", LongType())])
+
 MERGED_KEYS_SCHEMA = StructType(
     [
         StructField("source_key", LongType()),
@@ -184,17 +186,12 @@ def stream_load_progress(
         .select(utc_date(F.col("window.start")).alias("arrival_day"), "rows")
     )
 
+    days = ParquetTable(spark, table_path_, DAY_COUNTS_SCHEMA, key=None, staging_root=f"{checkpoint.rstrip('/')}-day-staging")
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        day_schema = "arrival_day date, rows bigint"
-        try:
-            current = s.read.schema(day_schema).parquet(table_path_)
-            current = s.createDataFrame(current.collect(), day_schema) if current.limit(1).count() else None
-        except Exception:
-            current = None
         updates = batch.select("arrival_day", F.col("rows").cast("bigint"))
-        merged = updates if current is None else current.join(updates.select("arrival_day"), "arrival_day", "left_anti").unionByName(updates)
-        merged.coalesce(1).write.mode("overwrite").parquet(table_path_)
+        kept = days.read().join(updates.select("arrival_day"), "arrival_day", "left_anti")
+        days.overwrite(kept.unionByName(updates).coalesce(1), keep_keys=True)
 
     q = per_day.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
