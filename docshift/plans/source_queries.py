@@ -246,3 +246,30 @@ def investigate_source(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+HOTEL_SPELLINGS = [
+    ("surrounding_space", "^ | $"),
+    ("prefixed", "^ho[0-9]+$"),
+    ("bare_digits", "^[0-9]+$"),
+    ("doubled_prefix", "^hoho[0-9]+$"),
+    ("prefix_other_case", "^(HO|Ho|hO)[0-9]+$"),
+]
+"""Spelling patterns of raw hotel ids, tested in this order; anything else is ``empty`` or ``other``."""
+
+
+def hotel_id_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and distinct raw hotel ids per spelling pattern, to decide how ids should be normalised.
+
+    Raw ids are first counted per distinct spelling (map-side partial counts absorb the hotels with the most
+    documents), and only the distinct spellings are classified.
+    """
+    per_raw = read_documents(spark, folder).groupBy(F.col("v.h").alias("raw")).agg(F.count(F.lit(1)).alias("n"))
+    raw = F.col("raw")
+    pattern = F.when(raw.isNull(), "null")
+    for name, regex in HOTEL_SPELLINGS:
+        pattern = pattern.when(raw.rlike(regex), name)
+    pattern = pattern.when(raw == "", "empty").otherwise("other")
+    return per_raw.groupBy(pattern.alias("pattern")).agg(
+        F.sum("n").cast("bigint").alias("documents"), F.count(F.lit(1)).alias("distinct_values")
+    )

@@ -198,3 +198,41 @@ def investigate_target(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+PLACEHOLDER_RATE = 9_999_999.0
+"""Rate value some source systems write when no real rate exists."""
+
+
+def currency_code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Target currency codes grouped by their upper-case trimmed form: raw variants, rows, and whether it is ISO-like.
+
+    Rows are counted per raw code first, so frequent currencies are combined map-side before the grouping.
+    """
+    per_raw = (
+        read_target(spark, folder)
+        .where(F.col("hotel_currency_code").isNotNull())
+        .groupBy(F.col("hotel_currency_code").alias("raw"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_raw.groupBy(F.upper(F.trim("raw")).alias("canonical_code"))
+        .agg(F.sort_array(F.collect_list("raw")).alias("variants"), F.sum("n").cast("bigint").alias("rows"))
+        .withColumn("iso_like", F.col("canonical_code").rlike("^[A-Z]{3}$"))
+    )
+
+
+def rate_anomalies_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hotel currency code (NULL is a group): rows, and rates that are missing, zero, negative or placeholders."""
+    rate = F.col("new_published_rate")
+    return (
+        read_target(spark, folder)
+        .groupBy("hotel_currency_code")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(rate.isNull()).alias("missing_rates"),
+            F.count_if(rate == 0).alias("zero_rates"),
+            F.count_if(rate < 0).alias("negative_rates"),
+            F.count_if(rate >= PLACEHOLDER_RATE).alias("placeholder_rates"),
+        )
+    )

@@ -24,12 +24,12 @@ def test_query_matches_reference_sql(spark, data_root, name, scale):
     assert_matches(QUERIES[name](spark, folder), folder, reference_sql(name))
 
 
-def test_every_reference_sql_has_a_query_somewhere():
+def test_every_reference_sql_sits_beside_its_query():
     from docshift.plans import jobs
+    from docshift.streaming import streams
 
-    known = set(QUERIES) | {n for n in vars(jobs)} | {
-        "stream_map_documents",
-        "snapshot_restore_target",
-    }
+    beside_plans = set(QUERIES) | set(vars(jobs))
     for path in SQL_DIR.glob("*.sql"):
-        assert path.stem in known, path.stem
+        assert path.stem in beside_plans, path.stem
+    for path in (SQL_DIR.parent / "streaming").glob("*.sql"):
+        assert path.stem in vars(streams), path.stem
