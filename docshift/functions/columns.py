@@ -216,3 +216,20 @@ def encode_field(c: Column, data_type: DataType) -> Column:
 def canonical_text(fields: Iterable[tuple[Column, DataType]]) -> Column:
     """An injective text encoding of a row, used as input to row hashes and checksums."""
     return F.concat_ws("|", *[encode_field(c, t) for c, t in fields])
+
+
+FULL_PRECISION_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
+
+def value_fingerprint(*values: Column) -> Column:
+    """A 128-bit fingerprint (hex) of nested values: md5 of their full-precision JSON text.
+
+    Field names, NULL fields, array order and microseconds are all kept, so two values share a fingerprint only if
+    they are equal (up to a negligible md5 collision). Comparing fingerprints instead of whole nested values keeps a
+    shuffle to a few bytes per row.
+    """
+    return F.md5(F.to_json(F.struct(*values), FULL_PRECISION_JSON))

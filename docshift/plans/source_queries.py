@@ -15,6 +15,7 @@ from docshift.functions.columns import (
     strip_prefix,
     struct_as_json,
     utc_date,
+    value_fingerprint,
 )
 from docshift.operators import profile
 from docshift.operators.mapping import project_paths as lift_paths
@@ -190,12 +191,15 @@ def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_redelivered_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Document keys delivered more than once, with copies and distinct versions (deep comparison, arrival ignored)."""
+    """Document keys delivered more than once, with copies and distinct versions (deep comparison, arrival ignored).
+
+    Versions are compared by a fingerprint of the whole document, so only a key and 16 bytes per row are shuffled.
+    """
     return (
         read_documents(spark, folder)
         .where(F.col("_id.k").isNotNull())
         .groupBy(F.col("_id.k").alias("source_key"))
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(F.struct("_id", "v")).alias("versions"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(value_fingerprint(F.col("_id"), F.col("v"))).alias("versions"))
         .where(F.col("copies") > 1)
     )
 
@@ -208,7 +212,7 @@ def document_version_changes(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("_id.k").isNotNull())
         .groupBy(F.col("_id.k").alias("source_key"))
         .agg(
-            F.count_distinct(F.struct("_id", "v")).alias("versions"),
+            F.count_distinct(value_fingerprint(F.col("_id"), F.col("v"))).alias("versions"),
             F.min(modified).alias("first_modified"),
             F.max(modified).alias("last_modified"),
             F.count_distinct(first_field("ur.r.v").cast("double")).alias("rates_seen"),
