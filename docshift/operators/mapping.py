@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import array_length, get_path
+from docshift.functions.columns import array_length, encode_array, get_path
 
 
 def map_documents(df: DataFrame, mapping: Mapping[str, Column], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,3 +72,13 @@ def key_sample_predicate(key: Column | str, fraction: float, salt: str = "docshi
 def sample_fraction(df: DataFrame, key: Column | str, fraction: float) -> DataFrame:
     """Rows whose key is chosen by :func:`key_sample_predicate`."""
     return df.where(key_sample_predicate(key, fraction))
+
+
+def encode_array_columns(df: DataFrame, columns: tuple[str, ...] | None = None, quote: bool = False) -> DataFrame:
+    """Replace array columns with array-literal text (see :func:`~docshift.functions.columns.encode_array`).
+
+    For sinks without an array type. ``columns`` defaults to every top-level array column; ``quote=True`` gives the
+    unambiguous quoted form.
+    """
+    names = columns if columns is not None else tuple(f.name for f in df.schema.fields if f.dataType.typeName() == "array")
+    return df.withColumns({c: encode_array(F.col(c), quote=quote) for c in names})

@@ -182,12 +182,25 @@ def reconcile_checksums(expected: DataFrame, actual: DataFrame, columns: Sequenc
     )
 
 
-def diff_rows(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
+def diff_rows(
+    expected: DataFrame,
+    actual: DataFrame,
+    columns: Sequence[str],
+    sample_key: str | None = None,
+    fraction: float = 1.0,
+) -> DataFrame:
     """Whole-row multiset difference: one row per distinct surplus row with its side and surplus copies.
 
     Rows are grouped by all compared columns (NULLs equal, arrays element by element) with a signed count, so
-    matching rows cancel one for one; identical rows are pre-combined on the map side.
+    matching rows cancel one for one; identical rows are pre-combined on the map side. With ``sample_key`` and a
+    ``fraction`` below 1, both sides are first limited to the same keys chosen by key hash, for a cheap trial
+    comparison whose result is exact for the chosen keys.
     """
+    if sample_key is not None and fraction < 1.0:
+        from docshift.operators.mapping import key_sample_predicate
+
+        expected = expected.where(key_sample_predicate(sample_key, fraction))
+        actual = actual.where(key_sample_predicate(sample_key, fraction))
     signed = expected.select(*columns, F.lit(1).alias("_s")).unionByName(actual.select(*columns, F.lit(-1).alias("_s")))
     net = signed.groupBy(*columns).agg(F.sum("_s").alias("_net")).where(F.col("_net") != 0)
     return net.select(

@@ -27,6 +27,7 @@ from docshift.plans.rate_push import (
 )
 from docshift.session import table_path
 from docshift.sources.readers import scan_partitioned
+from docshift.sources.sinks import write_partitioned
 from docshift.sources.tables import remove_own_folder
 
 TRIAL_FRACTION = 0.01
@@ -210,7 +211,6 @@ def write_partitioned_by_stay_date(spark: SparkSession, folder: str, out_path: s
     several tasks by key.
     """
     mapped = map_rate_pushes(read_documents(spark, folder))
-    spread = mapped.repartitionByRange(F.col("stay_date").asc_nulls_first(), F.col("source_key").asc_nulls_first())
-    spread.write.mode("overwrite").partitionBy("stay_date").parquet(out_path)
+    write_partitioned(mapped, out_path, ["stay_date"], spread_by=["source_key"])
     back = spark.read.schema(mapped.schema).parquet(out_path)
     return back.groupBy("stay_date").agg(F.count(F.lit(1)).alias("row_count"))

@@ -53,6 +53,9 @@ def scan_inferred(
     return reader.load(path) if path is not None else reader.load()
 
 
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "text", "avro")
+
+
 def scan_partitioned(
     spark: SparkSession,
     path: str | None,
@@ -61,30 +64,23 @@ def scan_partitioned(
     format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a collection split into ``parts`` parallel pieces.
+    """Read a collection in at least ``parts`` parallel pieces.
 
-    Connector options that control the split are passed through ``options``. File sources split by size, so the
-    split size is set from the input size and ``parts`` (Spark then never makes fewer pieces than files need).
+    A document store splits the read itself: for ``mongodb`` the connector's paginating partitioner is asked for
+    ``parts`` partitions (other connector options pass through). File sources split by size and row group; a
+    large collection already has far more pieces than ``parts`` and is left as it is, while an input with fewer
+    pieces (a few large row groups) is spread round-robin to ``parts`` tasks after the scan.
     """
     opts = dict(options or {})
-    if format in ("parquet", "json", "orc", "csv", "text") and path is not None:
-        size = _input_bytes(spark, path)
-        if size > 0:
-            split = max(size // max(parts, 1), 1 << 20)
-            opts.setdefault("maxPartitionBytes", str(split))
+    if format == "mongodb":
+        opts.setdefault("partitioner", "com.mongodb.spark.sql.connector.read.partitioner.PaginateIntoPartitionsPartitioner")
+        opts.setdefault("partitioner.options.max.number.of.partitions", str(parts))
     df = scan_documents(spark, path, schema, format, opts)
+    if format in FILE_FORMATS and df.rdd.getNumPartitions() < parts:
+        df = df.repartition(parts)
     return df
 
 
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return 0
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
 def scan_table(
     spark: SparkSession,
     url: str,

@@ -140,7 +140,11 @@ class ParquetTable:
 
 
 class JdbcTable:
-    """A database table reached through Spark's JDBC reader and writer; the database generates the key."""
+    """A database table reached through Spark's JDBC reader and writer; the database generates the key.
+
+    ``array_literals`` (``"plain"`` or ``"quoted"``) writes array columns as array-literal text, for databases or
+    drivers without an array type; by default arrays are sent as arrays.
+    """
 
     def __init__(
         self,
@@ -150,12 +154,14 @@ class JdbcTable:
         schema: StructType,
         properties: Mapping[str, str] | None = None,
         key: str | None = "id",
+        array_literals: str | None = None,
     ):
         self.spark = spark
         self.url = url
         self.table = table
         self.schema = schema
         self.key = key
+        self.array_literals = array_literals
         props = {"stringtype": "unspecified"}
         props.update(properties or {})
         self.properties = props
@@ -173,9 +179,16 @@ class JdbcTable:
             opts["truncate"] = "true"
         return opts
 
-    def _payload(self, rows: DataFrame) -> DataFrame:
-        cols = [f for f in self.schema.fields if f.name != self.key]
-        return conform(rows, StructType(cols))
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        if self.array_literals is None:
+            return rows
+        from docshift.operators.mapping import encode_array_columns
+
+        return encode_array_columns(rows, quote=self.array_literals == "quoted")
+
+    def _payload(self, rows: DataFrame, keep_keys: bool = False) -> DataFrame:
+        cols = [f for f in self.schema.fields if keep_keys or f.name != self.key]
+        return self._encode(conform(rows, StructType(cols)))
 
     def max_key(self) -> int:
         """Largest key, 0 when empty; the aggregate runs in the database."""
@@ -191,7 +204,7 @@ class JdbcTable:
 
     def append_exact(self, rows: DataFrame) -> None:
         """Append rows with their keys as given (restoring snapshots)."""
-        conform(rows, self.schema).write.jdbc(self.url, self.table, "append", self.writer_options())
+        self._payload(rows, keep_keys=True).write.jdbc(self.url, self.table, "append", self.writer_options())
 
     def added_since(self, high_water: int) -> DataFrame:
         """Rows whose key is above the high-water mark; the comparison is pushed to the database."""
@@ -204,5 +217,5 @@ class JdbcTable:
         are written and they may have been computed from this very table.
         """
         checkpoint_root(self.spark)
-        payload = (conform(rows, self.schema) if keep_keys else self._payload(rows)).checkpoint(eager=True)
+        payload = self._payload(rows, keep_keys=keep_keys).checkpoint(eager=True)
         payload.write.jdbc(self.url, self.table, "overwrite", self.writer_options(truncate=True))
