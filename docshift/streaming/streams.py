@@ -7,20 +7,16 @@ batch id, so a batch replayed after a restart changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from docshift.functions.columns import utc_date
 from docshift.operators import loads
 from docshift.plans.jobs import parse_json_export
 from docshift.plans.rate_push import KEYED_COLUMNS, STORED_DOCUMENT_SCHEMA, map_rate_pushes
-from docshift.sources.tables import ParquetTable
+from docshift.sources.tables import ParquetTable, remove_own_folder
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,65 +50,92 @@ def stream_map_documents(
     return q
 
 
-DEDUP_STATE = "last_kept long"
-DEDUP_OUTPUT = "source_key long, arrived_at timestamp"
-
-
-def _keep_first_within(delay_micros: int):
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [f for f in batches if len(f)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        micros = rows["arrived_at"].astype("datetime64[us]").astype("int64")
-        rows = rows.assign(_us=micros.values).sort_values("_us", kind="stable")
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        rows = rows[rows["_us"] >= watermark_us]
-        last = state.get[0] if state.exists else None
-        if not len(rows) and last is None:
-            return
-        kept = []
-        for i, us in enumerate(rows["_us"].tolist()):
-            if last is None or us > last + delay_micros or us < last:
-                kept.append(i)
-                last = us if last is None or us > last else last
-        expires_ms = int(last // 1000) + delay_micros // 1000 + 1
-        if expires_ms > state.getCurrentWatermarkMs():
-            state.update((int(last),))
-            state.setTimeoutTimestamp(expires_ms)
-        elif state.exists:
-            state.remove()
-        out = rows.iloc[kept][["source_key", "arrived_at"]]
-        if len(out):
-            yield out
-
-    return keep
+def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
+    """Highest numbered state version below ``before`` in ``root`` (folders named ``v=<n>``), if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [
+        int(st.getPath().getName()[2:])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("v=") and st.getPath().getName()[2:].isdigit()
+    ]
+    older = [v for v in versions if v < before]
+    return max(older) if older else None
+
+
+KEY_STATE_SCHEMA = "source_key long, last_kept_us long"
 
 
 def stream_dedup_documents(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "1 hour", delay_seconds: int = 3600,
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    delay_seconds: int = 3600,
     max_files_per_trigger: int | None = None,
+    state: str | None = None,
 ) -> StreamingQuery:
     """Drop redelivered documents by key, keeping each key's earliest arrival.
 
-    A later copy arriving within ``delay`` of the kept one is dropped. State per key is one number and expires when
-    the event-time watermark (``arrived_at`` minus ``delay``) passes it, so state stays bounded.
+    Event time is ``arrived_at`` with an allowed delay of ``delay_seconds``. Per micro-batch each key is reduced to
+    its earliest arrival (a JVM aggregation, combined map-side); that row is kept unless the key was kept less than
+    the delay before. Rows behind the watermark (latest arrival seen minus the delay) are dropped as late. Documents
+    without a key cannot be matched and are all kept.
+
+    State is a small table of the last kept arrival per key, versioned by batch (``v=<batch>`` under ``state``) and
+    evicted once the watermark passes it, so it covers only keys seen within the delay. Each batch reads the
+    previous version and overwrites its own output folder, so a batch replayed after a restart writes the same rows.
     """
+    state_root = state or f"{checkpoint.rstrip('/')}-dedup-state"
+    delay_us = delay_seconds * 1_000_000
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
-    keyed = docs.select(F.col("_id.k").alias("source_key"), "arrived_at").withWatermark("arrived_at", delay)
-    deduped = keyed.groupBy("source_key").applyInPandasWithState(
-        _keep_first_within(delay_seconds * 1_000_000), DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    q = (
-        deduped.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    keyed = docs.select(F.col("_id.k").alias("source_key"), "arrived_at")
+
+    def dedup(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        batch = batch.persist()
+        try:
+            prev = _latest_version(s, state_root, batch_id)
+            if prev is None:
+                known, watermark = s.createDataFrame([], KEY_STATE_SCHEMA), None
+            else:
+                known = s.read.schema(KEY_STATE_SCHEMA).parquet(f"{state_root}/v={prev}/keys")
+                watermark = s.read.parquet(f"{state_root}/v={prev}/watermark").first()[0]
+            us = F.unix_micros("arrived_at")
+            rows = batch if watermark is None else batch.where(us >= F.lit(watermark))
+            first = rows.where(F.col("source_key").isNotNull()).groupBy("source_key").agg(F.min("arrived_at").alias("arrived_at"))
+            judged = first.join(known, "source_key", "left")
+            keep = (
+                F.col("last_kept_us").isNull()
+                | (us > F.col("last_kept_us") + F.lit(delay_us))
+                | (us < F.col("last_kept_us"))
+            )
+            kept = judged.where(keep).select("source_key", "arrived_at")
+            out = kept.unionByName(rows.where(F.col("source_key").isNull()))
+            out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+            latest = batch.agg(F.max(us)).first()[0]
+            candidates = [w for w in (watermark, None if latest is None else latest - delay_us) if w is not None]
+            new_watermark = max(candidates) if candidates else None
+            remembered = known.unionByName(kept.select("source_key", us.alias("last_kept_us")))
+            remembered = remembered.groupBy("source_key").agg(F.max("last_kept_us").alias("last_kept_us"))
+            if new_watermark is not None:
+                remembered = remembered.where(F.col("last_kept_us") + F.lit(delay_us) >= F.lit(new_watermark))
+            remembered.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}/keys")
+            s.createDataFrame([(new_watermark,)], "watermark_us long").write.mode("overwrite").parquet(
+                f"{state_root}/v={batch_id}/watermark"
+            )
+            if prev is not None:
+                older = _latest_version(s, state_root, prev)
+                if older is not None:
+                    remove_own_folder(s, f"{state_root}/v={older}")
+        finally:
+            batch.unpersist()
+
+    q = keyed.writeStream.foreachBatch(dedup).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
     return q
 

@@ -142,3 +142,25 @@ def test_stream_json_lines_equals_batch_parse(spark, sf_small, scratch):
     mapped, bad = parse_json_export(lines)
     assert _rows(spark.read.parquet(sink), ["line_no"] + KEYED_COLUMNS) == _rows(mapped, ["line_no"] + KEYED_COLUMNS)
     assert _rows(spark.read.parquet(quarantine), ["line_no"]) == _rows(bad, ["line_no"])
+
+
+def test_stream_dedup_keeps_the_earliest_copy_even_when_it_comes_later_in_a_batch(spark, scratch):
+    t0 = dt.datetime(2024, 5, 1, 12, 0)
+    rows = [
+        ((1, None), None, t0 + dt.timedelta(minutes=20)),
+        ((1, None), None, t0),
+        ((1, None), None, t0 + dt.timedelta(minutes=50)),
+        ((2, None), None, t0 + dt.timedelta(minutes=5)),
+        ((None, None), None, t0),
+        ((None, None), None, t0),
+    ]
+    src, sink, ckpt = (os.path.join(scratch, n) for n in ("src", "sink", "ckpt"))
+    spark.createDataFrame(rows, STORED_DOCUMENT_SCHEMA).coalesce(1).write.parquet(src)
+    streams.stream_dedup_documents(spark, src, sink, ckpt)
+    later = [((1, None), None, t0 + dt.timedelta(minutes=40)), ((1, None), None, t0 + dt.timedelta(hours=3))]
+    spark.createDataFrame(later, STORED_DOCUMENT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    streams.stream_dedup_documents(spark, src, sink, ckpt)
+    kept = sorted((r.source_key if r.source_key is not None else -1, r.arrived_at) for r in spark.read.parquet(sink).collect())
+    required = [(-1, t0), (-1, t0), (1, t0), (2, t0 + dt.timedelta(minutes=5))]
+    optional = (1, t0 + dt.timedelta(hours=3))
+    assert kept in (required, sorted(required + [optional]))
