@@ -68,7 +68,7 @@ def load_in_ranges(
     Keys are generated once while staging (for a table that generates its own keys), so appending a range does
     not rescan the table's key column.
     """
-    keyed = getattr(target, "key", None) is not None and hasattr(target, "max_key")
+    keyed = getattr(target, "keys_assigned_by_spark", False) and target.key is not None
     if keyed:
         tagged = with_generated_keys(tagged, target.max_key(), target.key)
     tagged.write.mode("overwrite").partitionBy(range_id).parquet(stage_path)
@@ -105,35 +105,71 @@ def retry_ranges(
 ) -> DataFrame:
     """Load range by range, recount what each range added, and reload ranges whose count is wrong.
 
-    A range's rows are the keys added by its append (between the key high-water marks before and after it). When
-    their count differs from the range's staged count, those rows are removed and the range is loaded again, for at
-    most ``max_rounds`` rounds in all. ``write_hook(range_id, round, rows)`` may alter what is written, to rehearse
-    failures. Returns ``range_id, expected_rows, loaded_rows, rounds, status``.
+    Rows are staged once, partitioned by range. In each round every pending range is appended, then the rows each
+    range added are counted in the target; a range whose count differs from its staged count has those rows
+    removed and is loaded again in the next round, for at most ``max_rounds`` rounds in all.
+    ``write_hook(range_id, round, rows)`` may alter what is written, to rehearse failures. Returns
+    ``range_id, expected_rows, loaded_rows, rounds, status``.
+
+    For a table whose keys Spark assigns, keys are generated once at staging, so a range's rows are found by key
+    and one grouped count verifies a whole round. For a table whose database assigns keys, each range's rows are
+    the keys between the high-water marks before and after its append.
     """
     spark = tagged.sparkSession
+    key = target.key
+    spark_keys = getattr(target, "keys_assigned_by_spark", False)
+    if spark_keys:
+        tagged = with_generated_keys(tagged, target.max_key(), key)
     tagged.write.mode("overwrite").partitionBy(range_id).parquet(stage_path)
     staged = spark.read.schema(tagged.schema).parquet(stage_path)
     expected = {int(r[0]): int(r[1]) for r in staged.where(F.col(range_id).isNotNull()).groupBy(range_id).count().collect()}
     ids = [int(r[0]) for r in ranges.select(range_id).orderBy(range_id).collect()]
-    key = target.key
-    results = []
-    for rid in ids:
-        want = expected.get(rid, 0)
-        rounds, got = 0, -1
-        while rounds < max_rounds:
-            rounds += 1
+    rounds = {rid: 0 for rid in ids}
+    loaded = {rid: 0 for rid in ids}
+    bounds: dict[int, tuple[int, int]] = {}
+    pending = list(ids)
+    for round_no in range(1, max_rounds + 1):
+        if not pending:
+            break
+        for rid in pending:
+            rounds[rid] = round_no
             rows = staged.where(F.col(range_id) == rid).drop(range_id)
             if write_hook is not None:
-                rows = write_hook(rid, rounds, rows)
-            before = target.append(rows)
-            after = target.max_key()
-            added = target.read().where((F.col(key) > before) & (F.col(key) <= after))
-            got = added.count()
-            if got == want:
-                break
-            target.overwrite(target.read().where(~((F.col(key) > before) & (F.col(key) <= after))), keep_keys=True)
-            got = 0
-        results.append((rid, want, got, rounds, "complete" if got == want else "failed"))
+                rows = write_hook(rid, round_no, rows)
+            if spark_keys:
+                target.append_exact(rows)
+            else:
+                before = target.append(rows)
+                bounds[rid] = (before, target.max_key())
+        if spark_keys:
+            staged_keys = staged.where(F.col(range_id).isin(pending)).select(key, range_id)
+            present = target.read().select(key).join(staged_keys, key, "inner")
+            counts = {int(r[0]): int(r[1]) for r in present.groupBy(range_id).count().collect()}
+        else:
+            counts = {
+                rid: target.read().where((F.col(key) > bounds[rid][0]) & (F.col(key) <= bounds[rid][1])).count()
+                for rid in pending
+            }
+        for rid in pending:
+            loaded[rid] = counts.get(rid, 0)
+        failed = [rid for rid in pending if loaded[rid] != expected.get(rid, 0)]
+        if failed and round_no < max_rounds:
+            if spark_keys:
+                doomed = staged.where(F.col(range_id).isin(failed)).select(key)
+                keep = target.read().join(doomed, key, "left_anti")
+            else:
+                inside = F.lit(False)
+                for rid in failed:
+                    inside = inside | ((F.col(key) > bounds[rid][0]) & (F.col(key) <= bounds[rid][1]))
+                keep = target.read().where(~inside)
+            target.overwrite(keep, keep_keys=True)
+            for rid in failed:
+                loaded[rid] = 0
+        pending = failed
+    results = [
+        (rid, expected.get(rid, 0), loaded[rid], rounds[rid], "complete" if loaded[rid] == expected.get(rid, 0) else "failed")
+        for rid in ids
+    ]
     return spark.createDataFrame(results, "range_id int, expected_rows bigint, loaded_rows bigint, rounds int, status string")
 
 

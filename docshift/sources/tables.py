@@ -65,6 +65,8 @@ def with_generated_keys(df: DataFrame, start_after: int, key: str = "id") -> Dat
 class ParquetTable:
     """A table stored as a Parquet folder with a generated bigint key column."""
 
+    keys_assigned_by_spark = True
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = "id", staging_root: str | None = None):
         self.spark = spark
         self.path = path
@@ -146,6 +148,8 @@ class JdbcTable:
     drivers without an array type; by default arrays are sent as arrays.
     """
 
+    keys_assigned_by_spark = False
+
     def __init__(
         self,
         spark: SparkSession,
