@@ -7,13 +7,19 @@ per metric. Nothing is collected to the driver: results are small DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from docshift.functions.columns import array_length, percentage
+from docshift.functions import json_paths
+from docshift.functions.documents import is_json_object
 from docshift.session import checkpoint_root
 
 
@@ -209,6 +215,31 @@ def profile_paths(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     return counted.select(F.inline(entries)).orderBy("_pos").drop("_pos")
 
 
+def undeclared_paths(df: DataFrame, body: str, schema: StructType, name: str = "lines") -> DataFrame:
+    """Key paths found in JSON text that ``schema`` does not declare, with the number of rows holding each.
+
+    Only rows whose text is a JSON object count; every distinct path counts once per row. JSON text has no fixed
+    depth, so the walk runs in Python over Arrow batches, each batch already counted per path (a map-side combine),
+    and Spark sums the per-batch counts in one small shuffle keyed by path.
+    """
+    declared = {p for p, _, _ in schema_paths(schema)}
+    # The walk ships inside the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(json_paths)
+
+    def count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for text in batch[body]:
+                value = json_paths.parse_object(text)
+                if value is not None:
+                    counts.update(json_paths.json_key_paths(value) - declared)
+            yield pd.DataFrame({"path": list(counts.keys()), name: list(counts.values())}, columns=["path", name])
+
+    objects = df.where(is_json_object(F.col(body))).select(body)
+    per_batch = objects.mapInPandas(count_paths, f"path string, {name} bigint")
+    return per_batch.groupBy("path").agg(F.sum(name).alias(name))
+
+
 def profile_columns(df: DataFrame, contract: DataFrame) -> DataFrame:
     """Declared columns of a table beside the NULLs actually found in each (NULL when the table lacks the column).
 

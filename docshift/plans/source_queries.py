@@ -19,8 +19,8 @@ from docshift.functions.columns import (
 )
 from docshift.operators import profile
 from docshift.operators.mapping import project_paths as lift_paths
-from docshift.plans.common import read_documents
-from docshift.plans.rate_push import BRANCHES, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
+from docshift.plans.common import read_documents, read_json_lines
+from docshift.plans.rate_push import BRANCHES, DOCUMENT_SCHEMA, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_SECONDS = 3600
@@ -277,3 +277,12 @@ def hotel_id_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return per_raw.groupBy(pattern.alias("pattern")).agg(
         F.sum("n").cast("bigint").alias("documents"), F.count(F.lit(1)).alias("distinct_values")
     )
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Key paths in the JSON export that the declared document schema (``_id`` and ``v``) does not know.
+
+    One row per undeclared path with the number of export lines (repeats counted) whose body, a JSON object,
+    holds it; shows which new fields upstream writers have started to send before the mapping drops them.
+    """
+    return profile.undeclared_paths(read_json_lines(spark, folder), "body", DOCUMENT_SCHEMA)
