@@ -25,7 +25,7 @@ from docshift.plans.rate_push import (
     STORED_DOCUMENT_SCHEMA,
     map_rate_pushes,
 )
-from docshift.session import table_path
+from docshift.session import checkpoint_root, table_path
 from docshift.sources.readers import scan_partitioned
 from docshift.sources.sinks import write_partitioned
 from docshift.sources.tables import remove_own_folder
@@ -56,7 +56,9 @@ def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str)
     stage = f"{work}/ranged-stage"
     try:
         report = loads.load_in_ranges(tagged, read_ranges(spark, folder), target, stage)
-        return spark.createDataFrame(report.collect(), report.schema)
+        checkpoint_root(spark)
+        # The report is counted from the stage, so it is written out before the stage is removed.
+        return report.checkpoint(eager=True)
     finally:
         remove_own_folder(spark, stage)
 
