@@ -13,6 +13,7 @@ from docshift.functions.columns import utc_date
 from docshift.operators import reconcile
 from docshift.plans.common import read_documents, read_target
 from docshift.plans.rate_push import KEYED_COLUMNS, MAPPED_COLUMNS, map_rate_pushes
+from docshift.session import checkpoint_root
 
 
 def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -86,9 +87,12 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = verify_migration(spark, folder)
     spans = reconcile_date_spans(spark, folder)
-    hotels = reconcile_hotel_ids(spark, folder)
-    rates = reconcile_rates(spark, folder)
-    tids = reconcile_transaction_ids(spark, folder)
+    # Each mismatch list feeds a count row and a top-ten list; it is computed once and read twice from the
+    # shared checkpoint folder instead of being recomputed for each.
+    checkpoint_root(spark)
+    hotels = reconcile_hotel_ids(spark, folder).checkpoint(eager=True)
+    rates = reconcile_rates(spark, folder).checkpoint(eager=True)
+    tids = reconcile_transaction_ids(spark, folder).checkpoint(eager=True)
     parts = [
         rows("row_counts", counts, F.col("status"), F.format_string("source %d, target %d", "source_count", "target_count")),
         rows("stay_date_span", spans, F.col("spans_match"), F.concat_ws(

@@ -12,6 +12,7 @@ from docshift.functions.columns import (
     collect_leaves,
     first_item,
     object_id_date,
+    pluck,
     strip_prefix,
     struct_as_json,
     utc_date,
@@ -36,9 +37,14 @@ def count_documents(spark: SparkSession, folder: str) -> DataFrame:
     return profile.count_rows(read_documents(spark, folder))
 
 
+ITEM_PROBE = "v.sr.tid"
+"""One leaf of a result item: plucked across ``v.ir`` it has one entry per item, NULL items included, so its length
+is the item count while a columnar scan reads that single leaf instead of the whole item list."""
+
+
 def array_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per number of result items (NULL for a missing list)."""
-    return profile.length_histogram(read_documents(spark, folder), F.col("v.ir"), "ir_length")
+    return profile.length_histogram(read_documents(spark, folder), pluck(F.col("v.ir"), ITEM_PROBE), "ir_length")
 
 
 def _first_item_value():
@@ -155,18 +161,12 @@ def branch_currency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_item_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rates on result items after the first, which the one-row-per-document mapping does not keep."""
-    def rate_of(x, b):
-        return x.getField("v").getField(b).getField("ur").getField("r").getField("v")
-
-    dropped = F.coalesce(
-        F.array_size(
-            F.filter(
-                F.col("v.ir"),
-                lambda x, i: (i >= 1) & F.coalesce(rate_of(x, "sr").isNotNull() | rate_of(x, "er").isNotNull(), F.lit(False)),
-            )
-        ),
-        F.lit(0),
+    # Rates are plucked across the items per branch (two leaves read, not whole items) and compared position by
+    # position.
+    has_rate = F.zip_with(
+        pluck(F.col("v.ir"), "v.sr.ur.r.v"), pluck(F.col("v.ir"), "v.er.ur.r.v"), lambda a, b: a.isNotNull() | b.isNotNull()
     )
+    dropped = F.coalesce(F.array_size(F.filter(has_rate, lambda x, i: (i >= 1) & x)), F.lit(0))
     return (
         read_documents(spark, folder)
         .select(dropped.alias("n"))
@@ -231,19 +231,19 @@ def investigate_source(spark: SparkSession, folder: str) -> DataFrame:
     def rows(section: str, df: DataFrame, item, value) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("string").alias("value"))
 
-    span = source_stay_date_span(spark, folder)
-    presence = branch_presence(spark, folder)
+    def named_rows(section: str, df: DataFrame, names: list[str]) -> DataFrame:
+        """One row per named column of a one-row result, computed once and turned into rows in place."""
+        entries = F.array(*[F.struct(F.lit(n).alias("item"), F.col(n).cast("string").alias("value")) for n in names])
+        return df.select(F.lit(section).alias("section"), F.inline(entries))
+
     parts = [
         rows("schema", profile_paths(spark, folder), F.concat_ws(" ", "path", "data_type"), F.col("present_count")),
         rows("row_count", count_documents(spark, folder), F.lit("documents"), F.col("row_count")),
         rows("ir_length", array_length_histogram(spark, folder), F.coalesce(F.col("ir_length").cast("string"), F.lit("null")), F.col("count")),
-        rows("branch_presence", presence, F.lit("has_sr"), F.col("has_sr")),
-        rows("branch_presence", presence, F.lit("has_er"), F.col("has_er")),
+        named_rows("branch_presence", branch_presence(spark, folder), ["has_sr", "has_er"]),
         rows("hotel_sample", distinct_hotel_sample(spark, folder), F.col("hotel_id"), F.lit(None)),
         rows("currency", source_currency_counts(spark, folder), F.col("currency"), F.col("count")),
-        rows("stay_dates", span, F.lit("min_date"), F.col("min_date")),
-        rows("stay_dates", span, F.lit("max_date"), F.col("max_date")),
-        rows("stay_dates", span, F.lit("unique_dates"), F.col("unique_dates")),
+        named_rows("stay_dates", source_stay_date_span(spark, folder), ["min_date", "max_date", "unique_dates"]),
         rows("sample_rate_codes", sample_source_rate_codes(spark, folder), F.to_json("rate_codes"), F.lit(None)),
     ]
     out = parts[0]
