@@ -15,6 +15,9 @@ from docshift.plans.common import read_documents, read_target
 from docshift.plans.rate_push import KEYED_COLUMNS, MAPPED_COLUMNS, map_rate_pushes
 from docshift.session import checkpoint_root
 
+# Mapped columns that the consistency run compares.
+CHECKED_COLUMNS = ["hotel_id", "stay_date", "source_key", "new_published_rate", "rate_push_transaction_id"]
+
 
 def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return map_rate_pushes(read_documents(spark, folder)), read_target(spark, folder)
@@ -86,13 +89,16 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
         return df.select(F.lit(check).alias("check"), item.cast("string").alias("item"), detail.cast("string").alias("detail"))
 
     counts = verify_migration(spark, folder)
-    spans = reconcile_date_spans(spark, folder)
-    # Each mismatch list feeds a count row and a top-ten list; it is computed once and read twice from the
-    # shared checkpoint folder instead of being recomputed for each.
+    # The documents are read and mapped once, into the five columns the checks compare, kept in the shared
+    # checkpoint folder; the checks then read that narrow copy instead of mapping the wide documents again.
+    # Each mismatch list feeds a count row and a top-ten list; it is computed once and read twice.
     checkpoint_root(spark)
-    hotels = reconcile_hotel_ids(spark, folder).checkpoint(eager=True)
-    rates = reconcile_rates(spark, folder).checkpoint(eager=True)
-    tids = reconcile_transaction_ids(spark, folder).checkpoint(eager=True)
+    expected = map_rate_pushes(read_documents(spark, folder)).select(*CHECKED_COLUMNS).checkpoint(eager=True)
+    actual = read_target(spark, folder)
+    spans = reconcile.reconcile_dates(expected, actual, "stay_date")
+    hotels = reconcile.reconcile_keys(expected, actual, "hotel_id").checkpoint(eager=True)
+    rates = reconcile.reconcile_values(expected, actual, "source_key", "new_published_rate", "id", 0.005).checkpoint(eager=True)
+    tids = reconcile.reconcile_ids(expected, actual, "rate_push_transaction_id", "transaction_id").checkpoint(eager=True)
     parts = [
         rows("row_counts", counts, F.col("status"), F.format_string("source %d, target %d", "source_count", "target_count")),
         rows("stay_date_span", spans, F.col("spans_match"), F.concat_ws(
