@@ -5,7 +5,7 @@ Each job takes the Spark session and the folder holding the tables and returns a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.functions.columns import (
@@ -159,6 +159,43 @@ def branch_currency_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Scalar fields the mapping takes from the first item's sr branch, falling back to er: report name and leaf path.
+BRANCH_FIELDS = [
+    ("transaction_id", "tid"),
+    ("channel", "ri"),
+    ("room_type", "pid"),
+    ("rate", "ur.r.v"),
+    ("currency", "ur.r.c"),
+]
+
+
+def branch_field_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mapped scalar field: documents whose first item holds it in both branches, and how many of them disagree.
+
+    The mapping keeps the sr value wherever both are present, so a disagreement is a value the target silently
+    drops. Values are compared exactly. All fields are counted in one scan, then turned into one row per field.
+    """
+    item = _first_item_value()
+
+    def leaf(branch: str, path: str) -> Column:
+        col = item.getField(branch)
+        for part in path.split("."):
+            col = col.getField(part)
+        return col
+
+    counts = []
+    for name, path in BRANCH_FIELDS:
+        sr, er = leaf("sr", path), leaf("er", path)
+        both = sr.isNotNull() & er.isNotNull()
+        counts += [F.count_if(both).alias(f"{name}_both"), F.count_if(both & (sr != er)).alias(f"{name}_differ")]
+    totals = read_documents(spark, folder).agg(*counts)
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(f"{name}_both").alias("documents_with_both"), F.col(f"{name}_differ").alias("documents_disagreeing"))
+        for name, _ in BRANCH_FIELDS
+    ])
+    return totals.select(F.inline(rows))
+
+
 def dropped_item_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rates on result items after the first, which the one-row-per-document mapping does not keep."""
     # Rates are plucked across the items per branch (two leaves read, not whole items) and compared position by
