@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docshift.operators.contracts import split_violations
 from docshift.sources.tables import with_generated_keys
 
 MAX_BROADCAST_RANGES = 10_000
@@ -187,6 +188,28 @@ def rows_not_loaded(rows: DataFrame, row_key: Column, loaded_keys: DataFrame, ke
     return rows.join(loaded_keys, row_key == loaded_keys[key], "left_anti")
 
 
+def reloadable_rows(
+    current: DataFrame,
+    quarantined_keys: DataFrame,
+    existing: DataFrame,
+    contract: DataFrame,
+    key: str,
+    columns: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """``(fresh, still_violating)`` for the keys a contract check quarantined.
+
+    ``current`` holds freshly mapped rows; only rows whose ``key`` is among ``quarantined_keys`` are considered (a
+    semi join, so a key quarantined several times does not repeat rows). Rows that now pass the contract are
+    compared with the ``existing`` target rows of the same keys as a multiset over ``columns``: a row the target
+    already holds as often is not loaded again, so rows of a quarantined key that loaded the first time are never
+    doubled. ``still_violating`` carries a ``reasons`` column like :func:`split_violations`.
+    """
+    keys = quarantined_keys.where(F.col(key).isNotNull()).select(key).distinct()
+    valid, still_violating = split_violations(current.join(keys, key, "left_semi"), contract)
+    held = existing.join(keys, key, "left_semi").select(*columns)
+    return valid.select(*columns).exceptAll(held), still_violating
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per non-NULL key: the row that is greatest by ``order`` (ties: any one).
 

@@ -196,6 +196,62 @@ def load_with_contract_check(spark: SparkSession, folder: str, target, quarantin
     return spark.read.parquet(quarantine_path).select("source_key", "reasons")
 
 
+def reload_quarantined(
+    spark: SparkSession,
+    folder: str,
+    target,
+    quarantine_path: str,
+    work: str,
+    documents: DataFrame | None = None,
+) -> DataFrame:
+    """Reload the documents whose rows a contract check quarantined, once their values are fixed upstream.
+
+    The current versions of the documents (``documents``, by default those in ``folder``) are mapped again, but
+    only for keys in the quarantine at ``quarantine_path``, and checked against the contract once more. Rows that
+    now pass and that the target does not already hold (compared as a multiset per key, so rows of the same key
+    that loaded the first time are not doubled) are appended; rows that still break the contract go to a new
+    quarantine under ``work``. The quarantined keys and both row sets are staged before the append, so the target
+    is never read while it is written and the report does not change once written.
+
+    Returns one row per quarantined key: ``source_key, quarantined_rows, reloaded_rows, still_violating_rows,
+    reasons`` (sorted reasons the key's rows still break). Quarantined rows without a key cannot be traced to a
+    document; they appear under a NULL key with nothing reloaded.
+    """
+    key = "source_key"
+    quarantine = spark.read.parquet(quarantine_path)
+    keys = loads.stage_keys(quarantine, key, f"{work}/quarantined-keys")
+    docs = documents if documents is not None else read_documents(spark, folder)
+    fresh, still = loads.reloadable_rows(
+        map_rate_pushes(docs), keys, target.read(), read_contract(spark, folder), key, KEYED_COLUMNS
+    )
+    fresh.write.mode("overwrite").parquet(f"{work}/reload")
+    still.write.mode("overwrite").parquet(f"{work}/still-quarantined")
+    fresh = spark.read.parquet(f"{work}/reload")
+    still = spark.read.parquet(f"{work}/still-quarantined")
+    target.append(fresh)
+
+    def tally(df: DataFrame, quarantined: int, reloaded: int, violating: int, reasons) -> DataFrame:
+        return df.select(
+            key,
+            F.lit(quarantined).alias("_q"),
+            F.lit(reloaded).alias("_f"),
+            F.lit(violating).alias("_s"),
+            reasons.cast("array<string>").alias("_why"),
+        )
+
+    tallies = (
+        tally(quarantine, 1, 0, 0, F.lit(None))
+        .unionByName(tally(fresh, 0, 1, 0, F.lit(None)))
+        .unionByName(tally(still, 0, 0, 1, F.col("reasons")))
+    )
+    return tallies.groupBy(key).agg(
+        F.sum("_q").cast("bigint").alias("quarantined_rows"),
+        F.sum("_f").cast("bigint").alias("reloaded_rows"),
+        F.sum("_s").cast("bigint").alias("still_violating_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("_why")))).alias("reasons"),
+    )
+
+
 def split_export_violations(spark: SparkSession, folder: str, valid_path: str, violating_path: str) -> DataFrame:
     """Split the flat text export into rows that can load and rows that break a length or NOT NULL rule."""
     export = read_flat_export(spark, folder)

@@ -12,7 +12,7 @@ from docshift.operators import loads
 from docshift.operators.profile import with_positions
 from docshift.plans import jobs
 from docshift.plans.common import read_target
-from docshift.plans.rate_push import KEYED_COLUMNS, TARGET_SCHEMA
+from docshift.plans.rate_push import CONTRACT_SCHEMA, KEYED_COLUMNS, TARGET_SCHEMA
 from docshift.plans.source_queries import map_documents
 from docshift.sources.tables import ParquetTable
 
@@ -153,3 +153,50 @@ def test_latest_per_key_picks_greatest_order(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (1, 2, "c"), (2, 5, "d"), (None, 9, "e")], "k long, t int, v string")
     got = {r.k: r.v for r in loads.latest_per_key(df, "k", [F.col("t")]).collect()}
     assert got == {1: "b", 2: "d"}
+
+
+RELOAD_CONTRACT = [
+    (1, "id", "bigint", "bigint", None, False, None, True),
+    (2, "hotel_id", "varchar", "string", 4, False, None, False),
+    (3, "rate_codes", "varchar[]", "array<string>", 3, True, None, False),
+    (4, "source_key", "bigint", "bigint", None, True, None, False),
+]
+
+
+def test_reloadable_rows_load_fixed_rows_once_and_keep_the_rest(spark):
+    cols = ["source_key", "hotel_id", "rate_codes"]
+    schema = "source_key long, hotel_id string, rate_codes array<string>"
+    contract = spark.createDataFrame(RELOAD_CONTRACT, CONTRACT_SCHEMA)
+    # Key 1 loaded one row and had one quarantined; key 2 is still too long; key 3 now passes twice; key 4 was
+    # never quarantined; key 5 has no document any more; the quarantine repeats key 1 and holds a NULL key.
+    quarantine = spark.createDataFrame([(1,), (1,), (2,), (3,), (5,), (None,)], "source_key long")
+    existing = spark.createDataFrame([(1, "h1", ["A"]), (4, "h4", ["B"])], schema)
+    current = spark.createDataFrame(
+        [
+            (1, "h1", ["A"]),
+            (1, "h1b", ["A", "C"]),
+            (2, "hotel2", ["A"]),
+            (2, "h2", ["LONG"]),
+            (3, "h3", None),
+            (3, "h3", None),
+            (4, "h4", ["B"]),
+            (4, "h4b", ["D"]),
+            (None, "h0", ["A"]),
+        ],
+        schema,
+    )
+    fresh, still = loads.reloadable_rows(current, quarantine, existing, contract, "source_key", cols)
+
+    keys = {r.source_key for r in quarantine.collect() if r.source_key is not None}
+
+    def breaks(r):
+        return r.hotel_id is None or len(r.hotel_id) > 4 or any(len(c) > 3 for c in (r.rate_codes or []))
+
+    want_fresh = Counter(
+        tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in current.collect() if r.source_key in keys and not breaks(r)
+    ) - _rows(existing, cols)
+    assert _rows(fresh, cols) == want_fresh == Counter({(1, "h1b", ("A", "C")): 1, (3, "h3", None): 2})
+    assert {(r.source_key, r.hotel_id, tuple(r.reasons)) for r in still.collect()} == {
+        (2, "hotel2", ("hotel_id:too_long",)),
+        (2, "h2", ("rate_codes:too_long",)),
+    }
