@@ -53,6 +53,38 @@ def assign_ranges(df: DataFrame, instant: Column, ranges: DataFrame, range_id: s
     return joined.withColumnRenamed("_rid", range_id).drop("_rs", "_re", "_instant")
 
 
+def balanced_ranges(df: DataFrame, instant: Column, pieces: int, accuracy: int = 10_000) -> DataFrame:
+    """At most ``pieces`` contiguous half-open ranges ``[range_start, range_end)`` holding about equal row counts.
+
+    One pass computes the smallest and largest ``instant`` and its approximate ``1/pieces`` quantiles (rank error
+    about ``1/accuracy`` of the rows) with bounded memory per task; the boundaries are the distinct values among
+    them, so an instant holding many rows ends one range rather than producing empty ones. The first range starts at
+    the smallest instant and the last ends just after the largest, so every non-NULL instant falls in exactly one
+    range. Returns ``range_id`` (from 1), ``range_start``, ``range_end``; no rows when every instant is NULL.
+    """
+    if pieces < 1:
+        raise ValueError("pieces must be at least 1")
+    micros = F.unix_micros(instant)
+    cuts = [i / pieces for i in range(1, pieces)]
+    stats = df.agg(
+        F.min(micros).alias("_lo"),
+        F.max(micros).alias("_hi"),
+        (F.percentile_approx(micros, cuts, accuracy) if cuts else F.array().cast("array<bigint>")).alias("_q"),
+    ).where(F.col("_lo").isNotNull())
+    inner = F.filter("_q", lambda q: (q > F.col("_lo")) & (q <= F.col("_hi")))
+    bounds = F.array_sort(F.array_distinct(F.concat(F.array("_lo"), inner, F.array(F.col("_hi") + 1))))
+    staged = stats.select(bounds.alias("_b"))
+    ranges = F.transform(
+        F.sequence(F.lit(1), F.size("_b") - 1),
+        lambda i: F.struct(
+            i.cast("int").alias("range_id"),
+            F.timestamp_micros(F.get("_b", i - 1)).alias("range_start"),
+            F.timestamp_micros(F.get("_b", i)).alias("range_end"),
+        ),
+    )
+    return staged.select(F.inline(ranges))
+
+
 def load_in_ranges(
     tagged: DataFrame,
     ranges: DataFrame,

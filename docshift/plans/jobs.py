@@ -49,13 +49,20 @@ def migrate_batched_parallel(
     return target.added_since(before).select(*KEYED_COLUMNS)
 
 
-def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str) -> DataFrame:
-    """Load the documents one stay range of ``load_ranges`` at a time; report rows per range and rows in none."""
+def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Load the documents one stay range at a time; report rows per range and rows in none.
+
+    The ranges are ``load_ranges`` unless ``ranges`` is given (for example the ranges of
+    :func:`docshift.plans.source_queries.plan_load_ranges`, which hold about equal numbers of documents).
+    """
+    if ranges is None:
+        ranges = read_ranges(spark, folder)
+    ranges = ranges.select("range_id", "range_start", "range_end")
     docs = read_documents(spark, folder)
-    tagged = loads.assign_ranges(map_rate_pushes(docs, keep=("_id",)), F.col("_id.a"), read_ranges(spark, folder)).drop("_id")
+    tagged = loads.assign_ranges(map_rate_pushes(docs, keep=("_id",)), F.col("_id.a"), ranges).drop("_id")
     stage = f"{work}/ranged-stage"
     try:
-        report = loads.load_in_ranges(tagged, read_ranges(spark, folder), target, stage)
+        report = loads.load_in_ranges(tagged, ranges, target, stage)
         checkpoint_root(spark)
         # The report is counted from the stage, so it is written out before the stage is removed.
         return report.checkpoint(eager=True)

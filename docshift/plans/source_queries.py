@@ -18,9 +18,10 @@ from docshift.functions.columns import (
     utc_date,
     value_fingerprint,
 )
-from docshift.operators import profile
+from docshift.operators import loads, profile
 from docshift.operators.mapping import project_paths as lift_paths
 from docshift.plans.common import read_documents, read_json_lines
+from docshift.session import checkpoint_root
 from docshift.plans.rate_push import BRANCHES, DOCUMENT_SCHEMA, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
 
 MICROS_PER_SECOND = 1_000_000
@@ -323,3 +324,33 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     holds it; shows which new fields upstream writers have started to send before the mapping drops them.
     """
     return profile.undeclared_paths(read_json_lines(spark, folder), "body", DOCUMENT_SCHEMA)
+
+
+def plan_load_ranges(spark: SparkSession, folder: str, pieces: int = 30) -> DataFrame:
+    """Stay ranges for a ranged load that hold about equal numbers of documents, with their exact counts.
+
+    Fixed calendar ranges load uneven amounts when documents bunch on some stay dates; these ranges are cut at
+    approximate quantiles of the stay instant instead, in one pass over that single column. The planned ranges are
+    kept with a reliable checkpoint, so the counts and any load that uses them see the same boundaries. Returns
+    ``range_id, range_start, range_end, documents``, plus a row with NULL range for documents with no stay instant.
+    """
+    docs = read_documents(spark, folder)
+    checkpoint_root(spark)
+    ranges = loads.balanced_ranges(docs, F.col("_id.a"), pieces).checkpoint(eager=True)
+    per_range = loads.assign_ranges(docs.select("_id.a"), F.col("a"), ranges).groupBy("range_id").agg(
+        F.count(F.lit(1)).alias("documents")
+    )
+    planned = ranges.join(per_range, "range_id", "left").select(
+        "range_id", "range_start", "range_end", F.coalesce("documents", F.lit(0)).alias("documents")
+    )
+    unplaced = (
+        per_range.where(F.col("range_id").isNull())
+        .agg(F.coalesce(F.sum("documents"), F.lit(0)).cast("bigint").alias("documents"))
+        .select(
+            F.lit(None).cast("int").alias("range_id"),
+            F.lit(None).cast("timestamp").alias("range_start"),
+            F.lit(None).cast("timestamp").alias("range_end"),
+            "documents",
+        )
+    )
+    return planned.unionByName(unplaced)

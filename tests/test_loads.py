@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from docshift.operators.profile import with_positions
 from docshift.plans import jobs
 from docshift.plans.common import read_target
 from docshift.plans.rate_push import CONTRACT_SCHEMA, KEYED_COLUMNS, TARGET_SCHEMA
-from docshift.plans.source_queries import map_documents
+from docshift.plans.source_queries import map_documents, plan_load_ranges
 from docshift.sources.tables import ParquetTable
 
 
@@ -200,3 +201,52 @@ def test_reloadable_rows_load_fixed_rows_once_and_keep_the_rest(spark):
         (2, "hotel2", ("hotel_id:too_long",)),
         (2, "h2", ("rate_codes:too_long",)),
     }
+
+
+def _place(instant, ranges):
+    return [r.range_id for r in ranges if r.range_start <= instant < r.range_end]
+
+
+def test_balanced_ranges_cover_every_instant_once_and_split_evenly(spark):
+    start = dt.datetime(2024, 1, 1)
+    spread = [(start + dt.timedelta(hours=7 * i),) for i in range(1000)]
+    hot = [(start + dt.timedelta(days=100),)] * 500
+    df = spark.createDataFrame(spread + hot + [(None,)] * 20, "t timestamp")
+    ranges = sorted(loads.balanced_ranges(df, F.col("t"), 10).collect(), key=lambda r: r.range_id)
+    assert 1 <= len(ranges) <= 10
+    assert [r.range_id for r in ranges] == list(range(1, len(ranges) + 1))
+    assert all(a.range_end == b.range_start for a, b in zip(ranges, ranges[1:]))
+    instants = [r.t for r in df.collect() if r.t is not None]
+    placed = Counter()
+    for t in instants:
+        hits = _place(t, ranges)
+        assert len(hits) == 1
+        placed[hits[0]] += 1
+    # The quantiles that fall on the hot instant collapse into one boundary, so the range holding it and the one
+    # ending at it are uneven; every other range holds about a tenth of the rows.
+    touching = {r.range_id for r in ranges if r.range_start <= hot[0][0] <= r.range_end}
+    assert len(touching) <= 2
+    for rid, n in placed.items():
+        if rid not in touching:
+            assert abs(n - len(instants) / 10) <= len(instants) / 10 * 0.2 + 5, (rid, n)
+
+
+def test_balanced_ranges_of_only_nulls_or_one_piece(spark):
+    nulls = spark.createDataFrame([(None,), (None,)], "t timestamp")
+    assert loads.balanced_ranges(nulls, F.col("t"), 5).count() == 0
+    some = spark.createDataFrame([("2024-01-01 00:00:00",), ("2024-03-01 12:00:00",)], "s string").select(F.col("s").cast("timestamp").alias("t"))
+    (only,) = loads.balanced_ranges(some, F.col("t"), 1).collect()
+    assert only.range_start == min(r.t for r in some.collect())
+    assert only.range_end > max(r.t for r in some.collect())
+
+
+def test_planned_ranges_count_every_document_and_drive_a_ranged_load(spark, sf_small, target, scratch):
+    planned = plan_load_ranges(spark, sf_small, pieces=8)
+    rows = planned.collect()
+    ranges = sorted((r for r in rows if r.range_id is not None), key=lambda r: r.range_id)
+    docs = spark.read.parquet(os.path.join(sf_small, "rate_push_docs.parquet")).select("_id.a").collect()
+    want = Counter(_place(d.a, ranges)[0] if d.a is not None else None for d in docs)
+    assert {r.range_id: r.documents for r in rows} == {k: want.get(k, 0) for k in [r.range_id for r in rows]}
+    assert sum(r.documents for r in rows) == len(docs)
+    report = jobs.migrate_in_date_ranges(spark, sf_small, target, scratch, ranges=planned.where(F.col("range_id").isNotNull()))
+    assert {r.range_id: r.rows_loaded for r in report.collect()} == {r.range_id: r.documents for r in rows}
