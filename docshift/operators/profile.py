@@ -124,6 +124,40 @@ def top_groups(df: DataFrame, key: str, k: int = 10, count_name: str = "record_c
     return top.select(F.row_number().over(w).cast("int").alias(rank_name), key, count_name)
 
 
+def key_skew(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: distinct non-NULL values, rows, NULL rows, and the largest non-NULL group and its share of rows.
+
+    Shows which keys a large job cannot shuffle or join on without splitting hot groups. All columns are grouped in
+    one aggregation over grouping sets, so the table is scanned once and rows of a hot value are combined map-side
+    into one partial count per task. The largest group's value is given as text; ties go to the smallest text.
+    """
+    grouped = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.grouping(c).alias(f"_g{i}") for i, c in enumerate(columns)]
+    )
+    mine = [F.col(f"_g{i}") == 0 for i in range(len(columns))]
+    name = F.coalesce(*[F.when(m, F.lit(c)) for m, c in zip(mine, columns)])
+    value = F.coalesce(*[F.when(m, F.col(c).cast("string")) for m, c in zip(mine, columns)])
+    is_null = F.coalesce(*[F.when(m, F.col(c).isNull()) for m, c in zip(mine, columns)])
+    per_group = grouped.select(name.alias("column_name"), value.alias("_v"), is_null.alias("_null"), "_n")
+    present = ~F.col("_null")
+    summary = per_group.groupBy("column_name").agg(
+        F.count_if(present).alias("distinct_values"),
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.max(F.when(present, F.col("_n"))).cast("bigint").alias("largest_group_rows"),
+        F.min_by(F.when(present, F.col("_v")), F.when(present, F.struct(-F.col("_n"), F.col("_v")))).alias("largest_group_value"),
+    )
+    return summary.select(
+        "column_name",
+        "distinct_values",
+        "rows",
+        "null_rows",
+        "largest_group_value",
+        "largest_group_rows",
+        (F.col("largest_group_rows") / F.col("rows")).alias("largest_group_share"),
+    )
+
+
 def ordered_sample(df: DataFrame, columns: Sequence[str], by: Sequence[Column], n: int = 5, pos_name: str = "row_pos") -> DataFrame:
     """The first ``n`` rows by an explicit order, with their 1-based position."""
     top = df.select(*columns).orderBy(*by).limit(n)

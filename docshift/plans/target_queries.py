@@ -236,3 +236,12 @@ def rate_anomalies_by_currency(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(rate >= PLACEHOLDER_RATE).alias("placeholder_rates"),
         )
     )
+
+
+SKEW_COLUMNS = ["hotel_id", "stay_date", "source_key", "target_id", "room_type_id", "hotel_currency_code", "rate_push_transaction_id"]
+"""Target columns that loads, merges and reconciliations shuffle or join on."""
+
+
+def key_skew_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per join and partition key of the target: distinct values, NULL rows, and the hottest value's share of rows."""
+    return profile.key_skew(read_target(spark, folder), SKEW_COLUMNS)

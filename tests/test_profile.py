@@ -1,10 +1,11 @@
-"""Key paths of JSON text against a declared schema: the walk itself and the distributed count."""
+"""Profiles: key paths of JSON text against a declared schema (the walk and the distributed count), and key skew."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from docshift.functions.json_paths import json_key_paths
+from docshift.operators import profile
 from docshift.operators.profile import schema_paths, undeclared_paths
 
 DECLARED = StructType(
@@ -49,3 +50,17 @@ def test_undeclared_paths_counts_object_lines_once_each(spark):
     df = spark.createDataFrame(lines, "line_no long, body string").repartition(3)
     got = {r.path: r.lines for r in undeclared_paths(df, "body", DECLARED).collect()}
     assert got == {"src": 2, "items[].ot": 2, "mb": 1, "mb.who": 1, "items.code": 1}
+
+
+def test_key_skew_finds_the_hot_value_counts_nulls_and_breaks_ties_by_value(spark):
+    rows = [("h1", 1, None)] * 6 + [("h2", 2, None)] * 3 + [("h3", 2, None)] * 3 + [(None, 3, None)] * 2
+    df = spark.createDataFrame(rows, "hotel string, day int, empty string")
+    got = {r.column_name: r for r in profile.key_skew(df, ["hotel", "day", "empty"]).collect()}
+    assert (got["hotel"].distinct_values, got["hotel"].rows, got["hotel"].null_rows) == (3, 14, 2)
+    assert (got["hotel"].largest_group_value, got["hotel"].largest_group_rows) == ("h1", 6)
+    assert got["hotel"].largest_group_share == 6 / 14
+    # Two days hold six rows each; the smaller text wins the tie.
+    assert (got["day"].distinct_values, got["day"].largest_group_value, got["day"].largest_group_rows) == (3, "1", 6)
+    assert (got["empty"].distinct_values, got["empty"].null_rows, got["empty"].largest_group_value) == (0, 14, None)
+    assert got["empty"].largest_group_rows is None
+    assert profile.key_skew(df.limit(0), ["hotel"]).count() == 0
