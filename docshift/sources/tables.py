@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,25 +62,69 @@ def with_generated_keys(df: DataFrame, start_after: int, key: str = "id") -> Dat
     return df.withColumn(key, F.lit(start_after + 1) + F.monotonically_increasing_id())
 
 
+BUCKET_COLUMN = "key_bucket"
+"""Folder column of a key-bucketed Parquet table: ``pmod(xxhash64(key), buckets)``."""
+
+
 class ParquetTable:
-    """A table stored as a Parquet folder with a generated bigint key column."""
+    """A table stored as a Parquet folder with a generated bigint key column.
+
+    With ``bucket_by`` and ``buckets``, rows are laid out in folders by a hash bucket of that column, so a job that
+    changes a few keys rewrites only their buckets (:meth:`read_buckets`, :meth:`replace_buckets`) instead of the
+    whole table. Every write is rebalanced on the bucket first: about one file per bucket, and a bucket holding a
+    hot key is split across several writers rather than left to one task.
+    """
 
     keys_assigned_by_spark = True
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = "id", staging_root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str | None = "id",
+        staging_root: str | None = None,
+        bucket_by: str | None = None,
+        buckets: int = 0,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.staging_root = staging_root or (path.rstrip("/") + ".staging")
+        if (bucket_by is None) != (buckets <= 0):
+            raise ValueError("bucket_by and a positive number of buckets go together")
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+
+    @property
+    def bucketed(self) -> bool:
+        return self.bucket_by is not None
+
+    def bucket_of(self, value) -> Column:
+        """The bucket a value of ``bucket_by`` is stored in."""
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _scan(self, path: str) -> DataFrame:
+        df = self.spark.read.schema(self.schema).parquet(path)
+        return df.select(*[f.name for f in self.schema.fields]) if self.bucketed else df
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._scan(self.path)
+
+    def read_buckets(self, bucket_ids: list[int]) -> DataFrame:
+        """The rows of the given buckets only; the folder filter prunes every other bucket from the scan."""
+        if not self.bucketed:
+            raise ValueError("read_buckets needs a bucketed table")
+        if not self.exists() or not bucket_ids:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        return df.where(F.col(BUCKET_COLUMN).isin(*bucket_ids)).select(*[f.name for f in self.schema.fields])
 
     def max_key(self) -> int:
         """Largest key in the table, 0 when empty; reads only the key column."""
@@ -89,14 +133,22 @@ class ParquetTable:
         row = self.read().agg(F.max(self.key)).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def _write(self, df: DataFrame, mode: str, batch_size: int | None, writers: int | None, partition_by: tuple[str, ...] = ()) -> None:
+    def _laid_out(self, df: DataFrame) -> DataFrame:
+        if not self.bucketed:
+            return df
+        return df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.bucket_by))).hint("rebalance", BUCKET_COLUMN)
+
+    def _writer(self, df: DataFrame, mode: str):
+        w = df.write.mode(mode)
+        return w.partitionBy(BUCKET_COLUMN) if self.bucketed else w
+
+    def _write(self, df: DataFrame, mode: str, batch_size: int | None, writers: int | None) -> None:
+        df = self._laid_out(df)
         if writers is not None and df.rdd.getNumPartitions() > writers:
             df = df.coalesce(writers)
-        w = df.write.mode(mode)
+        w = self._writer(df, mode)
         if batch_size is not None:
             w = w.option("maxRecordsPerFile", str(batch_size))
-        if partition_by:
-            w = w.partitionBy(*partition_by)
         w.parquet(self.path)
 
     def append(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> int:
@@ -119,6 +171,11 @@ class ParquetTable:
         """Rows appended after the given key high-water mark (filter pushed to the Parquet scan)."""
         return self.read().where(F.col(self.key) > F.lit(high_water))
 
+    def _staged(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        staged_path = f"{self.staging_root}/{uuid.uuid4().hex}"
+        self._writer(self._laid_out(conform(rows, self.schema)), "overwrite").parquet(staged_path)
+        return self.spark.read.schema(self.schema).parquet(staged_path), staged_path
+
     def overwrite(self, rows: DataFrame, keep_keys: bool = False) -> None:
         """Replace all rows, keeping the table's columns and types.
 
@@ -129,17 +186,32 @@ class ParquetTable:
         out = rows
         if self.key is not None and not keep_keys:
             out = with_generated_keys(rows.drop(self.key) if self.key in rows.columns else rows, before, self.key)
-        staged_path = f"{self.staging_root}/{uuid.uuid4().hex}"
-        conform(out, self.schema).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
+        staged, staged_path = self._staged(out)
         try:
-            staged.write.mode("overwrite").parquet(self.path)
+            self._writer(staged, "overwrite").parquet(self.path)
         except Exception as err:
             raise RuntimeError(
                 f"replacing {self.path} failed; the complete new contents remain staged at {staged_path}"
             ) from err
         remove_own_folder(self.spark, staged_path)
 
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall in with ``rows`` (keys as given); other buckets stay as they are.
+
+        ``rows`` must hold the complete new contents of every bucket it touches, and a bucket it holds no row of is
+        not touched. The rows are staged first, so they may be computed from the buckets they replace.
+        """
+        if not self.bucketed:
+            raise ValueError("replace_buckets needs a bucketed table")
+        staged, staged_path = self._staged(rows)
+        try:
+            self._writer(staged, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        except Exception as err:
+            raise RuntimeError(
+                f"replacing buckets of {self.path} failed; their complete new contents remain staged at {staged_path}"
+            ) from err
+        remove_own_folder(self.spark, staged_path)
+
 
 class JdbcTable:
     """A database table reached through Spark's JDBC reader and writer; the database generates the key.

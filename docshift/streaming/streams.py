@@ -166,6 +166,9 @@ def stream_upsert_target(
     a key the stream has not written yet always takes the arriving version, replacing whatever row the target held
     before the stream; a key it has written takes the arriving version only if it is not older. The target is
     written before the key table, so a batch replayed after a restart writes the same rows again.
+
+    A Parquet target bucketed by ``source_key`` has only the buckets of the batch's keys rewritten per micro-batch;
+    any other target is rewritten whole.
     """
     keys_table = ParquetTable(spark, merged_keys or f"{checkpoint.rstrip('/')}-merged-keys", MERGED_KEYS_SCHEMA, key=None)
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
@@ -180,8 +183,15 @@ def stream_upsert_target(
         judged = latest.join(seen, "source_key", "left")
         wins = F.col("_seen").isNull() | (F.struct(*version) >= F.col("_seen_version"))
         winners = judged.where(wins).drop("_seen", "_seen_version")
-        merged = loads.merge_by_key(target.read(), winners.drop("arrived_at"), "source_key", "id", target.max_key())
-        target.overwrite(merged, keep_keys=True)
+        if getattr(target, "bucket_by", None) == "source_key":
+            # Only the buckets holding this batch's keys are read, merged and replaced; at most one id per bucket
+            # reaches the driver.
+            touched = [r[0] for r in winners.select(target.bucket_of(F.col("source_key"))).distinct().collect()]
+            merged = loads.merge_by_key(target.read_buckets(touched), winners.drop("arrived_at"), "source_key", "id", target.max_key())
+            target.replace_buckets(merged)
+        else:
+            merged = loads.merge_by_key(target.read(), winners.drop("arrived_at"), "source_key", "id", target.max_key())
+            target.overwrite(merged, keep_keys=True)
         remembered = keys_table.read().unionByName(winners.select("source_key", *version))
         keys_table.overwrite(loads.latest_per_key(remembered, "source_key", version), keep_keys=True)
 

@@ -1,4 +1,5 @@
-"""Readers, sinks and table handles: split reads, partitioned writes, array literals, JDBC payloads, sampled diffs."""
+"""Readers, sinks and table handles: split reads, partitioned writes, bucketed tables, array literals, JDBC payloads,
+sampled diffs."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docshift.functions.columns import encode_array
 from docshift.operators.mapping import encode_array_columns, key_sample_predicate
@@ -18,7 +20,7 @@ from docshift.plans.rate_push import KEYED_COLUMNS, TARGET_SCHEMA
 from docshift.plans.source_queries import map_documents
 from docshift.sources.readers import scan_partitioned
 from docshift.sources.sinks import write_partitioned
-from docshift.sources.tables import JdbcTable
+from docshift.sources.tables import BUCKET_COLUMN, JdbcTable, ParquetTable
 
 
 def parse_quoted_literal(text: str) -> list:
@@ -119,3 +121,36 @@ def test_sampled_diff_is_the_full_diff_restricted_to_chosen_keys(spark, sf_mid):
     restricted = full.where(key_sample_predicate("source_key", 0.2))
     assert sorted(map(str, sampled.collect())) == sorted(map(str, restricted.collect()))
     assert 0 < sampled.count() < full.count()
+
+
+def _files_by_bucket(path):
+    found = {}
+    for folder in os.listdir(path):
+        if folder.startswith(f"{BUCKET_COLUMN}="):
+            bucket = int(folder.split("=", 1)[1])
+            found[bucket] = sorted(f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet"))
+    return found
+
+
+def test_bucketed_table_replaces_only_the_buckets_it_is_given(spark, scratch):
+    schema = "id long, k long, v string"
+    table = ParquetTable(
+        spark, os.path.join(scratch, "b"), StructType.fromDDL(schema), staging_root=os.path.join(scratch, "bs"),
+        bucket_by="k", buckets=4,
+    )
+    # A third of the rows share one key, and two rows have no key.
+    rows = [(i, i % 20, f"v{i}") for i in range(1, 61)] + [(100 + i, 7, "hot") for i in range(30)] + [(200, None, "x"), (201, None, "y")]
+    table.append_exact(spark.createDataFrame(rows, schema))
+    assert table.read().columns == ["id", "k", "v"]
+    assert Counter(tuple(r) for r in table.read().collect()) == Counter(rows)
+    bucket = {r.k: r.b for r in spark.createDataFrame(rows, schema).select("k", table.bucket_of(F.col("k")).alias("b")).collect()}
+    hot = bucket[7]
+    assert {r.k for r in table.read_buckets([hot]).collect()} == {k for k, b in bucket.items() if b == hot}
+    before = _files_by_bucket(table.path)
+    changed = table.read_buckets([hot]).withColumn("v", F.concat(F.col("v"), F.lit("!")))
+    table.replace_buckets(changed)
+    after = _files_by_bucket(table.path)
+    assert all(after[b] == files for b, files in before.items() if b != hot)
+    assert after[hot] != before[hot]
+    want = Counter((i, k, v + "!" if bucket[k] == hot else v) for i, k, v in rows)
+    assert Counter(tuple(r) for r in table.read().collect()) == want

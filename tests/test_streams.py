@@ -91,13 +91,16 @@ def test_stream_dedup_keeps_earliest_and_drops_close_copies(spark, parts, scratc
     assert any(n > 1 for n in redelivered.values()) and len(kept) < len(docs)
 
 
-def test_stream_upsert_equals_batch_merge(spark, parts, scratch, sf_small):
+@pytest.mark.parametrize("buckets", [0, 8])
+def test_stream_upsert_equals_batch_merge(spark, parts, scratch, sf_small, buckets):
     src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
-    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "s"))
+    layout = {"bucket_by": "source_key", "buckets": buckets} if buckets else {}
+    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "s"), **layout)
     # Some rows already in the target claim a later modification than any document: the stream must still replace them.
     future = F.when(F.col("source_key") % 3 == 0, F.lit(dt.datetime(2099, 1, 1))).otherwise(F.col("modified_timestamp"))
     target.append_exact(read_target(spark, sf_small).withColumn("modified_timestamp", future))
     before = {r.source_key: r.id for r in target.read().where(F.col("source_key").isNotNull()).groupBy("source_key").agg(F.min("id").alias("id")).collect()}
+    keyless = sorted(r.id for r in target.read().where(F.col("source_key").isNull()).collect())
     _feed(parts, src, 1)
     streams.stream_upsert_target(spark, src, target, ckpt, max_files_per_trigger=1)
     _feed(parts, src, 3)
@@ -111,6 +114,7 @@ def test_stream_upsert_equals_batch_merge(spark, parts, scratch, sf_small):
     assert got == want
     ids = {r.source_key: r.id for r in table.collect()}
     assert all(ids[k] == i for k, i in before.items())
+    assert sorted(r.id for r in target.read().where(F.col("source_key").isNull()).collect()) == keyless
 
 
 def test_stream_progress_counts_every_arrival_day(spark, parts, scratch):
