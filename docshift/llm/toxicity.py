@@ -74,11 +74,6 @@ class Bags:
         flat = np.fromiter((i for s in sets for i in s), np.int64, sum(sizes))
         return cls(flat, np.repeat(np.arange(len(sets)), sizes), len(sets))
 
-    def only(self, kept: np.ndarray) -> Bags:
-        """The same sets without the indexes that are not kept; the others are numbered anew."""
-        stays = kept[self.indexes]
-        return Bags((np.cumsum(kept) - 1)[self.indexes[stays]], self.rows[stays], self.size)
-
     def scores(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.rows, weights[self.indexes], self.size) + bias
 
@@ -173,8 +168,29 @@ def learn_toxicity(
     confirmed = keep_table(confirmed, "toxic-examples")
     n_confirmed = confirmed.count()
     counts = confirmed.mapInArrow(_gram_counts, "gram string, texts long").groupBy("gram").agg(F.sum("texts").alias("texts"))
-    shared = counts.where(F.col("texts") >= max(3, shared_by * n_confirmed)).select("gram").orderBy("gram")
-    grams = [r["gram"] for r in shared.collect()]
+    shared = counts.where(F.col("texts") >= max(3, shared_by * n_confirmed)).orderBy("gram")
+    counted = {r["gram"]: r["texts"] for r in shared.collect()}
+    sample = keyed_sample(docs.select(key, "text"), key, min(1.0, unlabelled / n_docs)).select("text")
+    sample = keep_table(sample, "unlabelled-texts")
+    n_sample = sample.count()
+    if not counted or not n_sample:
+        return NEVER
+    grams = list(counted)
+    found = sample.select(F.explode(find_grams(grams)("text")).alias("gram")).groupBy("gram").count()
+    n_u = np.zeros(len(grams))
+    for r in found.collect():
+        n_u[r["gram"]] = r["count"]
+    # One standard deviation less than was counted, so that a few chance meetings don't tell.
+    n_p = np.array(list(counted.values()), float)
+    telling = prior * (n_p - np.sqrt(n_p)) / n_confirmed >= toxic_share * n_u / n_sample
+    grams = [g for g, t in zip(grams, telling, strict=True) if t]
+    bags = [Bags.of([r[0] for r in df.select(find_grams(grams)("text")).collect()]) for df in (confirmed, sample)]
+    theta = fit_non_negative_risk(*bags, len(grams), prior)
+    return ToxicityModel(grams, theta[:-1], float(theta[-1]))
+
+
+def find_grams(grams: list[str]) -> Callable[[Column], Column]:
+    """A column function: text -> indexes of the ``grams`` in it."""
     index = {g: i for i, g in enumerate(grams)}
 
     @F.pandas_udf("array<int>")
@@ -182,15 +198,7 @@ def learn_toxicity(
         vocabulary = Vocabulary(index)
         return texts.map(vocabulary.find, na_action=None)
 
-    sample = keyed_sample(docs.select(key, "text"), key, min(1.0, unlabelled / n_docs))
-    bags_p, bags_u = (Bags.of([r[0] for r in df.select(find("text")).collect()]) for df in (confirmed, sample))
-    if not grams or not bags_p.size or not bags_u.size:
-        return NEVER
-    n_p, n_u = (np.bincount(b.indexes, minlength=len(grams)) for b in (bags_p, bags_u))
-    # One standard deviation less than was counted, so that a few chance meetings don't tell.
-    telling = prior * (n_p - np.sqrt(n_p)) / bags_p.size >= toxic_share * n_u / bags_u.size
-    theta = fit_non_negative_risk(bags_p.only(telling), bags_u.only(telling), int(telling.sum()), prior)
-    return ToxicityModel([g for g, t in zip(grams, telling, strict=True) if t], theta[:-1], float(theta[-1]))
+    return find
 
 
 def toxicity_of(model: ToxicityModel) -> Callable[[Column], Column]:
