@@ -34,8 +34,8 @@ SPACE = "▁"
 #: What an uncovered character scores below the worst piece.
 UNCOVERED = 10.0
 NEVER = -(2**60)
-#: Distinct parts a task remembers, and characters solved together.
-REMEMBERED, CHARACTERS_AT_ONCE = 500_000, 200_000
+#: Distinct parts a task remembers, characters solved together, and texts encoded together.
+REMEMBERED, CHARACTERS_AT_ONCE, TEXTS_AT_ONCE = 300_000, 60_000, 200
 
 
 @dataclass
@@ -226,16 +226,19 @@ class UnigramModel:
 
 
 def encode_with(model: UnigramModel) -> Callable[[Column], Column]:
-    """A column function: text -> piece ids."""
+    """A column function: text -> struct(piece_ids, restored), the latter true if decoding gives the text back."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for low in range(0, len(texts), 1000):
-            ids = model.encode(texts[low : low + 1000].to_pylist())
+        parts, restored = [], []
+        for low in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[low : low + TEXTS_AT_ONCE].to_pylist()
+            ids = model.encode(some)
+            restored += [model.decode(i.tolist()) == (text or "") for i, text in zip(ids, some, strict=True)]
             ends = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(ends, np.concatenate(ids)))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        ids = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
 
     return encode
 
@@ -252,12 +255,9 @@ def decode_with(model: UnigramModel) -> Callable[[Column], Column]:
 
 def encode_texts(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """doc_id, piece_ids, n_pieces and whether decoding the ids gives the text back, one row per document."""
-    encoded = docs.select("doc_id", "text", encode_with(model)("text").alias("piece_ids"))
+    encoded = docs.select("doc_id", encode_with(model)("text").alias("found"))
     return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (decode_with(model)("piece_ids") == F.coalesce("text", F.lit(""))).alias("restored"),
+        "doc_id", "found.piece_ids", F.size("found.piece_ids").alias("n_pieces"), "found.restored"
     )
 
 
