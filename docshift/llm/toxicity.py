@@ -126,7 +126,7 @@ class ToxicityModel:
         """Probability (0 to 1) that each text is toxic."""
         vocabulary = Vocabulary({g: i for i, g in enumerate(self.grams)})
         totals = self.bias + np.array([self.weights[vocabulary.find(t)].sum() for t in texts])
-        return 1 / (1 + np.exp(-np.clip(totals, -50, 50)))
+        return np.exp(-np.logaddexp(0, -totals))
 
 
 NEVER = ToxicityModel([], np.zeros(0), -np.inf)

@@ -129,6 +129,8 @@ class Record:
 
     def all(self) -> bytes:
         """The record's whole content."""
+        if self.inflate.eof:
+            return self.content
         parts = [self.content, self.inflate.decompress(self.inflate.unconsumed_tail)]
         while not self.inflate.eof:
             left = self.length - self.read if self.length else 1 << 20
