@@ -60,10 +60,15 @@ def strip_prefix(text: Column | str, prefix: str) -> Column:
     return F.when(t.startswith(prefix), F.substring(t, len(prefix) + 1, 1 << 30)).otherwise(t)
 
 
+def utc_day_number(instant: Column | str) -> Column:
+    """Days from 1970-01-01 to an instant's day in UTC, in whole numbers so that the last microsecond of a day counts."""
+    micros, day = F.unix_micros(_col(instant)), F.lit(MICROS_PER_DAY).cast("bigint")
+    return F.call_function("div", micros - F.pmod(micros, day), day)
+
+
 def utc_date(instant: Column | str) -> Column:
     """Calendar day of an instant in UTC, independent of the session time zone."""
-    micros = F.unix_micros(_col(instant))
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(utc_day_number(instant).cast("int"))
 
 
 def month_start(day: Column | str) -> Column:
@@ -103,8 +108,8 @@ def object_id_date(hex_id: Column | str) -> Column:
 
 
 def struct_as_json(value: Column | str, keep_nulls: bool = True) -> Column:
-    """Render a struct as JSON text keeping its field names (a plain cast to string drops them)."""
-    return F.to_json(_col(value), {"ignoreNullFields": "false" if keep_nulls else "true"})
+    """Render a struct as JSON text keeping its field names and microseconds (a plain cast to string drops the names)."""
+    return F.to_json(_col(value), FULL_PRECISION_JSON | {"ignoreNullFields": "false" if keep_nulls else "true"})
 
 
 def pluck(array: Column | str, path: str) -> Column:

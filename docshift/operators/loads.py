@@ -11,11 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from docshift.functions.columns import utc_day_number
 from docshift.operators.contracts import split_violations
 from docshift.sources.tables import with_generated_keys
 
-MAX_BROADCAST_RANGES = 10_000
-
 
 def load_with_progress(rows: DataFrame, target, batch_size: int | None = None, writers: int | None = None) -> int:
     """Append rows and return how many the write handled, counted during the write itself (no second scan)."""
@@ -27,30 +26,16 @@ def load_with_progress(rows: DataFrame, target, batch_size: int | None = None, w
 def assign_ranges(df: DataFrame, instant: Column, ranges: DataFrame, range_id: str = "range_id") -> DataFrame:
     """Tag each row with the id of the half-open range ``[range_start, range_end)`` holding ``instant`` (NULL if none).
 
-    Ranges must not overlap. The range table is broadcast only after its row count is checked against
-    :data:`MAX_BROADCAST_RANGES`; a larger range table is joined on calendar day instead, each range expanded to
-    the days it touches.
+    Ranges must not overlap. Each range is expanded to the UTC days it touches and joined on the day, so no row is
+    compared with ranges elsewhere; the exact bounds are part of the join condition, which keeps rows outside every range.
     """
     r = ranges.select(F.col(range_id).alias("_rid"), F.col("range_start").alias("_rs"), F.col("range_end").alias("_re"))
-    tagged = df.withColumn("_instant", instant)
+    last = F.timestamp_micros(F.unix_micros("_re") - 1)
+    days = r.where("_rs < _re").withColumn("_range_day", F.explode(F.sequence(utc_day_number("_rs"), utc_day_number(last))))
+    tagged = df.withColumn("_instant", instant).withColumn("_day", utc_day_number("_instant"))
     inside = (F.col("_instant") >= F.col("_rs")) & (F.col("_instant") < F.col("_re"))
-    n_ranges = r.count()
-    if n_ranges <= MAX_BROADCAST_RANGES:
-        joined = tagged.join(F.broadcast(r), inside, "left")
-    else:
-        day = F.floor(F.unix_micros(F.col("_instant")) / F.lit(86_400_000_000)).cast("bigint")
-        days = r.withColumn(
-            "_day",
-            F.explode(
-                F.sequence(
-                    F.floor(F.unix_micros("_rs") / F.lit(86_400_000_000)).cast("bigint"),
-                    F.floor((F.unix_micros("_re") - 1) / F.lit(86_400_000_000)).cast("bigint"),
-                )
-            ),
-        )
-        joined = tagged.withColumn("_day", day).join(days, ["_day"], "left").where(F.col("_rid").isNull() | inside)
-        joined = joined.drop("_day")
-    return joined.withColumnRenamed("_rid", range_id).drop("_rs", "_re", "_instant")
+    joined = tagged.join(days, (F.col("_day") == F.col("_range_day")) & inside, "left")
+    return joined.withColumnRenamed("_rid", range_id).drop("_rs", "_re", "_instant", "_day", "_range_day")
 
 
 def balanced_ranges(df: DataFrame, instant: Column, pieces: int, accuracy: int = 10_000) -> DataFrame:

@@ -100,12 +100,24 @@ def reconcile_values(
     Source values are reduced to ``(key, bucket) -> min, max`` with buckets narrower than the tolerance; each target
     row probes the few buckets its tolerance window touches. Within one bucket the closest value to the probe is the
     minimum (bucket above), the maximum (bucket below), or the bucket straddles the probe and every value in it is
-    within the tolerance, so the check is exact while the join emits a bounded number of rows per target row.
+    within the tolerance, so the check is exact while the join emits a bounded number of rows per target row. Values so large that no other
+    double is within the tolerance are matched by equality.
     """
     width = tolerance * 0.8
+    largest = 2.0**52 * tolerance / 4  # beyond it neighbouring doubles lie further apart than the tolerance
+
+    def bucket(number: Column) -> Column:
+        return F.struct(F.lit(0.0).alias("exact"), number.alias("number"))
+
+    def exactly(amount: Column) -> Column:
+        return F.struct(amount.alias("exact"), F.lit(0).cast("bigint").alias("number"))
+
     v, k = F.col(value), F.col(key)
     src = expected.where(k.isNotNull()).select(k.alias("_k"), v.cast("double").alias("_v"))
-    per_bucket = src.groupBy("_k", F.floor(F.col("_v") / width).alias("_b")).agg(
+    huge = F.abs("_v") >= largest
+    ordinary = F.when(~huge, F.col("_v"))
+    bucket_of = F.when(huge, exactly(F.col("_v"))).when(~huge, bucket(F.floor(ordinary / width)))
+    per_bucket = src.groupBy("_k", bucket_of.alias("_b")).agg(
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     buckets = per_bucket.where(F.col("_b").isNotNull())
@@ -116,9 +128,10 @@ def reconcile_values(
     null_side = probed.where(F.col("_v").isNull() & (F.col("_nulls") == 0)).select("_id", "_k", "_v")
 
     numeric = probed.where(F.col("_v").isNotNull())
-    first_b = F.floor((F.col("_v") - tolerance) / width) - 1
-    last_b = F.floor((F.col("_v") + tolerance) / width) + 1
-    candidates = numeric.select("_id", "_k", "_v", F.explode(F.sequence(first_b, last_b)).alias("_b"))
+    first_b = F.floor((ordinary - tolerance) / width) - 1
+    last_b = F.floor((ordinary + tolerance) / width) + 1
+    probes = F.when(huge, F.array(exactly(F.col("_v")))).otherwise(F.transform(F.sequence(first_b, last_b), bucket))
+    candidates = numeric.select("_id", "_k", "_v", F.explode(probes).alias("_b"))
     hit = (
         (F.col("_lo") <= F.col("_v")) & (F.col("_v") <= F.col("_hi"))
         | (F.abs(F.col("_lo") - F.col("_v")) <= tolerance)

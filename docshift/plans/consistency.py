@@ -82,7 +82,7 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """The consistency run as one report of ``check``, ``item``, ``detail`` rows.
 
     Checks: row counts, hotel ids with differing counts, stay-date spans, rates matching no source rate, and
-    transaction ids on one side only. Mismatch lists give a count row followed by the ten smallest offenders.
+    transaction ids on one side only. Mismatch lists give a count row and a row for every offender.
     """
 
     def rows(check: str, df: DataFrame, item, detail) -> DataFrame:
@@ -91,7 +91,7 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
     counts = verify_migration(spark, folder)
     # The documents are read and mapped once, into the five columns the checks compare, kept in the shared
     # checkpoint folder; the checks then read that narrow copy instead of mapping the wide documents again.
-    # Each mismatch list feeds a count row and a top-ten list; it is computed once and read twice.
+    # Each mismatch list feeds a count row and its offenders' rows; it is computed once and read twice.
     checkpoint_root(spark)
     expected = map_rate_pushes(read_documents(spark, folder)).select(*CHECKED_COLUMNS).checkpoint(eager=True)
     actual = read_target(spark, folder)
@@ -105,12 +105,12 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
             " ", F.lit("expected"), "expected_min_date", "expected_max_date", "expected_unique_dates",
             F.lit("actual"), "actual_min_date", "actual_max_date", "actual_unique_dates")),
         rows("hotel_ids", hotels.agg(F.count(F.lit(1)).alias("n")), F.lit("differing"), F.col("n")),
-        rows("hotel_ids", hotels.orderBy(F.col("hotel_id").asc_nulls_first()).limit(10), F.col("hotel_id"),
+        rows("hotel_ids", hotels, F.col("hotel_id"),
              F.format_string("expected %d, actual %d", "expected_count", "actual_count")),
         rows("rates", rates.agg(F.count(F.lit(1)).alias("n")), F.lit("unmatched"), F.col("n")),
-        rows("rates", rates.orderBy("id").limit(10), F.col("id"), F.col("actual_rate")),
+        rows("rates", rates, F.col("id"), F.col("actual_rate")),
         rows("transaction_ids", tids.groupBy("side").agg(F.count(F.lit(1)).alias("n")), F.col("side"), F.col("n")),
-        rows("transaction_ids", tids.orderBy("transaction_id").limit(10), F.col("transaction_id"), F.col("side")),
+        rows("transaction_ids", tids, F.col("transaction_id"), F.col("side")),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -144,8 +144,8 @@ class ParquetTable:
 
     def _write(self, df: DataFrame, mode: str, batch_size: int | None, writers: int | None) -> None:
         df = self._laid_out(df)
-        if writers is not None and df.rdd.getNumPartitions() > writers:
-            df = df.coalesce(writers)
+        if writers is not None:
+            df = df.repartition(writers, *[BUCKET_COLUMN] * self.bucketed)
         w = self._writer(df, mode)
         if batch_size is not None:
             w = w.option("maxRecordsPerFile", str(batch_size))

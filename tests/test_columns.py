@@ -12,6 +12,7 @@ from docshift.functions.columns import (
     object_id_date,
     percentage,
     strip_prefix,
+    struct_as_json,
     utc_date,
 )
 from docshift.functions.documents import is_json_object, lenient_instant, lenient_number
@@ -90,3 +91,12 @@ def test_canonical_text_separates_lookalike_rows(spark):
     )
     texts = [r[0] for r in df.select(canonical_text([(F.col("c"), df.schema["c"].dataType), (F.col("s"), df.schema["s"].dataType)])).collect()]
     assert len(set(texts)) == len(texts)
+
+
+def test_last_microsecond_of_a_day_and_quoted_digits(spark):
+    row = spark.sql("select timestamp '9999-12-31 23:59:59.999999Z' as t").select(
+        utc_date("t").cast("string"), struct_as_json(F.struct("t"))
+    ).first()
+    assert row[0] == "9999-12-31" and "23:59:59.999999" in row[1]
+    texts = spark.createDataFrame([('{"$date": 1700000000000}',), ('{"$date": "1700000000000"}',)], "t string")
+    assert [r[0] is None for r in texts.select(lenient_instant(F.col("t"))).collect()] == [False, True]

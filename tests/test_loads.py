@@ -250,3 +250,15 @@ def test_planned_ranges_count_every_document_and_drive_a_ranged_load(spark, sf_s
     assert sum(r.documents for r in rows) == len(docs)
     report = jobs.migrate_in_date_ranges(spark, sf_small, target, scratch, ranges=planned.where(F.col("range_id").isNotNull()))
     assert {r.range_id: r.rows_loaded for r in report.collect()} == {r.range_id: r.documents for r in rows}
+
+
+def test_rows_between_many_ranges_are_kept_without_a_range(spark):
+    ranges = spark.range(12_000).selectExpr(
+        "cast(id as int) as range_id",
+        "timestamp_seconds(id * 86400) as range_start",
+        "timestamp_seconds(id * 86400 + 43200) as range_end",
+    )
+    rows = spark.range(24_000).selectExpr("id", "timestamp_seconds(id * 43200) as at")
+    found = loads.assign_ranges(rows, F.col("at"), ranges)
+    assert found.count() == 24_000
+    assert found.where("range_id is null and id % 2 = 1 or range_id = id / 2 and id % 2 = 0").count() == 24_000

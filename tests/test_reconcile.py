@@ -110,3 +110,10 @@ def test_count_verdicts(spark):
     assert reconcile.reconcile_counts(one, one.union(one)).first().status == "surplus"
     empty = reconcile.reconcile_counts(one.limit(0), one).first()
     assert empty.status == "empty_source" and empty.transfer_percentage is None and empty.missing_count == 0
+
+
+def test_huge_and_infinite_values_match_only_themselves(spark):
+    source = spark.createDataFrame([(1, 1e17), (2, float("inf")), (3, 5.0)], "k long, v double")
+    target = spark.createDataFrame([(1, 1, 1e17), (2, 2, 1e17), (3, 3, float("inf")), (4, 3, 5.004)], "id long, k long, v double")
+    found = reconcile.reconcile_values(source, target, "k", "v", "id", 0.005).collect()
+    assert sorted(r["id"] for r in found) == [2, 3]
