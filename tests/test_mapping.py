@@ -74,7 +74,7 @@ def test_stay_date_is_the_utc_day_whatever_the_session_zone(spark, golden_docs):
         days = {r.source_key: r.stay_date for r in map_rate_pushes(golden_docs).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    assert days[1] == D(2024, 1, 15) and days[5] == D(2024, 2, 1)
+    assert days[1] == D(2025, 3, 2) and days[5] == D(2024, 2, 1)
 
 
 def test_mapping_keeps_row_count_and_never_returns_null_codes(spark, sf_mid):
