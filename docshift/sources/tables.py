@@ -2,7 +2,7 @@
 
 Two kinds share one small interface (``read``, ``append``, ``overwrite``):
 
-* :class:`ParquetTable` -- a table kept as a Parquet folder. It generates the ``id`` key itself: new rows get
+* :class:`ParquetTable` -- a table kept as Parquet files. It generates the ``id`` key itself: new rows get
   ``max(id) + 1 + monotonically_increasing_id()``, unique and rising within a load, with gaps between write tasks
   (like a database sequence with a cache). Spark's file commit protocol makes every append all-or-nothing per
   job, and retried tasks never leave duplicate files.
@@ -10,10 +10,9 @@ Two kinds share one small interface (``read``, ``append``, ``overwrite``):
   ``id`` is never sent. Writes commit per partition, so a failed job can leave part of a load behind; the load jobs
   in :mod:`docshift.operators.loads` are written to be rerun safely on top of that.
 
-Replacing a table that the new rows were computed from would read and delete the same files, so ``overwrite``
-first stages the new rows in a fresh folder next to the caller's work folder, then replaces the table from the
-staged copy, and removes that staging folder only once the replacement has succeeded; if the replacement fails,
-the staged copy is kept and named in the error so the table can be rebuilt from it.
+Replacing a Parquet table writes the new rows once, to a new folder, and then publishes that folder by creating an
+empty marker file. Readers follow the newest marker, so a replacement that fails at any point leaves the table as it
+was, and the new rows may be computed from the table they replace.
 """
 
 from __future__ import annotations
@@ -34,11 +33,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (never call it on an input path)."""
     fs, p = _hadoop_fs(spark, path)
@@ -65,14 +59,20 @@ def with_generated_keys(df: DataFrame, start_after: int, key: str = "id") -> Dat
 BUCKET_COLUMN = "key_bucket"
 """Folder column of a key-bucketed Parquet table: ``pmod(xxhash64(key), buckets)``."""
 
+MARKER = "_live."
+"""Name prefix of the empty files that publish a folder: ``_live.<number>.<folder>``."""
+
 
 class ParquetTable:
-    """A table stored as a Parquet folder with a generated bigint key column.
+    """A table stored under ``path`` with a generated bigint key column; read it through this class only.
 
     With ``bucket_by`` and ``buckets``, rows are laid out in folders by a hash bucket of that column, so a job that
     changes a few keys rewrites only their buckets (:meth:`read_buckets`, :meth:`replace_buckets`) instead of the
     whole table. Every write is rebalanced on the bucket first: about one file per bucket, and a bucket holding a
     hot key is split across several writers rather than left to one task.
+
+    One job may write to a table at a time. After a replacement the contents before it stay readable; folders
+    replaced earlier are removed if this object wrote them.
     """
 
     keys_assigned_by_spark = True
@@ -83,19 +83,19 @@ class ParquetTable:
         path: str,
         schema: StructType,
         key: str | None = "id",
-        staging_root: str | None = None,
         bucket_by: str | None = None,
         buckets: int = 0,
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
-        self.staging_root = staging_root or (path.rstrip("/") + ".staging")
         if (bucket_by is None) != (buckets <= 0):
             raise ValueError("bucket_by and a positive number of buckets go together")
         self.bucket_by = bucket_by
         self.buckets = buckets
+        self._replaced: list[str] = []
+        self._written: set[str] = set()
 
     @property
     def bucketed(self) -> bool:
@@ -105,26 +105,46 @@ class ParquetTable:
         """The bucket a value of ``bucket_by`` is stored in."""
         return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def _newest(self) -> tuple[int, str | None]:
+        """Number and folder of the newest marker; ``(0, None)`` for a table never written."""
+        fs, root = _hadoop_fs(self.spark, self.path)
+        if not fs.exists(root):
+            return 0, None
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        found = [name[len(MARKER) :].split(".") for name in names if name.startswith(MARKER)]
+        return max(((int(number), f"{self.path}/{folder}") for number, folder in found), default=(0, None))
+
+    def _publish(self, folder: str) -> None:
+        number, before = self._newest()
+        fs, marker = _hadoop_fs(self.spark, f"{self.path}/{MARKER}{number + 1}.{folder.rsplit('/', 1)[1]}")
+        fs.create(marker, False).close()
+        for old in self._replaced:
+            remove_own_folder(self.spark, old)
+        self._replaced = [before] if before in self._written else []
+        self._written.add(folder)
+
+    def live_folder(self) -> str | None:
+        """The folder holding the table's present rows, None before the first write."""
+        return self._newest()[1]
 
-    def _scan(self, path: str) -> DataFrame:
-        df = self.spark.read.schema(self.schema).parquet(path)
-        return df.select(*[f.name for f in self.schema.fields]) if self.bucketed else df
+    def exists(self) -> bool:
+        return self.live_folder() is not None
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        folder = self.live_folder()
+        if folder is None:
             return self.spark.createDataFrame([], self.schema)
-        return self._scan(self.path)
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
 
     def read_buckets(self, bucket_ids: list[int]) -> DataFrame:
         """The rows of the given buckets only; the folder filter prunes every other bucket from the scan."""
         if not self.bucketed:
             raise ValueError("read_buckets needs a bucketed table")
-        if not self.exists() or not bucket_ids:
+        folder = self.live_folder()
+        if folder is None or not bucket_ids:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.where(F.col(BUCKET_COLUMN).isin(*bucket_ids)).select(*[f.name for f in self.schema.fields])
+        df = self.spark.read.schema(self.schema).parquet(folder)
+        return df.where(F.col(BUCKET_COLUMN).isin(*bucket_ids)).select(*self.schema.names)
 
     def max_key(self) -> int:
         """Largest key in the table, 0 when empty; reads only the key column."""
@@ -133,23 +153,42 @@ class ParquetTable:
         row = self.read().agg(F.max(self.key)).first()
         return int(row[0]) if row and row[0] is not None else 0
 
-    def _laid_out(self, df: DataFrame) -> DataFrame:
-        if not self.bucketed:
-            return df
-        return df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.bucket_by))).hint("rebalance", BUCKET_COLUMN)
-
-    def _writer(self, df: DataFrame, mode: str):
-        w = df.write.mode(mode)
-        return w.partitionBy(BUCKET_COLUMN) if self.bucketed else w
-
-    def _write(self, df: DataFrame, mode: str, batch_size: int | None, writers: int | None) -> None:
-        df = self._laid_out(df)
+    def _write(
+        self, rows: DataFrame, folder: str, batch_size: int | None = None, writers: int | None = None, replace_buckets: bool = False
+    ) -> None:
+        df = conform(rows, self.schema)
+        if self.bucketed:
+            df = df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.bucket_by))).hint("rebalance", BUCKET_COLUMN)
         if writers is not None:
             df = df.repartition(writers, *[BUCKET_COLUMN] * self.bucketed)
-        w = self._writer(df, mode)
+        w = df.write.mode("append")
+        if replace_buckets:
+            w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if self.bucketed:
+            w = w.partitionBy(BUCKET_COLUMN)
         if batch_size is not None:
             w = w.option("maxRecordsPerFile", str(batch_size))
-        w.parquet(self.path)
+        w.parquet(folder)
+
+    def _write_new(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> None:
+        """Write a new folder and publish it as the table's whole contents."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        try:
+            self._write(rows, folder, batch_size, writers)
+        except Exception:
+            remove_own_folder(self.spark, folder)
+            raise
+        self._publish(folder)
+
+    def _add(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> None:
+        folder = self.live_folder()
+        if folder is None:
+            self._write_new(rows, batch_size, writers)
+        else:
+            self._write(rows, folder, batch_size, writers)
+
+    def _with_new_keys(self, rows: DataFrame, start_after: int) -> DataFrame:
+        return rows if self.key is None else with_generated_keys(rows, start_after, self.key)
 
     def append(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> int:
         """Append rows, generating keys; returns the key high-water mark before the append.
@@ -157,60 +196,38 @@ class ParquetTable:
         Rows added by this call are exactly those with ``key > returned value``.
         """
         before = self.max_key()
-        out = rows
-        if self.key is not None:
-            out = with_generated_keys(rows.drop(self.key) if self.key in rows.columns else rows, before, self.key)
-        self._write(conform(out, self.schema), "append", batch_size, writers)
+        self._add(self._with_new_keys(rows, before), batch_size, writers)
         return before
 
     def append_exact(self, rows: DataFrame) -> None:
         """Append rows as given, keys included (used to restore snapshots and to seed copies)."""
-        self._write(conform(rows, self.schema), "append", None, None)
+        self._add(rows)
 
     def added_since(self, high_water: int) -> DataFrame:
         """Rows appended after the given key high-water mark (filter pushed to the Parquet scan)."""
         return self.read().where(F.col(self.key) > F.lit(high_water))
 
-    def _staged(self, rows: DataFrame) -> tuple[DataFrame, str]:
-        staged_path = f"{self.staging_root}/{uuid.uuid4().hex}"
-        self._writer(self._laid_out(conform(rows, self.schema)), "overwrite").parquet(staged_path)
-        return self.spark.read.schema(self.schema).parquet(staged_path), staged_path
-
     def overwrite(self, rows: DataFrame, keep_keys: bool = False) -> None:
-        """Replace all rows, keeping the table's columns and types.
+        """Replace all rows, keeping the table's columns and types; a failed call changes nothing.
 
-        New keys are generated above the old maximum unless ``keep_keys``. The rows are staged first, so they may be
-        computed from this very table.
+        New keys are generated above the old maximum unless ``keep_keys``. The rows may be computed from this table.
         """
-        before = self.max_key()
-        out = rows
-        if self.key is not None and not keep_keys:
-            out = with_generated_keys(rows.drop(self.key) if self.key in rows.columns else rows, before, self.key)
-        staged, staged_path = self._staged(out)
-        try:
-            self._writer(staged, "overwrite").parquet(self.path)
-        except Exception as err:
-            raise RuntimeError(
-                f"replacing {self.path} failed; the complete new contents remain staged at {staged_path}"
-            ) from err
-        remove_own_folder(self.spark, staged_path)
+        self._write_new(rows if keep_keys else self._with_new_keys(rows, self.max_key()))
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Replace the buckets that ``rows`` fall in with ``rows`` (keys as given); other buckets stay as they are.
 
         ``rows`` must hold the complete new contents of every bucket it touches, and a bucket it holds no row of is
-        not touched. The rows are staged first, so they may be computed from the buckets they replace.
+        not touched. They may be computed from the buckets they replace: Spark swaps the bucket folders only once
+        every task has written, so a failing task changes nothing.
         """
         if not self.bucketed:
             raise ValueError("replace_buckets needs a bucketed table")
-        staged, staged_path = self._staged(rows)
-        try:
-            self._writer(staged, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        except Exception as err:
-            raise RuntimeError(
-                f"replacing buckets of {self.path} failed; their complete new contents remain staged at {staged_path}"
-            ) from err
-        remove_own_folder(self.spark, staged_path)
+        folder = self.live_folder()
+        if folder is None:
+            self._write_new(rows)
+        else:
+            self._write(rows, folder, replace_buckets=True)
 
 
 class JdbcTable:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
 
 from docshift.functions.columns import utc_date
 from docshift.operators import loads
@@ -140,7 +140,15 @@ def stream_dedup_documents(
     return q
 
 
-DAY_COUNTS_SCHEMA = StructType([StructField("arrival_day", DateType()), StructField("rows", LongType())])
+DAY_COUNTS_SCHEMA = StructType(
+    [
+        StructField("arrival_day", DateType()),
+        StructField("rows", LongType()),
+        StructField("is_final", BooleanType()),
+        StructField("last_arrival", TimestampType()),
+    ]
+)
+"""Columns of the table that :func:`stream_load_progress` keeps."""
 
 MERGED_KEYS_SCHEMA = StructType(
     [
@@ -167,33 +175,39 @@ def stream_upsert_target(
     before the stream; a key it has written takes the arriving version only if it is not older. The target is
     written before the key table, so a batch replayed after a restart writes the same rows again.
 
-    A Parquet target bucketed by ``source_key`` has only the buckets of the batch's keys rewritten per micro-batch;
-    any other target is rewritten whole.
+    For a Parquet target bucketed by ``source_key`` the key table is bucketed alike, and only the buckets of the batch's
+    keys are read and rewritten in both; any other target is rewritten whole.
     """
-    keys_table = ParquetTable(spark, merged_keys or f"{checkpoint.rstrip('/')}-merged-keys", MERGED_KEYS_SCHEMA, key=None)
+    bucketed = getattr(target, "bucket_by", None) == "source_key"
+    layout = {"bucket_by": "source_key", "buckets": target.buckets} if bucketed else {}
+    keys_path = merged_keys or f"{checkpoint.rstrip('/')}-merged-keys"
+    keys_table = ParquetTable(spark, keys_path, MERGED_KEYS_SCHEMA, key=None, **layout)
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
     mapped = map_rate_pushes(docs, keep=("arrived_at",))
 
+    version = [F.col("modified_timestamp"), F.col("arrived_at")]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = [F.col("modified_timestamp"), F.col("arrived_at")]
-        latest = loads.latest_per_key(batch, "source_key", version)
-        seen = keys_table.read().select(
-            "source_key", F.struct(*version).alias("_seen_version"), F.lit(True).alias("_seen")
-        )
-        judged = latest.join(seen, "source_key", "left")
-        wins = F.col("_seen").isNull() | (F.struct(*version) >= F.col("_seen_version"))
-        winners = judged.where(wins).drop("_seen", "_seen_version")
-        if getattr(target, "bucket_by", None) == "source_key":
-            # Only the buckets holding this batch's keys are read, merged and replaced; at most one id per bucket
-            # reaches the driver.
-            touched = [r[0] for r in winners.select(target.bucket_of(F.col("source_key"))).distinct().collect()]
-            merged = loads.merge_by_key(target.read_buckets(touched), winners.drop("arrived_at"), "source_key", "id", target.max_key())
-            target.replace_buckets(merged)
-        else:
-            merged = loads.merge_by_key(target.read(), winners.drop("arrived_at"), "source_key", "id", target.max_key())
-            target.overwrite(merged, keep_keys=True)
-        remembered = keys_table.read().unionByName(winners.select("source_key", *version))
-        keys_table.overwrite(loads.latest_per_key(remembered, "source_key", version), keep_keys=True)
+        # Computed once per batch: the two writes below and the list of buckets all start from the same rows.
+        latest = loads.latest_per_key(batch, "source_key", version).persist()
+        try:
+            # At most one id per bucket reaches the driver.
+            touched = [r[0] for r in latest.select(target.bucket_of("source_key")).distinct().collect()] if bucketed else []
+            known = keys_table.read_buckets(touched) if bucketed else keys_table.read()
+            seen = known.select("source_key", F.struct(*version).alias("_seen_version"), F.lit(True).alias("_seen"))
+            wins = F.col("_seen").isNull() | (F.struct(*version) >= F.col("_seen_version"))
+            winners = latest.join(seen, "source_key", "left").where(wins).drop("_seen", "_seen_version")
+            remembered = loads.latest_per_key(known.unionByName(winners.select("source_key", *version)), "source_key", version)
+            held = target.read_buckets(touched) if bucketed else target.read()
+            merged = loads.merge_by_key(held, winners.drop("arrived_at"), "source_key", "id", target.max_key())
+            if bucketed:
+                target.replace_buckets(merged)
+                keys_table.replace_buckets(remembered)
+            else:
+                target.overwrite(merged, keep_keys=True)
+                keys_table.overwrite(remembered, keep_keys=True)
+        finally:
+            latest.unpersist()
 
     q = mapped.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -201,30 +215,34 @@ def stream_upsert_target(
 
 
 def stream_load_progress(
-    spark: SparkSession, source: str, table_path_: str, checkpoint: str, delay: str = "1 day",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, days, checkpoint: str, delay_days: int = 1, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Documents taken in per UTC arrival day, kept in a small day table updated after every micro-batch.
+    """Documents taken in per UTC arrival day, kept in the small table ``days`` updated after every micro-batch.
 
-    Days are event-time windows on ``arrived_at`` with a watermark of ``delay``; a day's count is final once the
-    watermark passes its end. The day table is rewritten from the query's running counts, so a replayed batch
-    writes the same rows.
+    Days are event-time windows on ``arrived_at`` with a watermark of ``delay_days``. A day is final once a document has
+    arrived that long after its end; from the next micro-batch on, Spark drops documents that come for it later, so its
+    row never changes again. The day table is rewritten from the query's running counts, so a replayed batch writes the
+    same rows.
     """
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
     per_day = (
         docs.select("arrived_at")
-        .withWatermark("arrived_at", delay)
+        .withWatermark("arrived_at", f"{delay_days} days")
         .groupBy(F.window("arrived_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(utc_date(F.col("window.start")).alias("arrival_day"), "rows")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("arrived_at").alias("last_arrival"))
+        .select(utc_date(F.col("window.start")).alias("arrival_day"), "rows", "last_arrival")
     )
 
-    days = ParquetTable(spark, table_path_, DAY_COUNTS_SCHEMA, key=None, staging_root=f"{checkpoint.rstrip('/')}-day-staging")
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("arrival_day", F.col("rows").cast("bigint"))
-        kept = days.read().join(updates.select("arrival_day"), "arrival_day", "left_anti")
-        days.overwrite(kept.unionByName(updates).coalesce(1), keep_keys=True)
+        batch = batch.persist()
+        try:
+            kept = days.read().drop("is_final").join(batch.select("arrival_day"), "arrival_day", "left_anti")
+            counts = kept.unionByName(batch)
+            latest_day = counts.agg(F.max(utc_date("last_arrival"))).first()[0]
+            final = F.datediff(F.lit(latest_day), "arrival_day") > delay_days
+            days.overwrite(counts.withColumn("is_final", final).coalesce(1), keep_keys=True)
+        finally:
+            batch.unpersist()
 
     q = per_day.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)

@@ -8,12 +8,13 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docshift.operators import loads
 from docshift.operators.profile import with_positions
 from docshift.plans import jobs
-from docshift.plans.common import read_target
-from docshift.plans.rate_push import CONTRACT_SCHEMA, KEYED_COLUMNS, TARGET_SCHEMA
+from docshift.plans.common import read_documents, read_target
+from docshift.plans.rate_push import CONTRACT_SCHEMA, KEYED_COLUMNS, TARGET_SCHEMA, map_rate_pushes
 from docshift.plans.source_queries import map_documents, plan_load_ranges
 from docshift.sources.tables import ParquetTable
 
@@ -24,7 +25,7 @@ def _rows(df, cols):
 
 @pytest.fixture()
 def target(spark, scratch, sf_small):
-    table = ParquetTable(spark, os.path.join(scratch, "rate_changes"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "staging"))
+    table = ParquetTable(spark, os.path.join(scratch, "rate_changes"), TARGET_SCHEMA)
     table.append_exact(read_target(spark, sf_small))
     return table
 
@@ -64,17 +65,13 @@ def test_merge_leaves_one_latest_row_per_key_and_keeps_ids(spark, sf_small, targ
     ids = {r.source_key: r.id for r in table.where(F.col("source_key").isNotNull()).collect()}
     for k, i in old_first_id.items():
         assert ids[k] == i
-    mapped = map_documents(spark, sf_small).collect()
     best: dict = {}
-    for r, doc in zip(mapped, docs.collect()):
-        if r.source_key is None:
-            continue
-        order = (r.modified_timestamp is not None, r.modified_timestamp, doc.arrived_at)
-        if r.source_key not in best or order > best[r.source_key][0]:
+    for r in map_rate_pushes(read_documents(spark, sf_small), keep=("arrived_at",)).collect():
+        order = (r.modified_timestamp is not None, r.modified_timestamp, r.arrived_at)
+        if r.source_key is not None and (r.source_key not in best or order > best[r.source_key][0]):
             best[r.source_key] = (order, r)
-    merged = {r.source_key: r for r in keyed.collect()}
-    for k, (_, r) in best.items():
-        assert merged[k].modified_timestamp == r.modified_timestamp
+    want = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in (r[c] for c in KEYED_COLUMNS)) for _, r in best.values())
+    assert _rows(keyed, KEYED_COLUMNS) == want
 
 
 def test_repair_removes_copies_keeping_smallest_id(spark, target):
@@ -114,27 +111,42 @@ def test_snapshot_restore_round_trip(spark, sf_small, target, scratch):
     assert _rows(restored, TARGET_SCHEMA.names) == before
 
 
-def test_reload_restores_snapshot_when_load_fails(spark, sf_small, target, scratch, monkeypatch):
+def test_reload_that_fails_while_writing_leaves_the_target_as_it_was(spark, sf_small, target, scratch, monkeypatch):
     before = _rows(target.read(), TARGET_SCHEMA.names)
+    real = jobs.map_rate_pushes
 
-    def failing(*args, **kwargs):
-        raise RuntimeError("write failed")
+    def failing(docs, **kwargs):
+        broken = F.when(F.col("source_key") % 50 == 7, F.raise_error(F.lit("disk full"))).otherwise(F.col("hotel_id"))
+        return real(docs, **kwargs).withColumn("hotel_id", broken.cast("string"))
 
     monkeypatch.setattr(jobs, "map_rate_pushes", failing)
-    with pytest.raises(RuntimeError):
+    with pytest.raises(Exception, match="disk full"):
         jobs.snapshot_then_reload(spark, sf_small, target, scratch)
     assert _rows(target.read(), TARGET_SCHEMA.names) == before
 
 
+def test_a_replaced_table_can_be_reopened_and_keeps_its_last_contents_readable(spark, scratch):
+    schema = StructType.fromDDL("id long, v string")
+    table = ParquetTable(spark, os.path.join(scratch, "t"), schema)
+    assert table.read().count() == 0 and table.max_key() == 0
+    table.append_exact(spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    for _ in range(11):
+        before = table.read()
+        table.overwrite(before.withColumn("v", F.concat("v", F.lit("!"))), keep_keys=True)
+    assert sorted(map(tuple, before.collect())) == [(1, "a" + "!" * 10), (2, "b" + "!" * 10)]
+    again = ParquetTable(spark, table.path, schema)
+    assert sorted(map(tuple, again.read().collect())) == [(1, "a" + "!" * 11), (2, "b" + "!" * 11)]
+
+
 def test_trial_sample_is_about_one_percent_of_keys_and_stable(spark, sf_mid, scratch):
     from docshift.operators.mapping import key_sample_predicate
 
     keys = spark.range(200_000).withColumnRenamed("id", "k")
     share = keys.where(key_sample_predicate(F.col("k"), 0.01)).count() / 200_000
     assert 0.007 <= share <= 0.013
-    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "s"))
+    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA)
     target.append_exact(read_target(spark, sf_mid))
-    trial = ParquetTable(spark, os.path.join(scratch, "trial"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "s"))
+    trial = ParquetTable(spark, os.path.join(scratch, "trial"), TARGET_SCHEMA)
     result = jobs.trial_load_sample(spark, sf_mid, target, trial).collect()
     assert result and all(r.sample_rows >= 1 for r in result)
     docs = spark.read.parquet(os.path.join(sf_mid, "rate_push_docs.parquet"))

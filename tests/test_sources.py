@@ -135,7 +135,7 @@ def _files_by_bucket(path):
 def test_bucketed_table_replaces_only_the_buckets_it_is_given(spark, scratch):
     schema = "id long, k long, v string"
     table = ParquetTable(
-        spark, os.path.join(scratch, "b"), StructType.fromDDL(schema), staging_root=os.path.join(scratch, "bs"),
+        spark, os.path.join(scratch, "b"), StructType.fromDDL(schema),
         bucket_by="k", buckets=4,
     )
     # A third of the rows share one key, and two rows have no key.
@@ -146,10 +146,10 @@ def test_bucketed_table_replaces_only_the_buckets_it_is_given(spark, scratch):
     bucket = {r.k: r.b for r in spark.createDataFrame(rows, schema).select("k", table.bucket_of(F.col("k")).alias("b")).collect()}
     hot = bucket[7]
     assert {r.k for r in table.read_buckets([hot]).collect()} == {k for k, b in bucket.items() if b == hot}
-    before = _files_by_bucket(table.path)
+    before = _files_by_bucket(table.live_folder())
     changed = table.read_buckets([hot]).withColumn("v", F.concat(F.col("v"), F.lit("!")))
     table.replace_buckets(changed)
-    after = _files_by_bucket(table.path)
+    after = _files_by_bucket(table.live_folder())
     assert all(after[b] == files for b, files in before.items() if b != hot)
     assert after[hot] != before[hot]
     want = Counter((i, k, v + "!" if bucket[k] == hot else v) for i, k, v in rows)

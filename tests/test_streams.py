@@ -95,7 +95,7 @@ def test_stream_dedup_keeps_earliest_and_drops_close_copies(spark, parts, scratc
 def test_stream_upsert_equals_batch_merge(spark, parts, scratch, sf_small, buckets):
     src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
     layout = {"bucket_by": "source_key", "buckets": buckets} if buckets else {}
-    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA, staging_root=os.path.join(scratch, "s"), **layout)
+    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA, **layout)
     # Some rows already in the target claim a later modification than any document: the stream must still replace them.
     future = F.when(F.col("source_key") % 3 == 0, F.lit(dt.datetime(2099, 1, 1))).otherwise(F.col("modified_timestamp"))
     target.append_exact(read_target(spark, sf_small).withColumn("modified_timestamp", future))
@@ -108,26 +108,63 @@ def test_stream_upsert_equals_batch_merge(spark, parts, scratch, sf_small, bucke
     table = target.read().where(F.col("source_key").isNotNull())
     mapped = map_rate_pushes(_all_docs(spark, parts), keep=("arrived_at",))
     latest = loads.latest_per_key(mapped, "source_key", [F.col("modified_timestamp"), F.col("arrived_at")])
-    want = {r.source_key: r.modified_timestamp for r in latest.collect()}
-    got = {r.source_key: r.modified_timestamp for r in table.collect()}
-    assert table.count() == len(got) == len(want)
-    assert got == want
+    assert _rows(table, KEYED_COLUMNS) == _rows(latest, KEYED_COLUMNS)
     ids = {r.source_key: r.id for r in table.collect()}
     assert all(ids[k] == i for k, i in before.items())
     assert sorted(r.id for r in target.read().where(F.col("source_key").isNull()).collect()) == keyless
 
 
-def test_stream_progress_counts_every_arrival_day(spark, parts, scratch):
-    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "days", "ckpt"))
+def _fail_once(monkeypatch, table_path):
+    """Make the next write to the table at ``table_path`` fail in a task, after other tasks have written their files."""
+    real, state = ParquetTable._write, {"armed": True}
+
+    def write(self, rows, *args, **kwargs):
+        if state["armed"] and self.path == table_path:
+            state["armed"] = False
+            column = rows.columns[0]
+            failing = F.when(F.rand(1) < 0.2, F.raise_error(F.lit("disk full"))).otherwise(F.col(column))
+            rows = rows.withColumn(column, failing.cast(rows.schema[column].dataType))
+        return real(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(ParquetTable, "_write", write)
+
+
+@pytest.mark.parametrize("fail", [False, True])
+def test_stream_progress_counts_every_arrival_day(spark, parts, scratch, monkeypatch, fail):
+    src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    days = ParquetTable(spark, os.path.join(scratch, "days"), streams.DAY_COUNTS_SCHEMA, key=None)
     for upto in (1, 2, 3):
         _feed(parts, src, upto)
-        streams.stream_load_progress(spark, src, out, ckpt)
-    got = {r.arrival_day: r.rows for r in spark.read.parquet(out).collect()}
+        if fail and upto == 2:
+            _fail_once(monkeypatch, days.path)
+            with pytest.raises(Exception, match="disk full"):
+                streams.stream_load_progress(spark, src, days, ckpt, delay_days=3650)
+            assert days.read().count() > 1
+        streams.stream_load_progress(spark, src, days, ckpt, delay_days=3650)
+    got = {r.arrival_day: r.rows for r in days.read().collect()}
     docs = _all_docs(spark, parts).select("arrived_at").collect()
-    want = Counter(r.arrived_at.date() for r in docs)
-    assert set(got) <= set(want)
-    late = {d for d in want if got.get(d) != want[d]}
-    assert len(late) <= max(1, len(want) // 20)
+    assert got == Counter(r.arrived_at.date() for r in docs)
+
+
+@pytest.mark.parametrize("buckets", [0, 8])
+@pytest.mark.parametrize("fails", ["target", "keys"])
+def test_upsert_after_a_failed_write_gives_the_same_table(spark, parts, scratch, monkeypatch, buckets, fails):
+    layout = {"bucket_by": "source_key", "buckets": buckets} if buckets else {}
+    src = os.path.join(scratch, "src")
+    tables = {}
+    for run in ("smooth", "broken"):
+        tables[run] = ParquetTable(spark, os.path.join(scratch, run), TARGET_SCHEMA, **layout)
+    for upto in (1, 3):
+        _feed(parts, src, upto)
+        for run, table in tables.items():
+            ckpt, keys = os.path.join(scratch, f"{run}-ckpt"), os.path.join(scratch, f"{run}-keys")
+            if run == "broken" and upto == 3:
+                _fail_once(monkeypatch, table.path if fails == "target" else keys)
+                with pytest.raises(Exception, match="disk full"):
+                    streams.stream_upsert_target(spark, src, table, ckpt, merged_keys=keys)
+            streams.stream_upsert_target(spark, src, table, ckpt, merged_keys=keys)
+    want = _rows(tables["smooth"].read(), KEYED_COLUMNS)
+    assert want and _rows(tables["broken"].read(), KEYED_COLUMNS) == want
 
 
 def test_stream_json_lines_equals_batch_parse(spark, sf_small, scratch):
