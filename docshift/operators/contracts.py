@@ -2,8 +2,7 @@
 
 A contract is a small table with one row per target column: ``column_name``, ``spark_type``, ``max_length`` (text
 length, or element length for text arrays), ``is_nullable``, ``is_generated``. Its rows are read to the driver to
-build the check expressions; that read is bounded by the number of columns a table can have, and is refused
-beyond :data:`MAX_CONTRACT_COLUMNS`. The data itself is checked in one distributed pass.
+build the check expressions; there is one row per column. The data itself is checked in one distributed pass.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from docshift.functions.columns import any_element_longer, text_length_over
 
-MAX_CONTRACT_COLUMNS = 10_000
-
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 DOUBLE_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)$"
@@ -32,13 +29,12 @@ class ContractColumn:
     max_length: int | None
     nullable: bool
     generated: bool
+    default: str | None
 
 
 def load_contract(contract: DataFrame) -> list[ContractColumn]:
     """Read the (column-count sized) contract rows, in ordinal order."""
-    rows = contract.orderBy("ordinal").limit(MAX_CONTRACT_COLUMNS + 1).collect()
-    if len(rows) > MAX_CONTRACT_COLUMNS:
-        raise ValueError(f"a table contract may declare at most {MAX_CONTRACT_COLUMNS} columns")
+    rows = contract.orderBy("ordinal").collect()
     return [
         ContractColumn(
             int(r["ordinal"]),
@@ -47,6 +43,7 @@ def load_contract(contract: DataFrame) -> list[ContractColumn]:
             None if r["max_length"] is None else int(r["max_length"]),
             bool(r["is_nullable"]),
             bool(r["is_generated"]),
+            r["column_default"],
         )
         for r in rows
     ]
@@ -75,6 +72,39 @@ def text_converts(text: Column, column: ContractColumn) -> Column:
     return ~text_length_over(t, column.max_length)
 
 
+def from_text(text: Column, column: ContractColumn) -> Column:
+    """Export text as the column's declared type, NULL where it does not convert; plain text stays as it is, spaces too."""
+    t, kind = F.trim(text), column.spark_type
+    if kind == "timestamp":
+        # Without an offset the text means UTC, whatever the session's time zone.
+        value = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$") & t.contains(":"), t).otherwise(F.concat(t, F.lit("Z"))).try_cast(kind)
+    elif kind.startswith("array"):
+        inner = F.substring(t, 2, F.greatest(F.char_length(t) - 2, F.lit(0)))
+        value = F.when(inner == "", F.array().cast(kind)).otherwise(F.split(inner, ",", -1))
+    elif kind == "string":
+        return text if column.max_length is None else F.when(~text_length_over(text, column.max_length), text)
+    else:
+        value = t.try_cast(kind)
+    return F.when(text_converts(text, column), value)
+
+
+def convert_text_rows(df: DataFrame, contract: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The contract's non-generated columns converted from text, and ``offending_columns``: those a row cannot load.
+
+    A NULL or absent value takes the column's default, if it has one. A column offends if its text does not convert or if
+    it stays NULL although declared NOT NULL. Columns the contract lacks are dropped, except ``keep``.
+    """
+    values, offending = [], []
+    for c in (c for c in load_contract(contract) if not c.generated):
+        text = F.col(c.name).cast("string") if c.name in df.columns else F.lit(None).cast("string")
+        given = text if c.default is None else F.coalesce(text, F.lit(c.default))
+        value = from_text(given, c)
+        values.append(value.alias(c.name))
+        bad = value.isNull() & (given.isNotNull() | F.lit(not c.nullable))
+        offending.append(F.when(bad, F.lit(c.name)))
+    return df.select(*keep, *values, F.array_compact(F.array(*offending)).alias("offending_columns"))
+
+
 def check_types(df: DataFrame, contract: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
     """Missing, extra and unconvertible columns of a text export against the contract.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from docshift.functions.columns import utc_date
 from docshift.operators import reconcile
-from docshift.plans.common import read_documents, read_target
+from docshift.operators.contracts import violation_reasons
+from docshift.plans.common import read_contract, read_documents, read_target
 from docshift.plans.rate_push import KEYED_COLUMNS, MAPPED_COLUMNS, map_rate_pushes
 from docshift.session import checkpoint_root
 
@@ -116,3 +117,31 @@ def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def explain_missing_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each document key is missing from the target: ``not_reached``, ``constraint`` or ``lost``.
+
+    A key is missing if no target row carries it and no target row without a key equals one of its mapped rows. The load
+    ended with the latest first arrival among the loaded keys: keys first seen later were not reached. Of the others, those
+    whose rows up to then all break the contract were rejected by it, and the rest were lost.
+    """
+    key = "source_key"
+    mapped = map_rate_pushes(read_documents(spark, folder), keep=("arrived_at",)).where(F.col(key).isNotNull())
+    target = read_target(spark, folder)
+    loaded = target.where(F.col(key).isNotNull()).select(key).distinct()
+    first = mapped.groupBy(key).agg(F.min("arrived_at").alias("first_arrived"))
+    load_end = F.lit(first.join(loaded, key, "left_semi").agg(F.max("first_arrived")).first()[0]).cast("timestamp")
+
+    row = F.struct(*MAPPED_COLUMNS)
+    breaks = F.array_size(violation_reasons(mapped, read_contract(spark, folder))) > 0
+    absent = mapped.select(key, "arrived_at", row.alias("_row"), breaks.alias("_breaks")).join(loaded, key, "left_anti")
+    keyless = target.where(F.col(key).isNull()).select(row.alias("_row")).distinct()
+    held = absent.join(keyless, "_row", "left_semi").select(key).distinct()
+    per_key = absent.join(held, key, "left_anti").groupBy(key).agg(
+        F.min("arrived_at").alias("first_arrived"),
+        F.bool_and(F.when(F.col("arrived_at") <= load_end, F.col("_breaks"))).alias("_rejected"),
+    )
+    reached = F.coalesce(F.col("first_arrived") <= load_end, F.lit(False))
+    cause = F.when(~reached, "not_reached").when(F.col("_rejected"), "constraint").otherwise("lost")
+    return per_key.select(key, "first_arrived", cause.alias("cause"))

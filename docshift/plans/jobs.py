@@ -8,21 +8,24 @@ staging data (see :func:`docshift.session.new_work_folder`). Jobs remove only st
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshift.functions.documents import is_json_object, parse_documents
 from docshift.operators import loads
-from docshift.operators.contracts import split_violations
+from docshift.operators.contracts import convert_text_rows, split_violations
 from docshift.operators.mapping import key_sample_predicate
 from docshift.plans.common import read_contract, read_documents, read_flat_export, read_json_lines, read_ranges
 from docshift.plans.rate_push import (
     DOCUMENT_SCHEMA,
     KEYED_COLUMNS,
+    MAPPED_COLUMNS,
     SOURCE_TABLE,
     STORED_DOCUMENT_SCHEMA,
+    item_rates,
     map_rate_pushes,
 )
 from docshift.session import checkpoint_root, table_path
@@ -49,6 +52,129 @@ def migrate_batched_parallel(
     return target.added_since(before).select(*KEYED_COLUMNS)
 
 
+def documents_in_range(spark: SparkSession, folder: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The documents whose stay instant lies in ``[start, end)``; storage skips what cannot hold the range."""
+    stay = F.col("_id.a")
+    return read_documents(spark, folder).where((stay >= F.lit(start)) & (stay < F.lit(end)))
+
+
+def load_date_range(
+    spark: SparkSession,
+    folder: str,
+    target,
+    start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Append the documents whose stay instant lies in ``[start, end)``; returns the appended rows.
+
+    Documents without a stay instant lie in no range.
+    """
+    before = target.append(map_rate_pushes(documents_in_range(spark, folder, start, end)))
+    return target.added_since(before).select(*KEYED_COLUMNS)
+
+
+def migrate_item_rates(spark: SparkSession, folder: str, child) -> DataFrame:
+    """Append one row per branch of every result item to the table ``child``; returns the appended rows' table.
+
+    The main mapping keeps the first item's rate only; here each branch's own values are kept, never mixed with those of
+    the other branch.
+    """
+    child.append(item_rates(read_documents(spark, folder)))
+    return child.read()
+
+
+def publish_validated_migration(spark: SparkSession, folder: str, target, staging, work: str) -> DataFrame:
+    """Migrate into ``staging``, compare it with the source month by month, and replace ``target`` only if all agree.
+
+    Rows that break the contract go to a quarantine under ``work``. Returns ``month, source_rows, quarantined_rows,
+    staged_rows, matches``, one row per stay month. A failed write or a month that differs leaves the target untouched.
+    """
+    valid, violating = split_violations(map_rate_pushes(read_documents(spark, folder)), read_contract(spark, folder))
+    violating.write.mode("errorifexists").parquet(f"{work}/quarantine")
+    staging.overwrite(valid)
+    month = F.trunc("stay_date", "MM").alias("month")
+    compared = loads.multiset_match_by_key(
+        valid.select(month, *KEYED_COLUMNS), staging.read().select(month, *KEYED_COLUMNS), "month", ["month", *KEYED_COLUMNS]
+    )
+    quarantined = spark.read.parquet(f"{work}/quarantine").select(
+        month, F.lit(0).alias("left_rows"), F.lit(0).alias("right_rows"), F.lit(True).alias("matched"), F.lit(1).alias("bad")
+    )
+    report = compared.withColumn("bad", F.lit(0)).unionByName(quarantined).groupBy("month").agg(
+        F.sum(F.col("left_rows") + F.col("bad")).cast("bigint").alias("source_rows"),
+        F.sum("bad").cast("bigint").alias("quarantined_rows"),
+        F.sum("right_rows").cast("bigint").alias("staged_rows"),
+        F.bool_and("matched").alias("matches"),
+    )
+    report.write.mode("errorifexists").parquet(f"{work}/report")
+    report = spark.read.parquet(f"{work}/report")
+    if report.where(~F.col("matches")).isEmpty():
+        target.overwrite(staging.read(), keep_keys=True)
+    return report
+
+
+def load_flat_export(spark: SparkSession, folder: str, target, quarantine_path: str) -> DataFrame:
+    """Convert the flat text export to the contract's types and append it; rows that do not fit go to a quarantine.
+
+    The quarantine holds ``line_no`` and the offending columns. Returns the loaded rows with their ``line_no``.
+    """
+    converted = convert_text_rows(read_flat_export(spark, folder), read_contract(spark, folder), keep=("line_no",))
+    rejected = converted.where(F.array_size("offending_columns") > 0)
+    rejected.select("line_no", "offending_columns").write.mode("append").parquet(quarantine_path)
+    loaded = converted.where(F.array_size("offending_columns") == 0)
+    target.append(loaded.drop("line_no", "offending_columns"))
+    return loaded.select("line_no", *MAPPED_COLUMNS)
+
+
+def backfill_source_keys(spark: SparkSession, folder: str, target, work: str) -> DataFrame:
+    """Give target rows without a source key the key of the only document that maps to them.
+
+    Returns ``id, candidates, source_key`` per such row: the number of document keys mapping to exactly its values, and the
+    key if there is one only. All other rows and columns stay as they are.
+    """
+    row = F.struct(*MAPPED_COLUMNS)
+    found = (
+        map_rate_pushes(read_documents(spark, folder))
+        .groupBy(row.alias("_row"))
+        .agg(F.count_distinct("source_key").alias("candidates"), F.min("source_key").alias("_key"))
+    )
+    keyless = target.read().where(F.col("source_key").isNull()).select("id", row.alias("_row"))
+    report = keyless.join(found, "_row", "left").select(
+        "id",
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_key")).alias("source_key"),
+    )
+    report.write.mode("errorifexists").parquet(f"{work}/source-keys")
+    report = spark.read.parquet(f"{work}/source-keys")
+    keys = report.where(F.col("source_key").isNotNull()).select("id", F.col("source_key").alias("_found"))
+    filled = target.read().join(keys, "id", "left").withColumn("source_key", F.coalesce("source_key", "_found"))
+    target.overwrite(filled.drop("_found"), keep_keys=True)
+    return report
+
+
+RATE_SERIES = ["hotel_id", "stay_date", "target_id", "room_type_id", "hotel_currency_code"]
+"""Columns naming what a rate is for; the changes of one such rate form a series in time."""
+
+
+def fill_previous_rates(spark: SparkSession, target) -> DataFrame:
+    """Set each row's previous published rate to that of the latest earlier change of the same rate, else 0.0.
+
+    Changes without a rate are passed over; of several at one instant the one with the greatest id counts. Rows lacking a
+    value that names the series or the instant have no earlier change. Returns ``id, prev_published_rate``.
+    """
+    rows = target.read()
+    complete = F.lit(True)
+    for name in [*RATE_SERIES, "modified_timestamp"]:
+        complete = complete & F.col(name).isNotNull()
+    micros = F.unix_micros("modified_timestamp")
+    # Incomplete rows are spread by id: together they would form one huge group.
+    series = Window.partitionBy(*RATE_SERIES, F.when(~complete, F.col("id"))).orderBy(micros)
+    change = F.when(F.col("new_published_rate").isNotNull(), F.struct(micros, F.col("id"), F.col("new_published_rate").alias("rate")))
+    earlier = F.max(change).over(series.rangeBetween(Window.unboundedPreceding, -1))
+    previous = F.when(complete, earlier.getField("rate"))
+    target.overwrite(rows.withColumn("prev_published_rate", F.coalesce(previous, F.lit(0.0))), keep_keys=True)
+    return target.read().select("id", "prev_published_rate")
+
+
 def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str, ranges: DataFrame | None = None) -> DataFrame:
     """Load the documents one stay range at a time; report rows per range and rows in none.
 

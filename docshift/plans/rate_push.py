@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from docshift.functions.columns import (
+    array_or_empty,
     coalesce_branches,
     collect_leaves,
     constant_default,
@@ -182,3 +183,30 @@ def map_rate_pushes(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     from docshift.operators.mapping import map_documents
 
     return map_documents(docs, rate_changes_mapping(), keep=keep)
+
+
+ITEM_RATES_SCHEMA = StructType(
+    [TARGET_SCHEMA[name] for name in ("source_key", "hotel_id", "stay_date", "modified_timestamp")]
+    + [StructField("item_pos", IntegerType()), StructField("branch", StringType())]
+    + [TARGET_SCHEMA[name] for name in ("rate_push_transaction_id", "target_id", "room_type_id", "new_published_rate")]
+    + [TARGET_SCHEMA[name] for name in ("hotel_currency_code", "rate_codes")]
+)
+"""The child table of :func:`item_rates`."""
+
+
+def item_rates(docs: DataFrame) -> DataFrame:
+    """One row per present branch of every result item, with that branch's own values and the item's position from 0."""
+    mapping = rate_changes_mapping()
+    shared = [mapping[name].alias(name) for name in ("source_key", "hotel_id", "stay_date", "modified_timestamp")]
+    items = docs.select(*shared, F.posexplode("v.ir.v").alias("item_pos", "_item"))
+    branches = F.array(*[F.struct(F.lit(b).alias("branch"), F.col(f"_item.{b}").alias("_b")) for b in BRANCHES])
+    rows = items.select("*", F.inline(branches)).where(F.col("_b").isNotNull())
+    return rows.select(
+        *ITEM_RATES_SCHEMA.names[:6],
+        F.col("_b.tid").alias("rate_push_transaction_id"),
+        F.col("_b.ri").alias("target_id"),
+        F.col("_b.pid").alias("room_type_id"),
+        F.col("_b.ur.r.v").alias("new_published_rate"),
+        F.col("_b.ur.r.c").alias("hotel_currency_code"),
+        array_or_empty(F.col("_b.ir.rc")).alias("rate_codes"),
+    )

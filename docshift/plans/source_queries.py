@@ -126,6 +126,11 @@ def document_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def preview_documents(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Any ``n`` whole documents as JSON text, for a look at their nested structure."""
+    return document_json(spark, folder).limit(n)
+
+
 def hotel_prefix_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Hotel ids that two or more distinct raw spellings collapse onto once the prefix is stripped.
 
