@@ -23,10 +23,14 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 #: Certain by form. The lengths are part of the hexadecimal and access patterns, as no later start could reach them either.
 CERTAIN = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 ASSIGNED = 12
-#: Reported only beside a complementary part.
+#: Reported only beside a complementary part. A random value may follow a name and = directly, and may hold _ and -; unless 32
+#: of its characters come without these, a digit must touch a letter, which sets it apart from the words of a web address.
 WEAK = {
-    "identity": r"""\b(?i:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.=-]{3,}""",
-    "random": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,}+={0,2}",
+    "identity": r"""(?<![A-Za-z0-9])(?i:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.=-]{3,}""",
+    "random": (
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])"
+        r"(?=[A-Za-z0-9+/]{32}|[A-Za-z0-9+/_-]*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]))[A-Za-z0-9+/_-]{32,}+={0,2}"
+    ),
     "endpoint": r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+""",
 }
 ROLES = {
