@@ -2,7 +2,7 @@
 
 Some findings are secrets by their form alone: an assignment to a name such as ``password``, an access identifier, a long
 hexadecimal value. Other parts mean something only together: a user name or an endpoint is harmless without a secret near
-it, and a long random value may be anything without an identifier or an endpoint. These weak candidates are reported only
+it, and a short assigned value or a long random one may be anything without an identifier or an endpoint. These weak candidates are reported only
 if a complementary part lies within the same scope, ``reach`` characters in the same text. The scopes are joined as
 intervals: by text and cell of ``reach`` characters, then by distance.
 
@@ -22,6 +22,7 @@ from docshift.llm.spans import count_of, listed, located, masked, matches, no_sp
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Certain by form. The lengths are part of the hexadecimal and access patterns, as no later start could reach them either.
 CERTAIN = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
+#: Shorter assigned values are weak candidates of the kind ``short``.
 ASSIGNED = 12
 #: Reported only beside a complementary part. A random value may follow a name and = directly, and may hold _ and -; unless 32
 #: of its characters come without these, a digit must touch a letter, which sets it apart from the words of a web address.
@@ -37,11 +38,12 @@ ROLES = {
     "access": "identity",
     "identity": "identity",
     "assign": "secret",
+    "short": "secret",
     "hex": "secret",
     "random": "secret",
     "endpoint": "endpoint",
 }
-KINDS = [*CERTAIN, *WEAK]
+KINDS = [*CERTAIN, "short", *WEAK]
 REACH = 300
 MASK = "[secret]"
 
@@ -52,13 +54,15 @@ def find_secrets(docs: DataFrame, row: Column, reach: int = REACH) -> DataFrame:
     patterns = CERTAIN | WEAK
     hits = docs.select(row.alias("row"), text.alias("text"), *[matches(text, p).alias(k) for k, p in patterns.items()])
     spans = {k: located(F.col("text"), F.col(k), p, k) for k, p in patterns.items()}
+    short = located(F.col("text"), F.col("assign"), ASSIGN, "short")
+    spans["short"] = F.filter(short, lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) < ASSIGNED)
     spans["assign"] = F.filter(spans["assign"], lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= ASSIGNED)
     found = keep_table(
         hits.select(
             F.monotonically_increasing_id().alias("row_id"),
             "row",
             ordered(F.concat(*[spans[k] for k in CERTAIN]), KINDS).alias("certain"),
-            F.concat(*[spans[k] for k in WEAK]).alias("weak"),
+            F.concat(*[spans[k] for k in ("short", *WEAK)]).alias("weak"),
         ),
         "secrets",
     )
