@@ -8,12 +8,13 @@ their kind's threshold are added.
 
 No hand-made labels are needed. A candidate that is itself a certain finding is a positive example; one that no strict match
 touches, or whose own check failed, is a negative one; candidates inside a longer failed match are left to the trees. The
-thresholds are the lowest scores at which, among held-out examples, the wanted precision holds.
+trees learn from a bounded sample with a share for every form and label. A form's threshold is the lowest score at which the
+wanted precision holds among all its held-out examples. A form with too few of them, or without such a score, is judged by
+its own check instead (checksum and number of digits), so small tables and rare forms get their findings too.
 
 Everything runs on built-in functions and Spark's own trees. Texts are read once and never move.
 
-Defined results: a null text has no findings; repeated rows and rows without an id each get their own result. With too few
-examples of either sort nothing is added to the certain findings.
+Defined results: a null text has no findings; repeated rows and rows without an id each get their own result.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ CUES = r"(?i)phone|tel|call|mobil|fax|card|visa|amex|mail|contact|konto|tarjeta|
 CONTEXT = 24
 FEATURES = ["length", "digits", "separators", "letters", "plus", "checksum", "cue", "letter_before", "letter_after"]
 EXAMPLES, PRECISION, FEWEST = 20_000, 0.95, 10
+#: The share of the labelled candidates that the trees may learn from; the others are held out for the thresholds.
+LEARNED = 0.7
 MASK = "[personal]"
 
 
@@ -123,47 +126,50 @@ def find_personal_data(docs: DataFrame, row: Column) -> DataFrame:
 
 
 def chosen_candidates(candidates: DataFrame) -> DataFrame:
-    """Per ``row_id``, the candidate spans whose score reaches the threshold of their kind."""
-    none = candidates.sparkSession.createDataFrame([], f"row_id long, chosen {SPANS}")
+    """Per ``row_id``, the candidate spans whose score reaches the threshold of their form, or that pass its own check."""
+    candidates = candidates.withColumn("form", F.col("span.kind"))
     candidates = keep_table(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates), "candidates")
-    labelled = candidates.where(F.col("label").isNotNull())
-    counts = labelled.agg(F.sum("label"), F.count("*")).first()
-    positives, examples = int(counts[0] or 0), counts[1]
-    if min(positives, examples - positives) < FEWEST:
-        return none
-    share = min(1.0, EXAMPLES / examples)
     draw = F.pmod(F.xxhash64("row_id", "span.start"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.withColumn("draw", draw / share).where("draw < 1")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(sample.where("draw < 0.7"))
-    scored = score_candidates(model, sample.where("draw >= 0.7"))
-    thresholds = precise_thresholds([(r[0], r[1], r[2]) for r in scored.select("span.kind", "score", "label").collect()])
-    limit = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
-    good = score_candidates(model, candidates).where(F.col("score") >= limit[F.col("span.kind")])
-    return keep_table(good.groupBy("row_id").agg(F.collect_set("span").alias("chosen")), "chosen-candidates")
+    labelled = candidates.where(F.col("label").isNotNull()).withColumn("draw", draw)
+    good = passes_check(F.col("span"))
+    counts = {(r[0], r[1]): r[2] for r in labelled.groupBy("form", "label").count().collect()}
+    if any(min(counts.get((form, 0.0), 0), counts.get((form, 1.0), 0)) >= FEWEST for form, _ in counts):
+        part = F.lit(0.0)
+        for (form, label), n in counts.items():
+            share = min(LEARNED, EXAMPLES / len(counts) / n)
+            part = F.when((F.col("form") == form) & (F.col("label") == label), share).otherwise(part)
+        model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(labelled.where(F.col("draw") < part))
+        held_out = score_candidates(model, labelled.where(F.col("draw") >= LEARNED)).groupBy("form", "score")
+        thresholds = precise_thresholds(held_out.agg(F.sum("label"), F.count("*")).collect())
+        candidates = score_candidates(model, candidates)
+        for form, limit in thresholds.items():
+            good = F.when(F.col("form") == form, F.col("score") >= limit).otherwise(good)
+    return keep_table(candidates.where(good).groupBy("row_id").agg(F.collect_set("span").alias("chosen")), "chosen-candidates")
 
 
 def score_candidates(model: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
-    return model.transform(candidates).withColumn("score", vector_to_array("probability")[1])
+    """With a ``score`` of three decimals, so that counts per score stay few on any amount of data."""
+    return model.transform(candidates).withColumn("score", F.round(vector_to_array("probability")[1], 3))
 
 
-def precise_thresholds(examples: list[tuple[str, float, float]], precision: float = PRECISION) -> dict[str, float]:
-    """Per kind, the lowest score from which on ``precision`` of the examples (kind, score, label) are positive.
+def precise_thresholds(counts: list[tuple[str, float, float, int]], precision: float = PRECISION) -> dict[str, float]:
+    """Per form, the lowest score from which on ``precision`` of the examples are positive.
 
-    A kind without examples gets the threshold of all kinds together; one that never reaches the precision gets none.
+    ``counts`` has the positive and all examples of each form and score. Forms with fewer than ``FEWEST`` positive or
+    negative examples, and those that never reach the precision, are left out.
     """
-
-    def lowest(pairs: list[tuple[float, float]]) -> float:
-        good, limit = 0.0, 2.0
-        ranked = sorted(pairs, reverse=True)
-        for n, (score, label) in enumerate(ranked, 1):
-            good += label
-            if good >= precision * n and (n == len(ranked) or ranked[n][0] < score):
-                limit = score
-        return limit
-
-    overall = lowest([(score, label) for _, score, label in examples])
-    by_kind = {k: [(score, label) for kind, score, label in examples if kind == k] for k in STRICT}
-    return {k: lowest(pairs) if pairs else overall for k, pairs in by_kind.items()}
+    limits = {}
+    for form in sorted({c[0] for c in counts}):
+        ranked = sorted(((score, good, n) for kind, score, good, n in counts if kind == form), reverse=True)
+        positives, examples = sum(c[1] for c in ranked), sum(c[2] for c in ranked)
+        if min(positives, examples - positives) < FEWEST:
+            continue
+        good_so_far = so_far = 0
+        for score, good, n in ranked:
+            good_so_far, so_far = good_so_far + good, so_far + n
+            if good_so_far >= precision * so_far:
+                limits[form] = score
+    return limits
 
 
 def find_document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
