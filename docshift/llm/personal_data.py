@@ -7,8 +7,14 @@ them by format (digits, checksum, separators, length) and context (cue words and
 their kind's threshold are added.
 
 No hand-made labels are needed. A candidate that is itself a certain finding is a positive example; one that no strict match
-touches, or whose own check failed, is a negative one; candidates inside a longer failed match are left to the trees. The
-trees learn from a bounded sample with a share for every form and label. A form's threshold is the lowest score at which the
+touches, or whose own check failed, is a negative one; candidates inside a longer failed match are left to the trees.
+
+Spellings that no strict format can express, such as "jo (at) example (dot) org" and "(555) 010-0000", are free forms. Their
+positive examples are valid strict matches rewritten into these spellings in their own surroundings, and candidates after a cue
+word. Negative ones are numbers after words such as "invoice no.", parts of other findings, and "(at)" before the end of a
+sentence; these are never reported.
+
+The trees learn from a bounded sample with a share for every form and label. A form's threshold is the lowest score at which the
 wanted precision holds among all its held-out examples. A form with too few of them, or without such a score, is judged by
 its own check instead (checksum and number of digits), so small tables and rare forms get their findings too.
 
@@ -44,9 +50,14 @@ LOOSE = {
 KIND_OF = {"loose_email": "email", "loose_card": "card", "loose_phone": "phone"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CUES = r"(?i)phone|tel|call|mobil|fax|card|visa|amex|mail|contact|konto|tarjeta|carte"
+#: Before a candidate of a free form: what makes it a positive example, and what makes a number a negative one.
+OWN_CUE = r"(?i)\b(?:phone|tel|call|mobil|fax|e-?mail|contact)[^.!?]*$"
+OTHER_NUMBER = r"(?i)\b(?:order|invoice|serial|item|part|ticket|isbn|account|case)\x20*(?:no\.?|nr\.?|number|id)?[\x20:#]*$"
+SENTENCE_END = r"[^\x20]\.\x20"
 #: Characters looked at on either side of a candidate.
 CONTEXT = 24
 FEATURES = ["length", "digits", "separators", "letters", "plus", "checksum", "cue", "letter_before", "letter_after"]
+FEATURES += ["other_number", "sentence_end"]
 EXAMPLES, PRECISION, FEWEST = 20_000, 0.95, 10
 #: The share of the labelled candidates that the trees may learn from; the others are held out for the thresholds.
 LEARNED = 0.7
@@ -66,37 +77,80 @@ def passes_check(span: Column) -> Column:
     )
 
 
-def described(text: Column, span: Column, strict: Column) -> Column:
-    """A candidate with its features and its label: 1, 0, or null if only the trees can tell."""
+def is_free(span: Column) -> Column:
+    """Whether a loose candidate has a spelling that no strict format can express."""
+    return (span["kind"] == "email") | ((span["kind"] == "phone") & ~span["value"].startswith("+"))
+
+
+def respelled(span: Column) -> Column:
+    """A valid strict e-mail address or phone number in a free form; which one depends on its position."""
+    value, turn = span["value"], span["start"] % 3
+    last_dots = r"\.(?=[^@]*$)"
+    email = (
+        F.when(turn == 0, F.regexp_replace(F.regexp_replace(value, last_dots, " (dot) "), "@", " (at) "))
+        .when(turn == 1, F.regexp_replace(F.regexp_replace(value, last_dots, "[dot]"), "@", "[at]"))
+        .otherwise(F.regexp_replace(value, "@", " (at) "))
+    )
+    national = F.regexp_extract(F.regexp_replace(value, "[^0-9]", ""), "([0-9]{10})$", 1)
+    parts = "^(...)(...)(....)$"
+    phone = (
+        F.when(turn == 0, F.regexp_replace(national, parts, "($1) $2-$3"))
+        .when(turn == 1, F.regexp_replace(national, parts, "$1-$2-$3"))
+        .otherwise(F.regexp_replace(national, parts, "$1 $2 $3"))
+    )
+    spelling = F.when(span["kind"] == "email", email).otherwise(phone)
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), spelling.alias("value"))
+
+
+def described(text: Column, span: Column, strict: Column | None = None) -> Column:
+    """A candidate with its features and its label: 1, 0, or null if only the trees can tell.
+
+    Without ``strict`` it is a respelled match: a positive example that is not in the text and so never reported.
+    """
     value = span["value"]
     before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
     digits = F.regexp_replace(value, "[^0-9]", "")
-    features = {
+    other_number = (span["kind"] == "phone") & before.rlike(OTHER_NUMBER)
+    sentence_end = (span["kind"] == "email") & value.rlike(SENTENCE_END)
+    shape = {
         "length": F.length(value),
-        "digits": F.length(digits),
         "separators": F.length(F.regexp_replace(value, r"[^\x20().-]", "")),
         "letters": F.length(F.regexp_replace(value, "[^A-Za-z]", "")),
-        "plus": value.startswith("+"),
         "checksum": F.call_function("luhn_check", digits),
+    }
+    # Respelling makes up the shape, so free forms are told apart by their surroundings only.
+    features = {k: F.when(~is_free(span), v.cast("double")) for k, v in shape.items()} | {
+        "digits": F.when(span["kind"] != "email", F.length(digits)),
+        "plus": value.startswith("+"),
         "cue": before.rlike(CUES) | after.rlike(CUES),
         "letter_before": before.rlike(r"\w$"),
         "letter_after": after.rlike(r"^\w"),
+        "other_number": other_number,
+        "sentence_end": sentence_end,
     }
-    same = F.exists(strict, lambda s: passes_check(s) & (s["start"] == span["start"]) & (s["end"] == span["end"]))
-    within = F.exists(
-        strict,
-        lambda s: (s["start"] <= span["start"])
-        & (s["end"] >= span["end"])
-        & (s["end"] - s["start"] > span["end"] - span["start"]),
-    )
+    label = F.lit(1.0) if strict is None else labelled_by(strict, span, before, other_number | sentence_end)
     return F.struct(
         span.alias("span"),
         *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in features.items()],
-        F.when(same, 1.0).when(~within, 0.0).alias("label"),
+        label.alias("label"),
+        F.lit(strict is None).alias("respelled"),
     )
 
 
+def labelled_by(strict: Column, span: Column, before: Column, other: Column) -> Column:
+    """The label that the strict matches give a candidate, or, for a free form, its surroundings."""
+
+    def covers(s: Column) -> Column:
+        return (s["start"] <= span["start"]) & (s["end"] >= span["end"])
+
+    same = F.exists(strict, lambda s: passes_check(s) & (s["start"] == span["start"]) & (s["end"] == span["end"]))
+    within = F.exists(strict, lambda s: covers(s) & (s["end"] - s["start"] > span["end"] - span["start"]))
+    part = F.exists(strict, lambda s: covers(s) & passes_check(s))
+    free = F.when(other | part, 0.0).when(before.rlike(OWN_CUE), 1.0)
+    return F.when(is_free(span), free).when(same, 1.0).when(~within, 0.0)
+
+
 def find_personal_data(docs: DataFrame, row: Column) -> DataFrame:
     """``row`` of every document, with its ``certain`` spans and all its ``spans``."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -106,13 +160,21 @@ def find_personal_data(docs: DataFrame, row: Column) -> DataFrame:
     spans = hits.select(
         "row", "text", F.concat(*[at[k] for k in STRICT]).alias("strict"), F.concat(*[at[k] for k in LOOSE]).alias("loose")
     )
-    candidates = F.transform("loose", lambda s: described(F.col("text"), s, F.col("strict")))
+    rewritable = F.filter(
+        "strict",
+        lambda s: passes_check(s)
+        & ((s["kind"] == "email") | ((s["kind"] == "phone") & (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) > 10))),
+    )
+    candidates = F.concat(
+        F.transform("loose", lambda s: described(F.col("text"), s, F.col("strict"))),
+        F.transform(rewritable, lambda s: described(F.col("text"), respelled(s))),
+    )
     found = keep_table(
         spans.select(
             F.monotonically_increasing_id().alias("row_id"),
             "row",
             F.filter("strict", passes_check).alias("certain"),
-            F.when(F.size("loose") > 0, candidates).alias("candidates"),
+            F.when(F.size("loose") + F.size("strict") > 0, candidates).alias("candidates"),
         ),
         "personal-data",
     )
@@ -127,11 +189,12 @@ def find_personal_data(docs: DataFrame, row: Column) -> DataFrame:
 
 def chosen_candidates(candidates: DataFrame) -> DataFrame:
     """Per ``row_id``, the candidate spans whose score reaches the threshold of their form, or that pass its own check."""
-    candidates = candidates.withColumn("form", F.col("span.kind"))
+    span = F.col("span")
+    candidates = candidates.withColumn("form", F.concat(F.when(is_free(span), "free ").otherwise(""), span["kind"]))
     candidates = keep_table(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates), "candidates")
-    draw = F.pmod(F.xxhash64("row_id", "span.start"), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("row_id", "span.start", "respelled"), F.lit(1_000_000)) / 1_000_000
     labelled = candidates.where(F.col("label").isNotNull()).withColumn("draw", draw)
-    good = passes_check(F.col("span"))
+    good = passes_check(span)
     counts = {(r[0], r[1]): r[2] for r in labelled.groupBy("form", "label").count().collect()}
     if any(min(counts.get((form, 0.0), 0), counts.get((form, 1.0), 0)) >= FEWEST for form, _ in counts):
         part = F.lit(0.0)
@@ -144,7 +207,9 @@ def chosen_candidates(candidates: DataFrame) -> DataFrame:
         candidates = score_candidates(model, candidates)
         for form, limit in thresholds.items():
             good = F.when(F.col("form") == form, F.col("score") >= limit).otherwise(good)
-    return keep_table(candidates.where(good).groupBy("row_id").agg(F.collect_set("span").alias("chosen")), "chosen-candidates")
+    known_other = is_free(span) & F.coalesce(F.col("label") == 0, F.lit(False))
+    candidates = candidates.where(good & ~F.col("respelled") & ~known_other)
+    return keep_table(candidates.groupBy("row_id").agg(F.collect_set("span").alias("chosen")), "chosen-candidates")
 
 
 def score_candidates(model: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
