@@ -32,3 +32,15 @@ def is_held_out(doc_id: Column) -> Column:
 def keyed_sample(df: DataFrame, key: str, share: Column | float) -> DataFrame:
     """Rows whose hashed key falls into ``share`` of the hash range: the same rows on every run and every cluster."""
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < share * F.lit(1_000_000))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], members: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``members`` is the number of rows in a group.
+
+    Groups with over a thousandth of all rows, of which there are fewer than 1,000, are broadcast. So no task gets all rows
+    of a large group, whatever its share.
+    """
+    total = groups.agg(F.sum(members)).first()[0] or 0
+    large = F.col(members) * 1000 > total
+    others = rows.join(F.broadcast(groups.where(large).select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(groups.where(large)), keys).unionByName(others.join(groups.where(~large), keys))
