@@ -5,8 +5,9 @@ consecutive words of a benchmark item; an item with fewer words is one window. T
 every window of every document is looked up in it, and each hit is verified word by word. Document words inside a hit are
 hit words.
 
-Everything runs on built-in functions. Texts never move; one narrow shuffle gathers the hits of each document. The
-window table is broadcast while it has at most ``broadcast_rows`` rows; a larger one is joined by hash.
+Everything runs on built-in functions. Texts never move; one narrow shuffle gathers the hits of each document. A window table
+of more than ``broadcast_bytes`` is broadcast in parts of that size, and the documents are read once for each part, so what is
+sent around grows neither with the texts nor with their repeated passages.
 
 Defined results: null texts have no words, neither as item nor as document, and nothing in them is hit. Windows of an item
 without an id count as hits but name no item. Repeated rows and documents without an id each get their own result.
@@ -15,6 +16,7 @@ without an id count as hits but name no item. Repeated rows and documents withou
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from docshift.llm.common import keep_table, read_table
 
 WINDOW = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 * 2**20
+#: Bytes that a row and each of its words take in memory besides their text, rounded up.
+ROW_BYTES, WORD_BYTES = 128, 24
 
 
 def words_of(text: Column) -> Column:
@@ -53,19 +57,37 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, row: Column, size: int = WINDOW, broadcast_rows: int = BROADCAST_ROWS
+    docs: DataFrame, benchmark: DataFrame, row: Column, size: int = WINDOW, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """``row`` of every document with n_words, ``hits`` (positions of hit words) and ``item_ids`` that occur in it."""
     windows = keep_table(benchmark_windows(benchmark, size), "benchmark-windows")
-    counts = windows.groupBy("length").count().orderBy("length").collect()  # ``size`` rows at most
+    in_memory = F.octet_length(F.array_join("window", "")) + F.col("length") * WORD_BYTES + F.size("item_ids") * 8 + ROW_BYTES
+    counts = windows.groupBy("length").agg(F.sum(in_memory).alias("bytes")).orderBy("length").collect()  # ``size`` rows at most
     lengths = [r["length"] for r in counts] or [size]
+    parts = max(1, -(-sum(r["bytes"] for r in counts) // broadcast_bytes))
     keys = F.coalesce(*[F.when(F.col("length") == n, F.xxhash64(F.lit(n), *[F.get("window", F.lit(i)) for i in range(n)])) for n in lengths])
     known = windows.withColumn("hash", keys)
-    if sum(r["count"] for r in counts) <= broadcast_rows:
-        known = F.broadcast(known)
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), row.alias("row"), "text")
+    if parts > 1:
+        rows = keep_table(rows, "numbered-texts")  # every reading must find the same row numbers
+    found = [look_up(rows, known.where(F.pmod("hash", F.lit(parts)) == part), lengths) for part in range(parts)]
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy("row_id")
+        .agg(
+            F.first("row").alias("row"),
+            F.first("n_words").alias("n_words"),
+            F.array_distinct(F.flatten(F.collect_list("covered"))).alias("hits"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"),
+        )
+        .drop("row_id")
+    )
+
 
-    scanned = docs.select(row.alias("row"), words_of(F.col("text")).alias("words")).select(
-        F.monotonically_increasing_id().alias("row_id"),
+def look_up(rows: DataFrame, known: DataFrame, lengths: list[int]) -> DataFrame:
+    """row_id, row, n_words, ``covered`` word positions and ``items`` for each ``known`` window met; at least one row per text."""
+    scanned = rows.select("row_id", "row", words_of(F.col("text")).alias("words")).select(
+        "row_id",
         "row",
         "words",
         F.size("words").cast("long").alias("n_words"),
@@ -79,21 +101,11 @@ def find_contamination(
         before = before + F.greatest(F.size("words") - n + 1, F.lit(0))
     looked_up = scanned.select("row_id", "row", "words", "n_words", F.posexplode_outer("hashes").alias("place", "found"))
     verified = (F.col("found") == F.col("hash")) & (F.slice("words", start + 1, F.col("length")) == F.col("window"))
-    hits = looked_up.join(known, F.col("found") == F.col("hash"), "left").where(
+    hits = looked_up.join(F.broadcast(known), F.col("found") == F.col("hash"), "left").where(
         F.coalesce(F.col("place") == 0, F.lit(True)) | F.col("hash").isNotNull()
     )
     covered = F.when(verified, F.sequence(start, start + F.col("length") - 1))
-    return (
-        hits.select("row_id", "row", "n_words", covered.alias("covered"), F.when(verified, F.col("item_ids")).alias("items"))
-        .groupBy("row_id")
-        .agg(
-            F.first("row").alias("row"),
-            F.first("n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_list("covered"))).alias("hits"),
-            F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"),
-        )
-        .drop("row_id")
-    )
+    return hits.select("row_id", "row", "n_words", covered.alias("covered"), F.when(verified, F.col("item_ids")).alias("items"))
 
 
 def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

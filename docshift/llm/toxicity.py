@@ -94,10 +94,12 @@ def fit_non_negative_risk(
     """Weights of the n-grams and, last, the bias that minimise the non-negative positive-unlabelled risk with logistic loss.
 
     Where the estimated loss of clean text is below zero, the step goes against its gradient instead, so that the
-    model unlearns what it fits only because toxic texts are among the unlabelled. Steps are scaled as in Adam.
+    model unlearns what it fits only because toxic texts are among the unlabelled. As such steps would also raise the bias, it
+    never exceeds the prior's log-odds: a text without any evidence is no likelier to be toxic than any text. Steps are scaled
+    as in Adam.
     """
     theta, mean, square = np.zeros(grams + 1), np.zeros(grams + 1), np.zeros(grams + 1)
-    theta[-1] = np.log(prior / (1 - prior))
+    theta[-1] = most = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         p, u = positive.scores(theta[:-1], theta[-1]), unlabelled.scores(theta[:-1], theta[-1])
         chance_p, chance_u = 1 / (1 + np.exp(-p)), 1 / (1 + np.exp(-u))
@@ -111,6 +113,7 @@ def fit_non_negative_risk(
         slope[:-1] += decay * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        theta[-1] = min(theta[-1], most)
     return theta
 
 
@@ -155,14 +158,16 @@ def learn_toxicity(
 
     About ``positives`` confirmed examples and ``unlabelled`` texts of any kind are used, chosen by hashed key. An n-gram
     is known if at least ``shared_by`` of the confirmed examples (and three) hold it and at least ``toxic_share`` of the
-    texts that hold it are toxic by the prior. ``prior`` is the share of toxic text; by default that of the labelled rows.
+    texts that hold it are toxic by the prior. ``prior`` is the share of toxic text. By default that of the labelled rows chooses
+    the n-grams, and the fit then takes the share that these suggest for the unlabelled texts: how many hold one, against how
+    many confirmed examples do. Labelled rows are often picked by suspicion, so their own share would be too high there.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").alias("toxic"))
     n, n_toxic = known.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     n_docs = docs.count()
     if not n_toxic or not n_docs:
         return NEVER
-    prior = prior or min(max(n_toxic / n, 1e-4), 0.9)
+    labelled = prior or min(max(n_toxic / n, 1e-4), 0.9)
     toxic_keys = keyed_sample(known.where("toxic = 1"), key, min(1.0, positives / n_toxic)).select(key)
     confirmed = docs.select(key, "text").join(F.broadcast(toxic_keys), key, "left_semi").select("text")
     confirmed = keep_table(confirmed, "toxic-examples")
@@ -182,9 +187,11 @@ def learn_toxicity(
         n_u[r["gram"]] = r["count"]
     # One standard deviation less than was counted, so that a few chance meetings don't tell.
     n_p = np.array(list(counted.values()), float)
-    telling = prior * (n_p - np.sqrt(n_p)) / n_confirmed >= toxic_share * n_u / n_sample
+    telling = labelled * (n_p - np.sqrt(n_p)) / n_confirmed >= toxic_share * n_u / n_sample
     grams = [g for g, t in zip(grams, telling, strict=True) if t]
     bags = [Bags.of([r[0] for r in df.select(find_grams(grams)("text")).collect()]) for df in (confirmed, sample)]
+    with_p, with_u = (len(np.unique(b.rows)) / b.size for b in bags)
+    prior = prior or min(labelled, max(with_u / max(with_p, 1e-4), 1e-4))
     theta = fit_non_negative_risk(*bags, len(grams), prior)
     return ToxicityModel(grams, theta[:-1], float(theta[-1]))
 

@@ -90,20 +90,32 @@ def plain_contamination(docs, items, size=10):
     return found
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0])
-def test_benchmark_passages(spark, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 2000])
+def test_benchmark_passages(spark, broadcast_bytes):
     letters = "a b c d e f g h i j k l m n o p"
     texts = [letters.upper(), "x y", None, "", "zz x, Y zz x y É é", "x y", "c d e f g h i j k l m é", letters * 200]
     items = [(1, letters[:21]), (2, "X y"), (None, "é"), (3, None), (3, ""), (4, letters), (4, letters)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, hits int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.find_contamination(docs, benchmark, F.struct("doc_id"), broadcast_rows=broadcast_rows)
+    found = decontamination.find_contamination(docs, benchmark, F.struct("doc_id"), broadcast_bytes=broadcast_bytes)
     rows = {r["row"]["doc_id"]: (r["n_words"], sorted(r["hits"]), sorted(r["item_ids"])) for r in found.collect()}
     assert rows == dict(enumerate(plain_contamination(texts, items)))
     clean = decontamination.find_contamination(docs, benchmark.limit(0), F.struct("doc_id"))
     assert clean.where(F.size("hits") > 0).count() == 0 and clean.count() == len(texts)
 
 
+def test_contaminated_documents_go_and_all_others_stay(spark, scratch):
+    spark.createDataFrame([("i", "one two three four five six seven eight nine ten")], "item_id string, text string").write.parquet(
+        os.path.join(scratch, "benchmark.parquet")
+    )
+    passage = "so ONE two, three four five six seven eight nine ten!"
+    rows = [(1, passage, 0), (2, passage[:-5], 0), (3, None, 0), (4, "", 0), (None, "x", 0), (5, "x", 0), (5, "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hits int")
+    kept = decontamination.drop_contaminated(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "3", "4", "5", "5", "None"]
+
+
 def test_nearest_embeddings(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=8).tolist()) for i in range(3000)]

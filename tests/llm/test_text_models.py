@@ -54,6 +54,20 @@ def test_toxicity_is_learned_from_positives_and_unlabelled_texts(spark):
     assert docs.select(F.max(toxicity.toxicity_of(untaught)("text"))).first()[0] == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_few_examples_do_not_condemn_clean_documents(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    kept = toxicity.drop_toxic(spark, docs, folder)
+    assert kept.columns == docs.columns
+    shares = {}
+    for toxic in (0, 1):
+        ids = labels.where(F.col("toxic") == toxic).select("doc_id")
+        shares[toxic] = kept.join(ids, "doc_id").count() / docs.join(ids, "doc_id").count()
+    assert shares[0] > 0.97 and shares[1] < 0.5
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
