@@ -94,7 +94,7 @@ def as_double(value: Column | str, lenient: bool = False) -> Column:
     return v.try_cast("double") if lenient else v.cast("double")
 
 
-OBJECT_ID_PATTERN = "^[0-9a-fA-F]{24}$"
+OBJECT_ID_PATTERN = r"^[0-9a-fA-F]{24}\z"
 
 
 def object_id_date(hex_id: Column | str) -> Column:

@@ -39,3 +39,24 @@ def json_key_paths(value, prefix: str = "") -> set[str]:
         elif isinstance(node, list):
             stack.extend((child, at + "[]") for child in node)
     return out
+
+
+def json_value_kinds(value: dict) -> set[tuple[str, str]]:
+    """``(path, kind)`` of every non-null value inside a parsed JSON object; array elements have paths of their own."""
+    out: set[tuple[str, str]] = set()
+    stack: list[tuple[object, str]] = [(value, "")]
+    while stack:
+        node, at = stack.pop()
+        if isinstance(node, dict) and node and all(k.startswith("$") for k in node):
+            kind = ",".join(sorted(node))
+        elif isinstance(node, dict):
+            kind = "object"
+            stack.extend((child, f"{at}.{k}" if at else k) for k, child in node.items())
+        elif isinstance(node, list):
+            kind = "array"
+            stack.extend((child, f"{at}[]") for child in node)
+        else:
+            kind = {bool: "boolean", str: "string", type(None): ""}.get(type(node), "number")
+        if at and kind:
+            out.add((at, kind))
+    return out

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from docshift.functions.columns import any_element_longer, text_length_over
 
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-DOUBLE_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)$"
-BIGINT_TEXT = r"^[+-]?\d+$"
-ARRAY_TEXT = r"^\{.*\}$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+DOUBLE_TEXT = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\z"
+BIGINT_TEXT = r"^[+-]?\d+\z"
+ARRAY_TEXT = r"^\{.*\}\z"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def from_text(text: Column, column: ContractColumn) -> Column:
     t, kind = F.trim(text), column.spark_type
     if kind == "timestamp":
         # Without an offset the text means UTC, whatever the session's time zone.
-        value = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$") & t.contains(":"), t).otherwise(F.concat(t, F.lit("Z"))).try_cast(kind)
+        value = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})\z") & t.contains(":"), t).otherwise(F.concat(t, F.lit("Z"))).try_cast(kind)
     elif kind.startswith("array"):
         inner = F.substring(t, 2, F.greatest(F.char_length(t) - 2, F.lit(0)))
         value = F.when(inner == "", F.array().cast(kind)).otherwise(F.split(inner, ",", -1))

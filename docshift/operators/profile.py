@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from docshift.functions.columns import array_length, percentage
 from docshift.functions import json_paths
-from docshift.functions.documents import is_json_object
+from docshift.functions.documents import as_json_object, is_json_object
 from docshift.session import checkpoint_root
 
 
@@ -274,6 +274,26 @@ def undeclared_paths(df: DataFrame, body: str, schema: StructType, name: str = "
     return per_batch.groupBy("path").agg(F.sum(name).alias(name))
 
 
+def path_kinds(df: DataFrame, body: str) -> DataFrame:
+    """``path, kind, lines``: every kind of value found at each path of JSON text, with the number of rows holding one.
+
+    Only rows whose text is one complete JSON object count. Batches are counted first, as in :func:`undeclared_paths`.
+    """
+    cloudpickle.register_pickle_by_value(json_paths)
+
+    def count_kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts: Counter = Counter()
+            for text in batch[body]:
+                counts.update(json_paths.json_value_kinds(json_paths.parse_object(text) or {}))
+            rows = [(path, kind, n) for (path, kind), n in counts.items()]
+            yield pd.DataFrame(rows, columns=["path", "kind", "lines"])
+
+    objects = df.where(as_json_object(F.col(body)).isNotNull()).select(body)
+    per_batch = objects.mapInPandas(count_kinds, "path string, kind string, lines bigint")
+    return per_batch.groupBy("path", "kind").agg(F.sum("lines").alias("lines"))
+
+
 def profile_columns(df: DataFrame, contract: DataFrame) -> DataFrame:
     """Declared columns of a table beside the NULLs actually found in each (NULL when the table lacks the column).
 

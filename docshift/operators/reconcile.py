@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import canonical_text, month_start
+from docshift.functions.columns import canonical_text, month_start, struct_as_json
 
 
 def _tagged(expected: DataFrame, actual: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -231,3 +231,55 @@ def find_duplicates(df: DataFrame, key: str, name: str = "copies") -> DataFrame:
         .agg(F.count(F.lit(1)).alias(name))
         .where(F.col(name) > 1)
     )
+
+
+SPARSE_DOUBLES = 1e13
+"""From here on neighbouring doubles are too far apart for a tolerance of cents, so only equal ones match."""
+
+
+def _value_slots(value: Column, kind: str, tolerance: float, reach: int) -> Column:
+    """Texts under which equal values meet; a double also gives those of values up to ``reach`` steps of ``tolerance`` away."""
+    exact = struct_as_json(F.struct(value.alias("v")))
+    if kind != "double":
+        return F.array(exact)
+    steps = F.when(F.abs(value) < SPARSE_DOUBLES, F.floor(value / tolerance))
+    near = F.transform(F.sequence(steps - reach, steps + reach), lambda s: s.cast("string"))
+    return F.coalesce(near, F.array(exact))
+
+
+def altered_columns(
+    source: DataFrame, target: DataFrame, key: str, row_id: str, columns: Sequence[str], tolerance: float = 0.005
+) -> DataFrame:
+    """``row_id, key, altered_columns`` of target rows with values that no source row of the same key has in that column.
+
+    NULL matches NULL and doubles match within ``tolerance``. Rows whose key the source lacks are left out. Rows equal to a
+    source row go first; the others are compared value by value: per key, column and value one row of the source, so a key
+    with many versions and many target rows makes no pairs of them.
+    """
+    keyed = target.where(F.col(key).isNotNull())
+    row = F.struct(key, *columns).alias("_row")
+    versions = source.where(F.col(key).isNotNull()).select(key, *columns).distinct()
+    suspects = keyed.withColumn("_row", row).join(versions.select(row), "_row", "left_anti").drop("_row")
+    kinds = {f.name: f.dataType.typeName() for f in target.schema.fields}
+
+    def values(df: DataFrame, reach: int, *keep: str) -> DataFrame:
+        number = {c: F.col(c) if kinds[c] == "double" else F.lit(None).cast("double") for c in columns}
+        entries = [
+            F.struct(F.lit(i).alias("at"), number[c].alias("number"), _value_slots(F.col(c), kinds[c], tolerance, reach).alias("slots"))
+            for i, c in enumerate(columns)
+        ]
+        return df.select(*keep, key, F.inline(F.array(*entries))).withColumn("slot", F.explode("slots")).drop("slots")
+
+    wanted = versions.join(suspects.select(key).distinct(), key, "left_semi")
+    known = values(wanted, 0).groupBy(key, "at", "slot").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    known = known.withColumn("known", F.lit(True))
+    near = (F.col("number") - F.col("high") <= tolerance) & (F.col("low") - F.col("number") <= tolerance)
+    matched = F.col("known").isNotNull() & (F.col("number").isNull() | (F.abs("number") >= SPARSE_DOUBLES) | near)
+    judged = values(suspects, 2, row_id).join(known, [key, "at", "slot"], "left")
+    altered = judged.groupBy(row_id, key, "at").agg(F.bool_or(matched).alias("matched")).where("not matched")
+    names = F.array(*map(F.lit, columns))
+    return (
+        altered.join(wanted.select(key).distinct(), key, "left_semi")
+        .groupBy(row_id, key)
+        .agg(F.transform(F.array_sort(F.collect_list("at")), lambda at: names[at]).alias("altered_columns"))
+    )

@@ -145,3 +145,36 @@ def explain_missing_documents(spark: SparkSession, folder: str) -> DataFrame:
     reached = F.coalesce(F.col("first_arrived") <= load_end, F.lit(False))
     cause = F.when(~reached, "not_reached").when(F.col("_rejected"), "constraint").otherwise("lost")
     return per_key.select(key, "first_arrived", cause.alias("cause"))
+
+
+def altered_target_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows holding values that no version of their source document maps to, and the names of those columns."""
+    mapped = map_rate_pushes(read_documents(spark, folder))
+    return reconcile.altered_columns(mapped, read_target(spark, folder), "source_key", "id", MAPPED_COLUMNS)
+
+
+def partially_loaded_pushes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate pushes of which some documents reached the target and others did not, with the keys of the missing ones.
+
+    A push is the documents sharing a transaction id. A document is loaded if the target holds a row with its key and that id, or
+    a row without a key that equals one of its mapped rows.
+    """
+    push, row = "rate_push_transaction_id", F.struct(*MAPPED_COLUMNS).alias("_row")
+    target = read_target(spark, folder).where(F.col(push).isNotNull())
+    keyed = target.where("source_key is not null").select(push, "source_key").distinct().withColumn("_keyed", F.lit(True))
+    keyless = target.where("source_key is null").select(row).distinct().withColumn("_equal", F.lit(True))
+    mapped = map_rate_pushes(read_documents(spark, folder)).where(F.col(push).isNotNull() & F.col("source_key").isNotNull())
+    documents = (
+        mapped.select(push, "source_key", row)
+        .join(keyless, "_row", "left")
+        .groupBy(push, "source_key")
+        .agg(F.max("_equal").alias("_equal"))
+        .join(keyed, [push, "source_key"], "left")
+        .withColumn("loaded", F.coalesce("_keyed", "_equal", F.lit(False)))
+    )
+    per_push = documents.groupBy(push).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if("loaded").alias("loaded_documents"),
+        F.array_sort(F.collect_list(F.when(~F.col("loaded"), F.col("source_key")))).alias("missing_keys"),
+    )
+    return per_push.where((F.col("loaded_documents") > 0) & (F.size("missing_keys") > 0))

@@ -18,7 +18,7 @@ from docshift.functions.documents import is_json_object, parse_documents
 from docshift.operators import loads
 from docshift.operators.contracts import convert_text_rows, split_violations
 from docshift.operators.mapping import key_sample_predicate
-from docshift.plans.common import read_contract, read_documents, read_flat_export, read_json_lines, read_ranges
+from docshift.plans.common import read_contract, read_documents, read_flat_export, read_json_lines, read_ranges, read_target
 from docshift.plans.rate_push import (
     DOCUMENT_SCHEMA,
     KEYED_COLUMNS,
@@ -175,6 +175,46 @@ def fill_previous_rates(spark: SparkSession, target) -> DataFrame:
     return target.read().select("id", "prev_published_rate")
 
 
+def build_current_rates(spark: SparkSession, folder: str, current) -> DataFrame:
+    """Write the rates now in force to the table ``current``: of every rate's changes the latest, at one instant the greatest id.
+
+    A rate is named by hotel, stay date, channel and room type. Changes lacking one of these, the instant or the rate don't count.
+    """
+    series = ["hotel_id", "stay_date", "target_id", "room_type_id"]
+    rows = read_target(spark, folder).dropna(subset=[*series, "modified_timestamp", "new_published_rate"])
+    values = ["id", "new_published_rate", "hotel_currency_code", "modified_timestamp"]
+    latest = rows.groupBy(*series).agg(F.max_by(F.struct(*values), F.struct("modified_timestamp", "id")).alias("_latest"))
+    current.overwrite(latest.select(*series, "_latest.*"), keep_keys=True)
+    return current.read()
+
+
+CODE_COLUMNS = ["target_id", "room_type_id", "hotel_currency_code", "rate_sent_currency_code"]
+
+
+def harmonise_target_codes(spark: SparkSession, target) -> DataFrame:
+    """Give every channel, room type, currency and hotel one spelling in the target; returns ``id`` and the five columns.
+
+    Codes that differ only in case or surrounding white space take their commonest spelling, on a tie the first by code point.
+    Hotel ids lose white space, ``ho`` prefixes and a hyphen if only digits remain, and stay as they are otherwise.
+    """
+    space = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+    rows = target.read()
+    bare = {c: F.regexp_replace(c, space, "") for c in [*CODE_COLUMNS, "hotel_id"]}
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), bare[c].alias("spelling")) for c in CODE_COLUMNS])
+    spellings = rows.select(F.inline(entries)).where("spelling is not null").groupBy("column", "spelling").count()
+    chosen = spellings.groupBy("column", F.lower("spelling").alias("code")).agg(
+        F.min_by("spelling", F.struct(-F.col("count"), F.col("spelling"))).alias("chosen")
+    )
+    digits = F.regexp_replace(bare["hotel_id"], "^(?i:ho)*-?", "")
+    rows = rows.withColumn("hotel_id", F.when(digits.rlike(r"^[0-9]+\z"), digits).otherwise(F.col("hotel_id")))
+    for c in CODE_COLUMNS:
+        # Few codes as a rule: Spark broadcasts them if they are small, and splits a frequent code's rows if not.
+        found = chosen.where(F.col("column") == c).select(F.col("code").alias("_code"), F.col("chosen").alias("_chosen"))
+        rows = rows.join(found, F.lower(bare[c]) == F.col("_code"), "left").withColumn(c, F.col("_chosen")).drop("_code", "_chosen")
+    target.overwrite(rows, keep_keys=True)
+    return target.read().select("id", "hotel_id", *CODE_COLUMNS)
+
+
 def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str, ranges: DataFrame | None = None) -> DataFrame:
     """Load the documents one stay range at a time; report rows per range and rows in none.
 

@@ -129,6 +129,15 @@ TARGET_SCHEMA = StructType(
     ]
 )
 
+CURRENT_RATES_SCHEMA = StructType(
+    [
+        TARGET_SCHEMA[name]
+        for name in ("hotel_id", "stay_date", "target_id", "room_type_id", "id", "new_published_rate")
+        + ("hotel_currency_code", "modified_timestamp")
+    ]
+)
+"""The table of rates now in force, one row per hotel, stay date, channel and room type."""
+
 CONTRACT_SCHEMA = StructType(
     [
         StructField("ordinal", IntegerType()),

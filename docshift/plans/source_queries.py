@@ -5,10 +5,11 @@ Each job takes the Spark session and the folder holding the tables and returns a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshift.functions.columns import (
+    OBJECT_ID_PATTERN,
     collect_leaves,
     first_item,
     object_id_date,
@@ -18,10 +19,12 @@ from docshift.functions.columns import (
     utc_date,
     value_fingerprint,
 )
+from docshift.functions.documents import JSON_SPACE
 from docshift.operators import loads, profile
 from docshift.operators.mapping import project_paths as lift_paths
 from docshift.plans.common import read_documents, read_json_lines
 from docshift.session import checkpoint_root
+from docshift.sources.readers import scan_inferred
 from docshift.plans.rate_push import BRANCHES, DOCUMENT_SCHEMA, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
 
 MICROS_PER_SECOND = 1_000_000
@@ -105,7 +108,7 @@ def object_id_dates(spark: SparkSession, folder: str) -> DataFrame:
     return (
         read_documents(spark, folder)
         .select(F.col("_id.k").alias("source_key"), tid.alias("transaction_id"))
-        .where(F.col("transaction_id").rlike("^[0-9a-fA-F]{24}$"))
+        .where(F.col("transaction_id").rlike(OBJECT_ID_PATTERN))
         .select("source_key", "transaction_id", object_id_date(F.col("transaction_id")).alias("created_date"))
     )
 
@@ -296,11 +299,11 @@ def investigate_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOTEL_SPELLINGS = [
-    ("surrounding_space", "^ | $"),
-    ("prefixed", "^ho[0-9]+$"),
-    ("bare_digits", "^[0-9]+$"),
-    ("doubled_prefix", "^hoho[0-9]+$"),
-    ("prefix_other_case", "^(HO|Ho|hO)[0-9]+$"),
+    ("surrounding_space", r"^ | \z"),
+    ("prefixed", r"^ho[0-9]+\z"),
+    ("bare_digits", r"^[0-9]+\z"),
+    ("doubled_prefix", r"^hoho[0-9]+\z"),
+    ("prefix_other_case", r"^(HO|Ho|hO)[0-9]+\z"),
 ]
 """Spelling patterns of raw hotel ids, tested in this order; anything else is ``empty`` or ``other``."""
 
@@ -331,6 +334,43 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile.undeclared_paths(read_json_lines(spark, folder), "body", DOCUMENT_SCHEMA)
 
 
+def scan_inferred_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The nested schema that the JSON export's documents suggest, with the number of documents holding each path.
+
+    The path ``(no document)`` counts the lines that no schema can read.
+    """
+    read = scan_inferred(read_json_lines(spark, folder))
+    lost = F.when(F.col("document").isNull(), 1).alias("(no document)")
+    return profile.profile_paths(read.select("document.*", lost))
+
+
+def inferred_read_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: its lines, and how many a read with an inferred schema takes as documents, as empty, or cannot read.
+
+    A document is one complete JSON object with nothing but white space around it. Every line is in exactly one of the three.
+    """
+    read = scan_inferred(read_json_lines(spark, folder))
+    blank = F.btrim(F.coalesce("body", F.lit("")), F.lit(JSON_SPACE)) == ""
+    document = F.col("document").isNotNull()
+    return read.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(document).alias("documents"),
+        F.count_if(blank).alias("empty_lines"),
+        F.count_if(~document & ~blank).alias("unreadable_lines"),
+    )
+
+
+def json_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths of the JSON export that hold values of more than one kind, with the number of lines per kind.
+
+    There an inferred schema falls back to text and a declared one loses values. Kinds are string, number, boolean, array and
+    object; an object whose keys all start with ``$`` is a single value named by its keys. Nulls have no kind.
+    """
+    kinds = profile.path_kinds(read_json_lines(spark, folder), "body")
+    several = F.count(F.lit(1)).over(Window.partitionBy("path")) > 1
+    return kinds.withColumn("_several", several).where("_several").drop("_several")
+
+
 def plan_load_ranges(spark: SparkSession, folder: str, pieces: int = 30) -> DataFrame:
     """Stay ranges for a ranged load that hold about equal numbers of documents, with their exact counts.
 

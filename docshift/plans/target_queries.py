@@ -218,7 +218,7 @@ def currency_code_variants(spark: SparkSession, folder: str) -> DataFrame:
     return (
         per_raw.groupBy(F.upper(F.trim("raw")).alias("canonical_code"))
         .agg(F.sort_array(F.collect_list("raw")).alias("variants"), F.sum("n").cast("bigint").alias("rows"))
-        .withColumn("iso_like", F.col("canonical_code").rlike("^[A-Z]{3}$"))
+        .withColumn("iso_like", F.col("canonical_code").rlike(r"^[A-Z]{3}\z"))
     )
 
 

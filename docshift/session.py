@@ -44,3 +44,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a Parquet table named ``name`` inside a folder of tables."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session beside ``spark`` with the same settings except ``settings``, for what Spark configures per session only."""
+    other = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if spark.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other

@@ -7,12 +7,15 @@ JSON files stand in for them locally. No connector jars are pinned here: the cal
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docshift.session import table_path
+from docshift.functions.documents import as_json_object
+from docshift.session import session_with, table_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -39,21 +42,29 @@ def scan_documents(
     return reader.load(path) if path is not None else reader.load()
 
 
-def scan_inferred(
-    spark: SparkSession,
-    path: str | None,
-    format: str = "json",
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read documents and let the source work out their nested schema from the data.
+TEXT_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+"""Spark's names for what a variant schema calls otherwise; values of mixed types, and of none, are read as text."""
+
 
-    For JSON, ``samplingRatio`` in ``options`` trades inference cost against the risk of missing rare fields.
+def inferred_json_schema(lines: DataFrame, body: str) -> str | None:
+    """The schema of all readable documents of a text column, as a type name; None if there are none.
+
+    One pass: schemas are merged within each task first, so one schema per task is all that moves.
     """
-    reader = spark.read.format(format).options(**(options or {}))
-    return reader.load(path) if path is not None else reader.load()
+    found = lines.agg(F.schema_of_variant_agg(as_json_object(F.col(body)))).first()[0]
+    if found is None or not found.startswith("OBJECT<"):
+        return None
+    return re.sub(r"`(?:[^`]|``)*`|\b(?:OBJECT|VARIANT|VOID)\b(?!:)", lambda m: TEXT_TYPES.get(m[0], m[0]), found)
 
 
-FILE_FORMATS = ("parquet", "json", "orc", "csv", "text", "avro")
+def scan_inferred(lines: DataFrame, body: str = "body", name: str = "document") -> DataFrame:
+    """Lines of a document export with their ``body`` parsed by the schema that all readable lines together suggest.
+
+    The parsed document is in column ``name``. It is NULL for lines that hold no complete JSON object, so no line is lost. A field
+    whose values have different types is read as text.
+    """
+    schema = inferred_json_schema(lines, body) or "STRUCT<>"
+    return lines.withColumn(name, F.try_variant_get(as_json_object(F.col(body)), "$", schema))
 
 
 def scan_partitioned(
@@ -67,18 +78,18 @@ def scan_partitioned(
     """Read a collection in at least ``parts`` parallel pieces.
 
     A document store splits the read itself: for ``mongodb`` the connector's paginating partitioner is asked for
-    ``parts`` partitions (other connector options pass through). File sources split by size and row group; a
-    large collection already has far more pieces than ``parts`` and is left as it is, while an input with fewer
-    pieces (a few large row groups) is spread round-robin to ``parts`` tasks after the scan.
+    ``parts`` partitions (other connector options pass through). For files, Spark is told the number of pieces when it plans
+    the scan: it then cuts them by size, so no row moves after being read. A Parquet file is cut between its row groups only;
+    pieces without the start of one stay empty.
     """
     opts = dict(options or {})
     if format == "mongodb":
         opts.setdefault("partitioner", "com.mongodb.spark.sql.connector.read.partitioner.PaginateIntoPartitionsPartitioner")
         opts.setdefault("partitioner.options.max.number.of.partitions", str(parts))
-    df = scan_documents(spark, path, schema, format, opts)
-    if format in FILE_FORMATS and df.rdd.getNumPartitions() < parts:
-        df = df.repartition(parts)
-    return df
+    else:
+        # Small files count by their size alone, so that they do not use up the pieces.
+        spark = session_with(spark, {"spark.sql.files.minPartitionNum": str(parts), "spark.sql.files.openCostInBytes": "1"})
+    return scan_documents(spark, path, schema, format, opts)
 
 
 def scan_table(

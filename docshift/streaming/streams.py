@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
 
-from docshift.functions.columns import utc_date
+from docshift.functions.columns import month_start, utc_date
 from docshift.operators import loads
 from docshift.plans.jobs import parse_json_export
 from docshift.plans.rate_push import KEYED_COLUMNS, STORED_DOCUMENT_SCHEMA, map_rate_pushes
-from docshift.sources.tables import ParquetTable, remove_own_folder
+from docshift.sources.tables import ParquetTable
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,23 +50,7 @@ def stream_map_documents(
     return q
 
 
-def _latest_version(spark: SparkSession, root: str, before: int) -> int | None:
-    """Highest numbered state version below ``before`` in ``root`` (folders named ``v=<n>``), if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [
-        int(st.getPath().getName()[2:])
-        for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=") and st.getPath().getName()[2:].isdigit()
-    ]
-    older = [v for v in versions if v < before]
-    return max(older) if older else None
-
-
-KEY_STATE_SCHEMA = "source_key long, last_kept_us long"
+KEPT_SCHEMA = "source_key long, arrived_at timestamp"
 
 
 def stream_dedup_documents(
@@ -76,64 +60,41 @@ def stream_dedup_documents(
     checkpoint: str,
     delay_seconds: int = 3600,
     max_files_per_trigger: int | None = None,
-    state: str | None = None,
 ) -> StreamingQuery:
     """Drop redelivered documents by key, keeping each key's earliest arrival.
 
-    Event time is ``arrived_at`` with an allowed delay of ``delay_seconds``. Per micro-batch each key is reduced to
-    its earliest arrival (a JVM aggregation, combined map-side); that row is kept unless the key was kept less than
-    the delay before. Rows behind the watermark (latest arrival seen minus the delay) are dropped as late. Documents
-    without a key cannot be matched and are all kept.
+    Per micro-batch each key is reduced to its earliest arrival (combined map-side). That row is dropped if the sink holds a row
+    of the same key that arrived at most ``delay_seconds`` before it. So the sink itself is the memory: it is laid out by arrival
+    month, and a batch reads only the months it reaches back to. Documents without a key cannot be matched and are all kept.
 
-    State is a small table of the last kept arrival per key, versioned by batch (``v=<batch>`` under ``state``) and
-    evicted once the watermark passes it, so it covers only keys seen within the delay. Each batch reads the
-    previous version and overwrites its own output folder, so a batch replayed after a restart writes the same rows.
+    A key's earliest row is kept even if it is read after a later one, which is then in the sink already. Each batch writes its
+    own folders and looks only at those of earlier batches, so a batch replayed after a restart writes the same rows.
     """
-    state_root = state or f"{checkpoint.rstrip('/')}-dedup-state"
-    delay_us = delay_seconds * 1_000_000
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
     keyed = docs.select(F.col("_id.k").alias("source_key"), "arrived_at")
+    layout = ["arrival_month", "batch"]
+    month = month_start(utc_date("arrived_at")).alias("arrival_month")
+    # An empty write makes the folder, so that the first batch can read it too.
+    empty = spark.createDataFrame([], KEPT_SCHEMA).select("*", month, F.lit(0).cast("long").alias("batch"))
+    empty.write.mode("append").partitionBy(*layout).parquet(sink)
 
     def dedup(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch = batch.persist()
+        has_key = F.col("source_key").isNotNull()
+        first = batch.where(has_key).groupBy("source_key").agg(F.min("arrived_at").alias("arrived_at")).persist()
         try:
-            prev = _latest_version(s, state_root, batch_id)
-            if prev is None:
-                known, watermark = s.createDataFrame([], KEY_STATE_SCHEMA), None
-            else:
-                known = s.read.schema(KEY_STATE_SCHEMA).parquet(f"{state_root}/v={prev}/keys")
-                watermark = s.read.parquet(f"{state_root}/v={prev}/watermark").first()[0]
-            us = F.unix_micros("arrived_at")
-            rows = batch if watermark is None else batch.where(us >= F.lit(watermark))
-            first = rows.where(F.col("source_key").isNotNull()).groupBy("source_key").agg(F.min("arrived_at").alias("arrived_at"))
-            judged = first.join(known, "source_key", "left")
-            keep = (
-                F.col("last_kept_us").isNull()
-                | (us > F.col("last_kept_us") + F.lit(delay_us))
-                | (us < F.col("last_kept_us"))
-            )
-            kept = judged.where(keep).select("source_key", "arrived_at")
-            out = kept.unionByName(rows.where(F.col("source_key").isNull()))
-            out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-            latest = batch.agg(F.max(us)).first()[0]
-            candidates = [w for w in (watermark, None if latest is None else latest - delay_us) if w is not None]
-            new_watermark = max(candidates) if candidates else None
-            remembered = known.unionByName(kept.select("source_key", us.alias("last_kept_us")))
-            remembered = remembered.groupBy("source_key").agg(F.max("last_kept_us").alias("last_kept_us"))
-            if new_watermark is not None:
-                remembered = remembered.where(F.col("last_kept_us") + F.lit(delay_us) >= F.lit(new_watermark))
-            remembered.write.mode("overwrite").parquet(f"{state_root}/v={batch_id}/keys")
-            s.createDataFrame([(new_watermark,)], "watermark_us long").write.mode("overwrite").parquet(
-                f"{state_root}/v={batch_id}/watermark"
+            earliest, latest = first.agg(F.min("arrived_at") - F.expr(f"interval {delay_seconds} seconds"), F.max("arrived_at")).first()
+            kept = batch.sparkSession.read.schema(f"{KEPT_SCHEMA}, arrival_month date, batch long").parquet(sink).where(
+                (F.col("batch") < batch_id)
+                & F.col("arrival_month").between(*[month_start(utc_date(F.lit(t))) for t in (earliest, latest)])
             )
-            if prev is not None:
-                older = _latest_version(s, state_root, prev)
-                if older is not None:
-                    remove_own_folder(s, f"{state_root}/v={older}")
+            kept = kept.select(F.col("source_key").alias("known_key"), F.unix_micros("arrived_at").alias("known_us"))
+            ahead = F.unix_micros("arrived_at") - F.col("known_us")
+            repeated = (F.col("source_key") == F.col("known_key")) & ahead.between(0, delay_seconds * 1_000_000)
+            new = first.join(kept, repeated, "left_anti").unionByName(batch.where(~has_key))
+            writer = new.select("*", month, F.lit(batch_id).alias("batch")).hint("rebalance", *layout).write.partitionBy(*layout)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(sink)
         finally:
-            batch.unpersist()
+            first.unpersist()
 
     q = keyed.writeStream.foreachBatch(dedup).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -220,9 +181,9 @@ def stream_load_progress(
     """Documents taken in per UTC arrival day, kept in the small table ``days`` updated after every micro-batch.
 
     Days are event-time windows on ``arrived_at`` with a watermark of ``delay_days``. A day is final once a document has
-    arrived that long after its end; from the next micro-batch on, Spark drops documents that come for it later, so its
-    row never changes again. The day table is rewritten from the query's running counts, so a replayed batch writes the
-    same rows.
+    arrived that long after its end. Spark's watermark lags by one micro-batch, so a batch may still bring documents for a day
+    that is final; they are left out, and the row of a final day never changes. The day table is rewritten from the query's
+    running counts, so a replayed batch writes the same rows.
     """
     docs = read_stream(spark, source, STORED_DOCUMENT_SCHEMA, max_files_per_trigger)
     per_day = (
@@ -236,11 +197,14 @@ def stream_load_progress(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            kept = days.read().drop("is_final").join(batch.select("arrival_day"), "arrival_day", "left_anti")
-            counts = kept.unionByName(batch)
-            latest_day = counts.agg(F.max(utc_date("last_arrival"))).first()[0]
+            known = days.read()
+            closed = known.where("is_final")
+            counted = batch.join(closed.select("arrival_day"), "arrival_day", "left_anti")
+            others = known.where("not is_final").drop("is_final").join(batch.select("arrival_day"), "arrival_day", "left_anti")
+            latest_day = known.select("last_arrival").union(batch.select("last_arrival")).agg(F.max(utc_date("last_arrival"))).first()[0]
             final = F.datediff(F.lit(latest_day), "arrival_day") > delay_days
-            days.overwrite(counts.withColumn("is_final", final).coalesce(1), keep_keys=True)
+            counts = counted.unionByName(others).withColumn("is_final", final).unionByName(closed)
+            days.overwrite(counts.coalesce(1), keep_keys=True)
         finally:
             batch.unpersist()
 

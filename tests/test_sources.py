@@ -18,7 +18,7 @@ from docshift.operators.mapping import encode_array_columns, key_sample_predicat
 from docshift.operators.reconcile import diff_rows
 from docshift.plans.rate_push import KEYED_COLUMNS, TARGET_SCHEMA
 from docshift.plans.source_queries import map_documents
-from docshift.sources.readers import scan_partitioned
+from docshift.sources.readers import scan_inferred, scan_partitioned
 from docshift.sources.sinks import write_partitioned
 from docshift.sources.tables import BUCKET_COLUMN, JdbcTable, ParquetTable
 
@@ -96,10 +96,36 @@ def test_split_read_gives_at_least_the_requested_pieces(spark, scratch):
     path = os.path.join(scratch, "many_groups.parquet")
     pq.write_table(pa.table({"k": list(range(200_000))}), path, row_group_size=5_000)
     df = scan_partitioned(spark, path, "k long", parts=20)
-    assert df.rdd.getNumPartitions() >= 20
+    assert "Exchange" not in df._jdf.queryExecution().toString()
+    assert df.select(F.spark_partition_id()).distinct().count() >= 20
+    assert df.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert df.count() == 200_000 and df.agg(F.sum("k")).first()[0] == sum(range(200_000))
 
 
+def test_a_read_with_an_inferred_schema_loses_no_line(spark):
+    # Made-up lines, some of them damaged on purpose.
+    lines = {
+        '{"a b":1,"c":{"x":[1,"q",null]}}': (1, None, (["1", "q", None],)),
+        ' \t{"n":null,"t":1.5}\r\n': (None, None, None),
+        '{"t":"text"}': (None, None, None),
+        '{"t":1}{"t":2}': None,
+        '{"t":1} x': None,
+        '{"t":1}]': None,
+        '{"t":1,"t":2}': None,
+        '{"t":1': None,
+        "[1]": None,
+        "null": None,
+        "": None,
+    }
+    read = scan_inferred(spark.createDataFrame([(t,) for t in lines] + [(None,)], "body string"))
+    assert read.schema["document"].dataType == StructType.fromDDL("`a b` bigint, c struct<x: array<string>>, n string, t string")
+    found = {r["body"]: r["document"] for r in read.collect()}
+    assert {t for t, d in found.items() if d is not None} == {t for t, d in lines.items() if d is not None}
+    assert found['{"a b":1,"c":{"x":[1,"q",null]}}']["c"]["x"] == ["1", "q", None]
+    assert found[' \t{"n":null,"t":1.5}\r\n']["t"] == "1.5" and found['{"t":"text"}']["t"] == "text"
+    assert scan_inferred(spark.createDataFrame([("x",)], "body string")).collect()[0]["document"] is None
+
+
 def test_jdbc_payload_leaves_keys_to_the_database_and_can_encode_arrays(spark):
     # Connection details are made up for the test; nothing is sent anywhere.
     table = JdbcTable(spark, "jdbc:example://db/rates", "rate_changes", TARGET_SCHEMA, {"user": "loader"}, array_literals="quoted")

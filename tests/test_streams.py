@@ -205,3 +205,30 @@ def test_stream_dedup_keeps_the_earliest_copy_even_when_it_comes_later_in_a_batc
     required = [(-1, t0), (-1, t0), (1, t0), (2, t0 + dt.timedelta(minutes=5))]
     optional = (1, t0 + dt.timedelta(hours=3))
     assert kept in (required, sorted(required + [optional]))
+
+
+def test_stream_dedup_with_batches_out_of_order(spark, scratch):
+    day = dt.datetime(2024, 5, 1)
+    src, sink, ckpt = (os.path.join(scratch, n) for n in ("src", "sink", "ckpt"))
+    for minutes in (100, 45, 50, 165, 45):
+        spark.createDataFrame([((1, None), None, day + dt.timedelta(minutes=minutes))], STORED_DOCUMENT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(src)
+        streams.stream_dedup_documents(spark, src, sink, ckpt)
+    kept = sorted((r.arrived_at - day).total_seconds() / 60 for r in spark.read.parquet(sink).collect())
+    # 01:40 was written before the earlier 00:45 came; 00:50, the copy of 00:45 and nothing else lie within an hour after a kept row.
+    assert kept == [45, 100, 165]
+
+
+def test_a_final_day_never_changes(spark, scratch):
+    src, ckpt = os.path.join(scratch, "src"), os.path.join(scratch, "ckpt")
+    days = ParquetTable(spark, os.path.join(scratch, "days"), streams.DAY_COUNTS_SCHEMA, key=None)
+    seen = []
+    for arrivals in (["2024-05-01 10:00", "2024-05-03 01:00"], ["2024-05-01 11:00", "2024-05-02 09:00"], ["2024-05-04 00:00"]):
+        rows = [((i, None), None, dt.datetime.fromisoformat(t)) for i, t in enumerate(arrivals)]
+        spark.createDataFrame(rows, STORED_DOCUMENT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        streams.stream_load_progress(spark, src, days, ckpt, delay_days=1)
+        seen.append({r.arrival_day.day: (r.rows, r.is_final) for r in days.read().collect()})
+    assert seen[0] == {1: (1, True), 3: (1, False)}
+    assert seen[1] == {1: (1, True), 2: (1, False), 3: (1, False)}
+    assert seen[2] == {1: (1, True), 2: (1, True), 3: (1, False), 4: (1, False)}
