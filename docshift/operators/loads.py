@@ -284,18 +284,6 @@ def drop_duplicate_rows(df: DataFrame, id_column: str) -> DataFrame:
     return kept.select(*df.columns)
 
 
-def snapshot_table(target, path: str) -> DataFrame:
-    """Write every row of the table, keys included, to a snapshot folder and return it as a DataFrame."""
-    target.read().write.mode("errorifexists").parquet(path)
-    return target.read().sparkSession.read.schema(target.schema).parquet(path)
-
-
-def restore_table(target, path: str) -> None:
-    """Replace the table's rows with the snapshot's, keys included."""
-    snap = target.read().sparkSession.read.schema(target.schema).parquet(path)
-    target.overwrite(snap, keep_keys=True)
-
-
 def multiset_match_by_key(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key: rows on each side and whether the two multisets of rows (over ``columns``) are equal."""
     signed = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(

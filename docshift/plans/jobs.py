@@ -305,11 +305,11 @@ def repair_duplicate_loads(spark: SparkSession, target) -> DataFrame:
 def snapshot_then_reload(spark: SparkSession, folder: str, target, work: str) -> DataFrame:
     """Snapshot the target, replace it with a fresh full mapping, and restore the snapshot if the load fails."""
     snap = f"{work}/snapshot"
-    loads.snapshot_table(target, snap)
+    target.save_snapshot(snap)
     try:
         target.overwrite(map_rate_pushes(read_documents(spark, folder)))
     except Exception:
-        loads.restore_table(target, snap)
+        target.restore_snapshot(snap)
         raise
     return target.read().select(*KEYED_COLUMNS)
 
@@ -317,11 +317,11 @@ def snapshot_then_reload(spark: SparkSession, folder: str, target, work: str) ->
 def snapshot_restore_target(spark: SparkSession, target, work: str, load: Callable[[], None]) -> DataFrame:
     """Snapshot the target, run ``load``, then roll it back from the snapshot; returns the restored target."""
     snap = f"{work}/snapshot"
-    loads.snapshot_table(target, snap)
+    target.save_snapshot(snap)
     try:
         load()
     finally:
-        loads.restore_table(target, snap)
+        target.restore_snapshot(snap)
     return target.read()
 
 

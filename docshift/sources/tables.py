@@ -2,29 +2,31 @@
 
 Two kinds share one small interface (``read``, ``append``, ``overwrite``):
 
-* :class:`ParquetTable` -- a table kept as Parquet files. It generates the ``id`` key itself: new rows get
-  ``max(id) + 1 + monotonically_increasing_id()``, unique and rising within a load, with gaps between write tasks
+* :class:`ParquetTable` -- a table of Spark's catalogue whose rows are Parquet files. It generates the ``id`` key itself: new
+  rows get ``max(id) + 1 + monotonically_increasing_id()``, unique and rising within a load, with gaps between write tasks
   (like a database sequence with a cache). Spark's file commit protocol makes every append all-or-nothing per
   job, and retried tasks never leave duplicate files.
 * :class:`JdbcTable` -- a database table written through Spark's JDBC writer; the database generates the key, so
   ``id`` is never sent. Writes commit per partition, so a failed job can leave part of a load behind; the load jobs
   in :mod:`docshift.operators.loads` are written to be rerun safely on top of that.
 
-Replacing a Parquet table writes the new rows once, to a new folder, and then publishes that folder by creating an
-empty marker file. Readers follow the newest marker, so a replacement that fails at any point leaves the table as it
-was, and the new rows may be computed from the table they replace.
+Replacing a Parquet table writes the new rows once, to a new folder, and then sets the table's location to it. Readers find the
+table by its name, so a replacement that fails at any point leaves the table as it was, and the new rows may be computed from
+the table they replace.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docshift.session import checkpoint_root
+from docshift.session import checkpoint_root, session_with
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -59,18 +61,19 @@ def with_generated_keys(df: DataFrame, start_after: int, key: str = "id") -> Dat
 BUCKET_COLUMN = "key_bucket"
 """Folder column of a key-bucketed Parquet table: ``pmod(xxhash64(key), buckets)``."""
 
-MARKER = "_live."
-"""Name prefix of the empty files that publish a folder: ``_live.<number>.<folder>``."""
-
-
 class ParquetTable:
-    """A table stored under ``path`` with a generated bigint key column; read it through this class only.
+    """A table of Spark's catalogue, called ``name``, with its files below ``path`` and a generated bigint key column.
+
+    Anything that reads catalogue tables can read it. The catalogue must outlive the application if the table is to be found by
+    later ones. Without a name, the table is named after its path.
 
     With ``bucket_by`` and ``buckets``, rows are laid out in folders by a hash bucket of that column, so a job that
     changes a few keys rewrites only their buckets (:meth:`read_buckets`, :meth:`replace_buckets`) instead of the
     whole table. Every write is rebalanced on the bucket first: about one file per bucket, and a bucket holding a
     hot key is split across several writers rather than left to one task.
 
+    The bucket is an ordinary partition column, which Spark finds in the folder names.
+
     One job may write to a table at a time. After a replacement the contents before it stay readable; folders
     replaced earlier are removed if this object wrote them.
     """
@@ -85,9 +88,11 @@ class ParquetTable:
         key: str | None = "id",
         bucket_by: str | None = None,
         buckets: int = 0,
+        name: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = name or f"{re.sub(r'[^a-z0-9]+', '_', self.path.rsplit('/', 1)[-1].lower())}_{zlib.crc32(self.path.encode()):08x}"
         self.schema = schema
         self.key = key
         if (bucket_by is None) != (buckets <= 0):
@@ -105,46 +110,44 @@ class ParquetTable:
         """The bucket a value of ``bucket_by`` is stored in."""
         return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
 
-    def _newest(self) -> tuple[int, str | None]:
-        """Number and folder of the newest marker; ``(0, None)`` for a table never written."""
-        fs, root = _hadoop_fs(self.spark, self.path)
-        if not fs.exists(root):
-            return 0, None
-        names = [status.getPath().getName() for status in fs.listStatus(root)]
-        found = [name[len(MARKER) :].split(".") for name in names if name.startswith(MARKER)]
-        return max(((int(number), f"{self.path}/{folder}") for number, folder in found), default=(0, None))
-
     def _publish(self, folder: str) -> None:
-        number, before = self._newest()
-        fs, marker = _hadoop_fs(self.spark, f"{self.path}/{MARKER}{number + 1}.{folder.rsplit('/', 1)[1]}")
-        fs.create(marker, False).close()
+        """Make ``folder`` the table's whole contents."""
+        before = self.live_folder()
+        if before is None:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            layout = f", {BUCKET_COLUMN} int) USING parquet PARTITIONED BY ({BUCKET_COLUMN}" if self.bucketed else ") USING parquet"
+            # Spark then finds the bucket folders itself instead of asking the catalogue for a list.
+            creator = session_with(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"})
+            creator.sql(f"CREATE TABLE {self.name} ({columns}{layout}{')' * self.bucketed} LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name)
         for old in self._replaced:
             remove_own_folder(self.spark, old)
         self._replaced = [before] if before in self._written else []
-        self._written.add(folder)
 
     def live_folder(self) -> str | None:
         """The folder holding the table's present rows, None before the first write."""
-        return self._newest()[1]
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'")
+        return details.first()["data_type"]
 
     def exists(self) -> bool:
-        return self.live_folder() is not None
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        folder = self.live_folder()
-        if folder is None:
+        if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+        return self.spark.table(self.name).select(*self.schema.names)
 
     def read_buckets(self, bucket_ids: list[int]) -> DataFrame:
         """The rows of the given buckets only; the folder filter prunes every other bucket from the scan."""
         if not self.bucketed:
             raise ValueError("read_buckets needs a bucketed table")
-        folder = self.live_folder()
-        if folder is None or not bucket_ids:
+        if not bucket_ids or not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(folder)
-        return df.where(F.col(BUCKET_COLUMN).isin(*bucket_ids)).select(*self.schema.names)
+        return self.spark.table(self.name).where(F.col(BUCKET_COLUMN).isin(*bucket_ids)).select(*self.schema.names)
 
     def max_key(self) -> int:
         """Largest key in the table, 0 when empty; reads only the key column."""
@@ -179,6 +182,7 @@ class ParquetTable:
             remove_own_folder(self.spark, folder)
             raise
         self._publish(folder)
+        self._written.add(self.live_folder())
 
     def _add(self, rows: DataFrame, batch_size: int | None = None, writers: int | None = None) -> None:
         folder = self.live_folder()
@@ -186,6 +190,7 @@ class ParquetTable:
             self._write_new(rows, batch_size, writers)
         else:
             self._write(rows, folder, batch_size, writers)
+            self.spark.catalog.refreshTable(self.name)
 
     def _with_new_keys(self, rows: DataFrame, start_after: int) -> DataFrame:
         return rows if self.key is None else with_generated_keys(rows, start_after, self.key)
@@ -228,6 +233,15 @@ class ParquetTable:
             self._write_new(rows)
         else:
             self._write(rows, folder, replace_buckets=True)
+            self.spark.catalog.refreshTable(self.name)
+
+    def save_snapshot(self, folder: str) -> None:
+        """Write every row, keys included, to a new folder in the table's own layout."""
+        self._write(self.read(), folder)
+
+    def restore_snapshot(self, folder: str) -> None:
+        """Make a snapshot the table's contents again by moving the table to its folder; no row is copied."""
+        self._publish(folder)
 
 
 class JdbcTable:
@@ -312,3 +326,11 @@ class JdbcTable:
         checkpoint_root(self.spark)
         payload = self._payload(rows, keep_keys=keep_keys).checkpoint(eager=True)
         payload.write.jdbc(self.url, self.table, "overwrite", self.writer_options(truncate=True))
+
+    def save_snapshot(self, folder: str) -> None:
+        """Write every row, keys included, to a new folder."""
+        self.read().write.mode("errorifexists").parquet(folder)
+
+    def restore_snapshot(self, folder: str) -> None:
+        """Replace the table's rows with the snapshot's, keys included."""
+        self.overwrite(self.spark.read.schema(self.schema).parquet(folder), keep_keys=True)

@@ -150,7 +150,7 @@ def test_sampled_diff_is_the_full_diff_restricted_to_chosen_keys(spark, sf_mid):
 
 
 def _files_by_bucket(path):
-    found = {}
+    found, path = {}, path.removeprefix("file:")
     for folder in os.listdir(path):
         if folder.startswith(f"{BUCKET_COLUMN}="):
             bucket = int(folder.split("=", 1)[1])
@@ -158,6 +158,21 @@ def _files_by_bucket(path):
     return found
 
 
+def test_a_replaced_table_reads_right_by_its_name_and_rolls_back_without_copying(spark, scratch):
+    schema = StructType.fromDDL("id long, v string")
+    table = ParquetTable(spark, os.path.join(scratch, "rates"), schema, name="rates_by_name")
+    table.append(spark.createDataFrame([("a",), ("b",)], "v string"))
+    snapshot = os.path.join(scratch, "snapshot")
+    table.save_snapshot(snapshot)
+    saved = sorted(os.listdir(snapshot))
+    table.append(spark.createDataFrame([("c",)], "v string"))
+    table.overwrite(table.read().where("v <> 'a'"), keep_keys=True)
+    assert sorted(r.v for r in spark.sql("select v from rates_by_name").collect()) == ["b", "c"]
+    table.restore_snapshot(snapshot)
+    assert sorted(r.v for r in spark.table("rates_by_name").collect()) == ["a", "b"]
+    assert table.live_folder().removeprefix("file:") == snapshot and sorted(os.listdir(snapshot)) == saved
+
+
 def test_bucketed_table_replaces_only_the_buckets_it_is_given(spark, scratch):
     schema = "id long, k long, v string"
     table = ParquetTable(
