@@ -76,24 +76,6 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(_col(day), "MM")
 
 
-def as_date(value: Column | str, lenient: bool = False) -> Column:
-    """A date from a date, an instant (its UTC day) or ISO text; ``lenient`` turns bad text into NULL."""
-    v = _col(value)
-    return v.try_cast("date") if lenient else v.cast("date")
-
-
-def as_timestamp(value: Column | str, lenient: bool = False) -> Column:
-    """An instant from ISO-8601 text or a timestamp; ``lenient`` turns bad text into NULL."""
-    v = _col(value)
-    return v.try_cast("timestamp") if lenient else v.cast("timestamp")
-
-
-def as_double(value: Column | str, lenient: bool = False) -> Column:
-    """Any numeric value as double; ``lenient`` turns unconvertible values into NULL instead of failing."""
-    v = _col(value)
-    return v.try_cast("double") if lenient else v.cast("double")
-
-
 OBJECT_ID_PATTERN = r"^[0-9a-fA-F]{24}\z"
 
 
@@ -153,11 +135,6 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * 100.0, F.lit(0.0))
 
 
-def format_metric(value: Column | str, digits: int) -> Column:
-    """A number as display text with thousands separators, rounding half to even like Python's format."""
-    return F.format_number(F.bround(_col(value).cast("double"), digits), digits)
-
-
 def encode_array(array: Column | str, quote: bool = False) -> Column:
     """Render an array as array-literal text ``{a,b}`` for sinks without an array type.
 

@@ -1,6 +1,6 @@
-"""Row-wise operators: mapping documents to flat rows, lifting paths, and the filters used before a load.
+"""Row-wise operators: mapping documents to flat rows, lifting paths, and samples by key.
 
-All of these are narrow transformations (one projection or one filter); none introduces a shuffle.
+All of these are narrow transformations (one projection or one predicate); none introduces a shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import array_length, encode_array, get_path
+from docshift.functions.columns import encode_array, get_path
 
 
 def map_documents(df: DataFrame, mapping: Mapping[str, Column], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -26,37 +26,6 @@ def project_paths(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return df.select(*[get_path(F.col(p.split(".")[0]), p.split(".")[1:]).alias(name) for name, p in paths.items()])
 
 
-def derive_columns(df: DataFrame, add: Mapping[str, Column], drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add computed columns, then drop temporary ones."""
-    return df.withColumns(dict(add)).drop(*drop)
-
-
-def filter_present(df: DataFrame, value: Column | str) -> DataFrame:
-    """Rows where a struct or leaf is not NULL."""
-    return df.where(F.col(value).isNotNull() if isinstance(value, str) else value.isNotNull())
-
-
-def filter_missing(df: DataFrame, value: Column | str) -> DataFrame:
-    """Rows where a column is NULL."""
-    return df.where(F.col(value).isNull() if isinstance(value, str) else value.isNull())
-
-
-def filter_nonempty(df: DataFrame, array: Column | str) -> DataFrame:
-    """Rows whose array has at least one element."""
-    return df.where(array_length(array) > 0)
-
-
-def filter_range(df: DataFrame, column: Column | str, start, end) -> DataFrame:
-    """Rows with ``start <= column < end`` (half-open, unlike ``between``). Filter raw columns so it reaches the scan."""
-    c = F.col(column) if isinstance(column, str) else column
-    return df.where((c >= start) & (c < end))
-
-
-def filter_where(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows for which a boolean predicate is true (three-valued: NULL drops the row)."""
-    return df.where(predicate)
-
-
 def key_sample_predicate(key: Column | str, fraction: float, salt: str = "docshift-sample") -> Column:
     """True for keys chosen for a sample of about ``fraction`` of distinct keys.
 
@@ -69,11 +38,6 @@ def key_sample_predicate(key: Column | str, fraction: float, salt: str = "docshi
     return k.isNotNull() & (bucket < F.lit(int(fraction * scale)))
 
 
-def sample_fraction(df: DataFrame, key: Column | str, fraction: float) -> DataFrame:
-    """Rows whose key is chosen by :func:`key_sample_predicate`."""
-    return df.where(key_sample_predicate(key, fraction))
-
-
 def encode_array_columns(df: DataFrame, columns: tuple[str, ...] | None = None, quote: bool = False) -> DataFrame:
     """Replace array columns with array-literal text (see :func:`~docshift.functions.columns.encode_array`).
 

@@ -194,11 +194,6 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_name: str = "row_
     return out.drop("_part", "_local", "_offset")
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """A full sort with explicit NULL placement in every key (range-partitioned, sorted in parallel)."""
-    return df.orderBy(*keys)
-
-
 def schema_paths(schema: StructType) -> list[tuple[str, DataType, list]]:
     """Every field of a nested schema at any depth: ``(path, type, steps)`` in schema order.
 

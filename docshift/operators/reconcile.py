@@ -223,16 +223,6 @@ def diff_rows(
     )
 
 
-def find_duplicates(df: DataFrame, key: str, name: str = "copies") -> DataFrame:
-    """Non-NULL keys held by more than one row, with their row counts."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(name))
-        .where(F.col(name) > 1)
-    )
-
-
 SPARSE_DOUBLES = 1e13
 """From here on neighbouring doubles are too far apart for a tolerance of cents, so only equal ones match."""
 

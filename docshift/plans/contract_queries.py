@@ -17,9 +17,3 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
 def contract_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per length-limited contract column, how many mapped documents would exceed the limit."""
     return contracts.length_violation_counts(map_rate_pushes(read_documents(spark, folder)), read_contract(spark, folder))
-
-
-def export_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows that break a length limit or NOT NULL rule (rate codes not checked), with sorted reasons."""
-    _, violating = contracts.split_violations(read_flat_export(spark, folder), read_contract(spark, folder), skip=("rate_codes",))
-    return violating.select("line_no", "reasons")

@@ -25,7 +25,7 @@ from docshift.operators.mapping import project_paths as lift_paths
 from docshift.plans.common import read_documents, read_json_lines
 from docshift.session import checkpoint_root
 from docshift.sources.readers import scan_inferred
-from docshift.plans.rate_push import BRANCHES, DOCUMENT_SCHEMA, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
+from docshift.plans.rate_push import DOCUMENT_SCHEMA, HOTEL_PREFIX, STORED_DOCUMENT_SCHEMA, first_field, map_rate_pushes
 
 MICROS_PER_SECOND = 1_000_000
 LATE_AFTER_SECONDS = 3600
