@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from docshift.functions.columns import object_id_date
 from docshift.operators.contracts import check_types, length_violation_counts, split_violations
 from docshift.plans.rate_push import CONTRACT_SCHEMA
 
@@ -75,3 +76,11 @@ def test_length_violation_counts_per_limited_column(spark):
     )
     got = {r.column_name: (r.max_length, r.too_long) for r in length_violation_counts(rows, contract(spark)).collect()}
     assert got == {"hotel_id": (50, 1), "rate_codes": (5, 1), "hotel_currency_code": (10, 0)}
+
+
+def test_a_line_break_after_a_value_makes_it_unconvertible(spark):
+    export = spark.createDataFrame([("2024-01-01\n", "1.5\n"), ("2024-01-01", "1.5")], "stay_date string, prev_published_rate string")
+    found = {r["column_name"]: r["bad_values"] for r in check_types(export, contract(spark)).collect()}
+    assert (found["stay_date"], found["prev_published_rate"]) == (1, 1)
+    text = spark.createDataFrame([("5f5e1000" + "a" * 16 + "\n",), ("5f5e1000" + "a" * 16,)], "t string")
+    assert [r[0] is None for r in text.select(object_id_date("t")).collect()] == [True, False]

@@ -9,11 +9,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from docshift.operators import reconcile
 from docshift.operators.contracts import convert_text_rows, split_violations
 from docshift.plans import consistency, jobs
 from docshift.plans.common import read_contract, read_documents, read_target
-from docshift.plans.rate_push import CONTRACT_SCHEMA, MAPPED_COLUMNS, TARGET_SCHEMA, map_rate_pushes
+from docshift.plans.rate_push import CONTRACT_SCHEMA, CURRENT_RATES_SCHEMA, MAPPED_COLUMNS, TARGET_SCHEMA, map_rate_pushes
 from docshift.sources.tables import ParquetTable
+from tests.oracle import assert_matches, reference_sql
 
 CONTRACT = [
     (1, "id", "bigint", "bigint", None, False, "generated", True),
@@ -116,3 +118,46 @@ def test_missing_documents_are_explained_like_a_row_by_row_check(spark, sf_small
         want[k] = (first[k], "not_reached" if first[k] > end else "constraint" if rejected else "lost")
     got = {r.source_key: (r.first_arrived, r.cause) for r in consistency.explain_missing_documents(spark, sf_small).collect()}
     assert got == want and len(Counter(cause for _, cause in want.values())) == 3
+
+
+def test_current_rates_are_the_latest_of_each_series(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    current = ParquetTable(spark, os.path.join(scratch, "current"), CURRENT_RATES_SCHEMA, key=None)
+    assert_matches(jobs.build_current_rates(spark, folder, current), folder, reference_sql("build_current_rates"))
+
+
+def test_codes_get_one_spelling_and_a_second_run_changes_nothing(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    target = ParquetTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA)
+    target.append_exact(read_target(spark, folder))
+    untouched = [c for c in TARGET_SCHEMA.names if c not in (*jobs.CODE_COLUMNS, "hotel_id")]
+    before = sorted(map(str, target.read().select(untouched).collect()))
+    assert_matches(jobs.harmonise_target_codes(spark, target), folder, reference_sql("harmonise_target_codes"))
+    assert sorted(map(str, target.read().select(untouched).collect())) == before
+    once = sorted(map(str, target.read().collect()))
+    jobs.harmonise_target_codes(spark, target)
+    assert sorted(map(str, target.read().collect())) == once
+
+
+def test_altered_columns_are_judged_one_by_one(spark):
+    huge, nan = 1e300, float("nan")
+    known = [(1, "a", 10.0, ["x"]), (1, "b", 20.0, None), (2, None, huge, ["x", None]), (3, "c", nan, [])]
+    rows = [
+        (1, 1, "b", 10.004, ["x"]),  # every value is right in some version
+        (2, 1, "c", 10.006, ["x"]),
+        (3, 1, None, 19.996, []),
+        (4, 2, None, huge, ["x", None]),
+        (5, 2, "a", None, ["x"]),
+        (6, 3, "c", nan, None),
+        (7, 9, "unknown key", 1.0, None),
+        (8, None, "no key", 1.0, None),
+    ]
+    source = spark.createDataFrame(known * 2, "k long, name string, rate double, codes array<string>")
+    target = spark.createDataFrame(rows, "id long, k long, name string, rate double, codes array<string>")
+    found = reconcile.altered_columns(source, target, "k", "id", ["name", "rate", "codes"]).collect()
+    assert {r["id"]: r["altered_columns"] for r in found} == {
+        2: ["name", "rate"],
+        3: ["name", "codes"],
+        5: ["name", "rate", "codes"],
+        6: ["codes"],
+    }
