@@ -32,6 +32,16 @@ def count_rows(df: DataFrame, name: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def metric_rows(df: DataFrame, metrics: dict[tuple[str, str], Column]) -> DataFrame:
+    """``section, item, value`` (as text) for each aggregate expression by its section and item, all from one scan."""
+    totals = df.agg(*[m.cast("string").alias(f"_m{i}") for i, m in enumerate(metrics.values())])
+    entries = [
+        F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), F.col(f"_m{i}").alias("value"))
+        for i, (section, item) in enumerate(metrics)
+    ]
+    return totals.select(F.inline(F.array(*entries)))
+
+
 def length_histogram(df: DataFrame, array: Column | str, length_name: str = "ir_length") -> DataFrame:
     """Rows per array length (NULL arrays form their own group), ascending by length with NULL first."""
     return (

@@ -97,55 +97,55 @@ def reconcile_values(
 
     Two NULLs match; a NULL and a number do not. Target rows whose key has no source row are not reported.
 
-    Source values are reduced to ``(key, bucket) -> min, max`` with buckets narrower than the tolerance; each target
-    row probes the few buckets its tolerance window touches. Within one bucket the closest value to the probe is the
-    minimum (bucket above), the maximum (bucket below), or the bucket straddles the probe and every value in it is
-    within the tolerance, so the check is exact while the join emits a bounded number of rows per target row. Values so large that no other
-    double is within the tolerance are matched by equality.
+    Each side is read once. Source values are reduced to ``(key, bucket) -> min, max`` with buckets narrower than the
+    tolerance, and one entry says that the key exists; each target row probes that entry and the few buckets its
+    tolerance window touches. Within one bucket the closest value to the probe is the minimum (bucket above), the
+    maximum (bucket below), or the bucket straddles the probe and every value in it is within the tolerance, so the
+    check is exact while the join emits a bounded number of rows per target row. Values so large that no other double
+    is within the tolerance are matched by equality.
     """
     width = tolerance * 0.8
     largest = 2.0**52 * tolerance / 4  # beyond it neighbouring doubles lie further apart than the tolerance
 
-    def bucket(number: Column) -> Column:
-        return F.struct(F.lit(0.0).alias("exact"), number.alias("number"))
-
-    def exactly(amount: Column) -> Column:
-        return F.struct(amount.alias("exact"), F.lit(0).cast("bigint").alias("number"))
+    def entry(kind: str, number: Column = F.lit(0), amount: Column = F.lit(0.0)) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), number.cast("bigint").alias("number"), amount.alias("amount"))
 
     v, k = F.col(value), F.col(key)
-    src = expected.where(k.isNotNull()).select(k.alias("_k"), v.cast("double").alias("_v"))
+    known, no_value = entry("key"), entry("null")
     huge = F.abs("_v") >= largest
     ordinary = F.when(~huge, F.col("_v"))
-    bucket_of = F.when(huge, exactly(F.col("_v"))).when(~huge, bucket(F.floor(ordinary / width)))
-    per_bucket = src.groupBy("_k", bucket_of.alias("_b")).agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    own = (
+        F.when(F.col("_v").isNull(), no_value)
+        .when(huge, entry("equal", amount=F.col("_v")))
+        .otherwise(entry("bucket", F.floor(ordinary / width)))
+    )
+    source = (
+        expected.where(k.isNotNull())
+        .select(k.alias("_k"), v.cast("double").alias("_v"))
+        .select("_k", "_v", F.explode(F.array(known, own)).alias("_b"))
+        .groupBy("_k", "_b")
+        .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     )
-    buckets = per_bucket.where(F.col("_b").isNotNull())
-    keys = per_bucket.groupBy("_k").agg(F.count_if(F.col("_b").isNull()).alias("_nulls"))
-    tgt = actual.where(k.isNotNull()).select(F.col(id_column).alias("_id"), k.alias("_k"), v.cast("double").alias("_v"))
-    probed = tgt.join(keys, "_k", "inner")
-
-    null_side = probed.where(F.col("_v").isNull() & (F.col("_nulls") == 0)).select("_id", "_k", "_v")
-
-    numeric = probed.where(F.col("_v").isNotNull())
-    first_b = F.floor((ordinary - tolerance) / width) - 1
-    last_b = F.floor((ordinary + tolerance) / width) + 1
-    probes = F.when(huge, F.array(exactly(F.col("_v")))).otherwise(F.transform(F.sequence(first_b, last_b), bucket))
-    candidates = numeric.select("_id", "_k", "_v", F.explode(probes).alias("_b"))
-    hit = (
-        (F.col("_lo") <= F.col("_v")) & (F.col("_v") <= F.col("_hi"))
+
+    first, last = F.floor((ordinary - tolerance) / width) - 1, F.floor((ordinary + tolerance) / width) + 1
+    near = F.transform(F.sequence(first, last), lambda number: entry("bucket", number))
+    probes = F.concat(F.array(known), F.when(F.col("_v").isNull() | huge, F.array(own)).otherwise(near))
+    kind = F.col("_b.kind")
+    hit = (kind == "null") | (kind != "key") & (
+        F.col("_v").between(F.col("_lo"), F.col("_hi"))
         | (F.abs(F.col("_lo") - F.col("_v")) <= tolerance)
         | (F.abs(F.col("_hi") - F.col("_v")) <= tolerance)
     )
-    matched = (
-        candidates.join(buckets, ["_k", "_b"], "left")
+    return (
+        actual.where(k.isNotNull())
+        .select(F.col(id_column).alias("_id"), k.alias("_k"), v.cast("double").alias("_v"))
+        .select("_id", "_k", "_v", F.explode(probes).alias("_b"))
+        .join(source, ["_k", "_b"])
         .groupBy("_id", "_k", "_v")
-        .agg(F.max(F.coalesce(hit, F.lit(False)).cast("int")).alias("_m"))
-        .where(F.col("_m") == 0)
-        .select("_id", "_k", "_v")
-    )
-    return null_side.unionByName(matched).select(
-        F.col("_id").alias(id_column), F.col("_k").alias(key), F.col("_v").alias("actual_rate")
+        .agg(F.count_if(hit).alias("_hits"), F.count_if(kind == "key").alias("_copies"))
+        .where("_hits = 0")
+        .select("_id", "_k", "_v", F.explode(F.sequence(F.lit(1), F.col("_copies"))))  # equal rows are reported each
+        .select(F.col("_id").alias(id_column), F.col("_k").alias(key), F.col("_v").alias("actual_rate"))
     )
 
 

@@ -271,25 +271,30 @@ def investigate_source(spark: SparkSession, folder: str) -> DataFrame:
     """The source profile run as one report: ``section``, ``item``, ``value`` rows.
 
     Sections: schema paths, row count, item-count histogram, branch presence, hotel sample, currency counts,
-    stay-date span and sample rate codes.
+    stay-date span and sample rate codes. All single figures come from one scan.
     """
 
     def rows(section: str, df: DataFrame, item, value) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("string").alias("value"))
 
-    def named_rows(section: str, df: DataFrame, names: list[str]) -> DataFrame:
-        """One row per named column of a one-row result, computed once and turned into rows in place."""
-        entries = F.array(*[F.struct(F.lit(n).alias("item"), F.col(n).cast("string").alias("value")) for n in names])
-        return df.select(F.lit(section).alias("section"), F.inline(entries))
-
+    item, day = _first_item_value(), utc_date(F.col("_id.a"))
+    metrics = {
+        **{
+            ("schema", f"{path} {kind.simpleString()}"): F.count_if(profile.presence(None, steps))
+            for path, kind, steps in profile.schema_paths(STORED_DOCUMENT_SCHEMA)
+        },
+        ("row_count", "documents"): F.count(F.lit(1)),
+        ("branch_presence", "has_sr"): F.count_if(item.getField("sr").isNotNull()),
+        ("branch_presence", "has_er"): F.count_if(item.getField("er").isNotNull()),
+        ("stay_dates", "min_date"): F.min(day),
+        ("stay_dates", "max_date"): F.max(day),
+        ("stay_dates", "unique_dates"): F.count_distinct(day),
+    }
     parts = [
-        rows("schema", profile_paths(spark, folder), F.concat_ws(" ", "path", "data_type"), F.col("present_count")),
-        rows("row_count", count_documents(spark, folder), F.lit("documents"), F.col("row_count")),
+        profile.metric_rows(read_documents(spark, folder), metrics),
         rows("ir_length", array_length_histogram(spark, folder), F.coalesce(F.col("ir_length").cast("string"), F.lit("null")), F.col("count")),
-        named_rows("branch_presence", branch_presence(spark, folder), ["has_sr", "has_er"]),
         rows("hotel_sample", distinct_hotel_sample(spark, folder), F.col("hotel_id"), F.lit(None)),
         rows("currency", source_currency_counts(spark, folder), F.col("currency"), F.col("count")),
-        named_rows("stay_dates", source_stay_date_span(spark, folder), ["min_date", "max_date", "unique_dates"]),
         rows("sample_rate_codes", sample_source_rate_codes(spark, folder), F.to_json("rate_codes"), F.lit(None)),
     ]
     out = parts[0]

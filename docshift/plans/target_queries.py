@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import encode_array, month_start
+from docshift.functions.columns import encode_array, month_start, percentage
 from docshift.operators import profile
 from docshift.plans.common import read_contract, read_target
 
@@ -169,30 +169,33 @@ def investigate_target(spark: SparkSession, folder: str) -> DataFrame:
     """The target profile run as one report of ``section``, ``item``, ``value`` rows.
 
     Sections: column listing, row count, NULL rates, top hotels, stay-date span, rate statistics, currency counts
-    and rate-code coverage.
+    and rate-code coverage. All single figures come from one scan.
     """
 
     def rows(section: str, df: DataFrame, item, value) -> DataFrame:
         return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("string").alias("value"))
 
-    span = target_date_span(spark, folder)
-    rates = rate_summary(spark, folder)
-    coverage = rate_code_coverage(spark, folder)
+    day, rate, total = F.col("stay_date"), F.col("new_published_rate"), F.count(F.lit(1))
+    nulls = {c: F.count_if(F.col(c).isNull()) for c in KEY_COLUMNS}
+    with_codes = F.coalesce(F.array_size("rate_codes"), F.lit(0)) > 0
+    metrics = {
+        ("row_count", "rows"): total,
+        **{("null_rate", c): F.format_string("%d (%.1f%%)", n, percentage(n, total)) for c, n in nulls.items()},
+        ("stay_dates", "min_date"): F.min(day),
+        ("stay_dates", "max_date"): F.max(day),
+        ("stay_dates", "unique_dates"): F.count_distinct(day),
+        ("rates", "avg_rate"): F.format_number(F.bround(F.avg(rate), 2), 2),
+        ("rates", "min_rate"): F.min(rate),
+        ("rates", "max_rate"): F.max(rate),
+        ("rates", "positive_rates"): F.count_if(rate > 0),
+        ("rate_codes", "with_rate_codes"): F.count_if(with_codes),
+        ("rate_codes", "without_rate_codes"): F.count_if(~with_codes),
+    }
     parts = [
         rows("columns", profile_columns(spark, folder), F.concat_ws(" ", "ordinal", "column_name", "sql_type"), F.col("null_count")),
-        rows("row_count", count_target_rows(spark, folder), F.lit("rows"), F.col("row_count")),
-        rows("null_rate", null_profile(spark, folder), F.col("field"), F.format_string("%d (%.1f%%)", "null_count", "null_percentage")),
+        profile.metric_rows(read_target(spark, folder), metrics),
         rows("top_hotels", top_hotels(spark, folder), F.coalesce(F.col("hotel_id"), F.lit("null")), F.col("record_count")),
-        rows("stay_dates", span, F.lit("min_date"), F.col("min_date")),
-        rows("stay_dates", span, F.lit("max_date"), F.col("max_date")),
-        rows("stay_dates", span, F.lit("unique_dates"), F.col("unique_dates")),
-        rows("rates", rates, F.lit("avg_rate"), F.format_number(F.bround("avg_rate", 2), 2)),
-        rows("rates", rates, F.lit("min_rate"), F.col("min_rate")),
-        rows("rates", rates, F.lit("max_rate"), F.col("max_rate")),
-        rows("rates", rates, F.lit("positive_rates"), F.col("positive_rates")),
         rows("currency", target_currency_counts(spark, folder), F.col("hotel_currency_code"), F.col("count")),
-        rows("rate_codes", coverage, F.lit("with_rate_codes"), F.col("with_rate_codes")),
-        rows("rate_codes", coverage, F.lit("without_rate_codes"), F.col("without_rate_codes")),
     ]
     out = parts[0]
     for p in parts[1:]:
