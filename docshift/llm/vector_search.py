@@ -1,14 +1,15 @@
 """Exact top-k search by inner product with ball trees.
 
 Vectors are split into shards by hashed id. A task builds a ball tree over its shard and searches a block of queries:
-a node can hold no score above query . centre + |query| * radius, so nodes are visited in the order of that bound and the
-rest is skipped once the bound falls below the k-th best score so far. Each query first searches one shard; the k-th score
+a node can hold no score above query . centre + |query| * radius, so each query enters its waiting node of the highest
+bound next and stops once that bound falls below the k-th best score so far. Each query first searches one shard; the k-th score
 found there is shared with all other shards, which start from it.
 
 Components are turned into integers, so scores are exact and equal on every run. Ties go to the smaller id.
 
 Defined results: vectors that are null, empty, or hold a null or non-finite component take no part, neither as query nor
 as candidate; vectors of different lengths are not compared; a query with fewer than k candidates gets all of them.
+Components so large that a score may exceed 64 bits raise an error.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from docshift.llm.common import keep_table, read_table
 
-SCALE, LEAF = 256, 256
+SCALE, LEAF = 256, 1_024
 #: Most vectors of a shard and queries of a block that meet in one task.
-SHARD, QUERIES = 131_072, 8_192
+SHARD, QUERIES = 131_072, 16_384
+#: Queries that search a tree together: a task holds two numbers for each of them and each node.
+TOGETHER = 4_096
 
 
 @dataclass
@@ -61,55 +64,61 @@ class BallTree:
         self.spans, self.children = spans, np.array(children)
         self.centres, self.radii, self.first_ids = np.array(centres), np.array(radii), np.array(first_ids)
 
-    def bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The largest inner product that row i of ``queries`` can have in ``nodes[i]``, with room for rounding."""
-        reach = np.linalg.norm(queries, axis=1) * self.radii[nodes]
-        bound = np.einsum("ij,ij->i", queries, self.centres[nodes]) + reach
-        return bound + 1e-9 * (np.abs(bound) + reach) + 1e-3
-
-    def open_leaves(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, leaf, bound) for every leaf that can reach the query's floor, descending from the root."""
-        query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        found = []
-        while len(query):
-            bound = self.bounds(queries[query], node)
-            stays = bound >= floors[query]
-            query, node, bound = query[stays], node[stays], bound[stays]
-            leaf = self.children[node, 0] < 0
-            found.append((query[leaf], node[leaf], bound[leaf]))
-            inner = node[~leaf]
-            query, node = np.repeat(query[~leaf], 2), self.children[inner].ravel()
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (query, node, node.astype(float))
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """The largest inner product that each query can have in each node, with room for rounding."""
+        lengths = np.linalg.norm(queries, axis=1)[:, None]
+        reach = np.linalg.norm(self.centres, axis=1) + self.radii
+        return queries @ self.centres.T + lengths * (self.radii + 1e-9 * reach) + 1e-3
 
     def search(self, queries: np.ndarray, own: np.ndarray, floors: np.ndarray, k: int) -> pd.DataFrame:
         """Best ``k`` rows per query (``query`` is its row number) with a score of its floor or more.
 
-        ``own`` holds the queries' ids, which are no candidates of their own.
+        ``own`` holds the queries' ids, which are no candidates of their own. Memory is bounded by ``TOGETHER`` queries.
         """
-        real = queries.astype(np.float64)
+        found = []
+        for low in range(0, max(len(queries), 1), TOGETHER):
+            some = slice(low, low + TOGETHER)
+            best = self._search(queries[some], own[some], floors[some], k)
+            found.append(best.assign(query=best["query"] + low))
+        return pd.concat(found)
+
+    def _search(self, queries: np.ndarray, own: np.ndarray, floors: np.ndarray, k: int) -> pd.DataFrame:
         best = pd.DataFrame({"query": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0, int)})
-        query, leaf, bound = self.open_leaves(real, floors)
-        order = np.lexsort((-bound, query))
-        query, leaf, bound = query[order], leaf[order], bound[order]
-        turn = np.arange(len(query)) - np.searchsorted(query, query, "left")
         kth, kth_id = floors.copy(), np.full(len(queries), np.iinfo(np.int64).max)
-        for now in range(int(turn.max(initial=-1)) + 1):
-            due = turn == now
-            due &= (bound > kth[query] + 2e-3) | ((bound >= kth[query]) & (self.first_ids[leaf] < kth_id[query]))
-            found = [best]
-            for at in np.unique(leaf[due]):
-                rows = query[due & (leaf == at)]
-                low, high = self.spans[at]
-                scores = inner_products(queries[rows], self.vectors[low:high])
-                other = own[rows, None] != self.ids[None, low:high]
-                ranked = np.where(other, scores, np.iinfo(np.int64).min)
-                enough = kth[rows]
-                if high - low > k:
-                    enough = np.maximum(enough, np.partition(ranked, -k, axis=1)[:, -k])
-                i, j = np.nonzero(other & (scores >= enough[:, None]))
-                found.append(pd.DataFrame({"query": rows[i], "vec_id": self.ids[low + j], "score": scores[i, j]}))
-            if len(found) > 1:
-                best = pd.concat(found).sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+        bound = self.bounds(queries.astype(np.float64))
+        asked, held = exact_factors(queries, self.vectors)
+        # waiting: the bounds of the nodes that a query has reached but not entered.
+        waiting = np.full_like(bound, -np.inf)
+        waiting[:, 0] = bound[:, 0]
+        query = np.arange(len(queries))
+        while len(query):
+            node = waiting[query].argmax(axis=1)
+            top = waiting[query, node]
+            stays = (top >= kth[query]) & (top > -np.inf)
+            query, node = query[stays], node[stays]
+            waiting[query, node] = -np.inf
+            # From the best node down to a leaf by way of the better child; the other child waits.
+            inner = np.flatnonzero(self.children[node, 0] >= 0)
+            while len(inner):
+                rows, (left, right) = query[inner], self.children[node[inner]].T
+                left_first = bound[rows, left] >= bound[rows, right]
+                node[inner], other = np.where(left_first, left, right), np.where(left_first, right, left)
+                waiting[rows, other] = bound[rows, other]
+                inner = inner[self.children[node[inner], 0] >= 0]
+            top = bound[query, node]
+            due = (top > kth[query] + 2e-3) | ((top >= kth[query]) & (self.first_ids[node] < kth_id[query]))
+            hits = []
+            by_leaf = np.flatnonzero(due)[np.argsort(node[due], kind="stable")]
+            leaves, starts = np.unique(node[by_leaf], return_index=True)
+            for leaf, rows in zip(leaves, np.split(query[by_leaf], starts[1:]), strict=False):
+                low, high = self.spans[leaf]
+                scores = asked[rows] @ held[low:high].T
+                i, j = np.nonzero((scores >= kth[rows, None]) & (own[rows, None] != self.ids[None, low:high]))
+                if len(i):
+                    hits.append((rows[i], self.ids[low + j], scores[i, j].astype(np.int64)))
+            if hits:
+                found = pd.DataFrame(dict(zip(best.columns, map(np.concatenate, zip(*hits, strict=True)), strict=True)))
+                best = pd.concat([best, found]).sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
                 place = best.groupby("query").cumcount()
                 last = best[place == k - 1]
                 kth[last["query"]], kth_id[last["query"]] = last["score"], last["vec_id"]
@@ -117,12 +126,12 @@ class BallTree:
         return best
 
 
-def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; through floating point where every sum stays below 2^53."""
+def exact_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in the fastest type that gives exact inner products: floating point where every sum stays below 2^53."""
     largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
-    if largest < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return left @ right.T
+    if largest >= 2**63:
+        raise OverflowError("inner products of these vectors may exceed 64 bits")
+    return (left.astype(np.float64), right.astype(np.float64)) if largest < 2**53 else (left, right)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:

@@ -134,6 +134,25 @@ def test_nearest_embeddings(spark):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 50 == 0).collect() == []
 
 
+def test_ball_tree_finds_what_brute_force_finds(monkeypatch):
+    monkeypatch.setattr(vector_search, "TOGETHER", 7)
+    monkeypatch.setattr(vector_search, "LEAF", 8)
+    draw = np.random.default_rng(3)
+    vectors = np.concatenate([draw.integers(-50, 50, (700, 3)), np.full((60, 3), 20), np.zeros((40, 3), int)]).astype(np.int64)
+    ids = draw.permutation(len(vectors))
+    asked = np.arange(0, len(vectors), 9)
+    floors = np.where(asked % 2 == 0, -np.inf, 1500.0)
+    tree = vector_search.BallTree(vectors, ids)
+    found = tree.search(vectors[asked], ids[asked], floors, 4)
+    for row, at in enumerate(asked):
+        scores = vectors @ vectors[at]
+        best = [i for i in np.lexsort((ids, -scores)) if i != at and scores[i] >= floors[row]][:4]
+        mine = found[found["query"] == row]
+        assert list(zip(mine["vec_id"], mine["score"])) == [(ids[i], scores[i]) for i in best]
+    with pytest.raises(OverflowError):
+        vector_search.exact_factors(np.full((1, 2), 2**32), np.full((1, 2), 2**32))
+
+
 def test_archives_give_every_page_back(spark, scratch):
     page = "<p>é " + "text " * 2000
     rows = [(1, "http://a/\r\nX: y", page), (2, None, page), (3, "http://c/", None), (4, "https://d/", ""), (5, "https://e/", "x" * 99_999)]
