@@ -7,7 +7,8 @@ into spaces, and drops the space in front.
 
 No piece continues over a space that follows another character, nor over a line break, so a text is cut there, and each
 distinct part is solved once per task. The parts of a batch are solved together: numpy walks the trie from all their characters at once
-and then takes one step of the Viterbi recursion for all parts at a time.
+and then takes one step of the Viterbi recursion for all parts at a time. A long part without spaces is solved in
+stretches side by side, so that time and memory stay small whatever its length.
 
 Defined results: a null or empty text has no pieces; decoding gives it back as an empty text. A mark inside a text is read
 as a space. Byte pieces that form no valid UTF-8 decode to the replacement character.
@@ -36,6 +37,8 @@ UNCOVERED = 10.0
 NEVER = -(2**60)
 #: Distinct parts a task remembers, characters solved together, and texts encoded together.
 REMEMBERED, CHARACTERS_AT_ONCE, TEXTS_AT_ONCE = 300_000, 60_000, 200
+#: Letters from which a part counts as long, letters of a stretch, and stretches solved side by side.
+LONG, STRETCH, SIDE_BY_SIDE = 4_096, 512, 128
 
 
 @dataclass
@@ -196,20 +199,96 @@ class UnigramModel:
         part, start, ids = (np.concatenate(x) for x in zip(*steps, strict=True))
         order = np.argsort(start)
         part, start, ids = part[order], start[order], ids[order]
-        if (ids < 0).any():
-            spelled = [[i] if i >= 0 else self.byte_ids[list(chr(codes[at]).encode())] for i, at in zip(ids, start, strict=True)]
-            part = np.repeat(part, [len(x) for x in spelled])
-            ids = np.concatenate(spelled)
+        ids, lengths = self._spell_uncovered(codes[start], ids)
+        part = np.repeat(part, lengths)
         ends = 4 * np.cumsum(np.bincount(part, minlength=len(first)))
         flat = ids.astype(np.int32).tobytes()
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def _spell_uncovered(self, codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` with the byte pieces of a letter, given by its code point, for each id below 0; and how many each id became."""
+        lengths = np.ones(len(ids), np.int64)
+        missing = np.flatnonzero(ids < 0)
+        if not len(missing):
+            return ids, lengths
+        spelled = [self.byte_ids[list(chr(c).encode())] for c in codes[missing]]
+        lengths[missing] = [len(x) for x in spelled]
+        ids = np.repeat(ids, lengths)
+        ids[ids < 0] = np.concatenate(spelled)
+        return ids, lengths
+
+    def solve_long(self, part: str) -> bytes:
+        """The best pieces of one long part, as 32-bit ids: the same as :meth:`solve` finds.
+
+        The scores at the end of a stretch depend on nothing before it but the scores at the last few letters. So all
+        stretches are first solved at once, for each of these letters as the only start; then the true scores are handed
+        from stretch to stretch, and a second run from them finds the last piece before every letter.
+        """
+        depth = self.trie.depth
+        stretch = max(STRETCH, depth)
+        codes = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+        letters = self.trie.codes[codes]
+        size, last = np.zeros(len(codes) + 1, np.int32), np.zeros(len(codes) + 1, np.int32)
+        alone = np.where(np.eye(depth, dtype=bool), 0, NEVER)[:, None]
+        scores = alone[-1, 0]  # of the cuts before the last letters; the text begins with the only one
+        for low in range(0, len(codes), stretch * SIDE_BY_SIDE):
+            some = min(len(codes) - low, stretch * SIDE_BY_SIDE)
+            # Row i, column j: the piece of depth - j letters that ends with letter low + i.
+            before = min(low, depth - 1)
+            found = self.trie.walk(letters[low - before : low + some])
+            row = np.arange(some)[:, None] + before - np.arange(depth - 1, -1, -1)
+            ending = np.where(row >= 0, found[np.maximum(row, 0), np.arange(depth - 1, -1, -1)], -1)
+            stretches = -(-some // stretch)
+            cost = np.full((stretches * stretch, depth), NEVER)
+            cost[:some] = np.where(ending >= 0, self.scores[ending], NEVER)
+            cost[:some, -1] = np.where(ending[:, -1] >= 0, cost[:some, -1], self.uncovered)
+            cost[some:, -1] = 0
+            cost = cost.reshape(stretches, stretch, depth)
+
+            effect = self._run(np.broadcast_to(alone, (depth, stretches, depth)), cost)[0]
+            starts = []
+            for i in range(stretches):
+                starts.append(scores)
+                scores = (scores[:, None] + effect[:, i]).max(axis=0)
+            choice = self._run(np.array(starts)[None], cost)[1].reshape(-1)[:some]
+            size[low + 1 : low + some + 1] = depth - choice
+            last[low + 1 : low + some + 1] = ending[np.arange(some), choice]
+        ends, end, sizes = [], len(codes), size.tolist()
+        while end:
+            ends.append(end)
+            end -= sizes[end]
+        ends = np.array(ends[::-1])
+        return self._spell_uncovered(codes[ends - size[ends]], last[ends])[0].astype(np.int32).tobytes()
+
+    @staticmethod
+    def _run(starts: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores at the last letters of each stretch, and the column of ``cost`` chosen at every letter.
+
+        ``starts`` holds, per start and stretch, the scores at the letters before it.
+        """
+        runs, stretches, depth = starts.shape
+        length = cost.shape[1]
+        best = np.empty((depth + length, runs, stretches), np.int64)
+        best[:depth] = starts.transpose(2, 0, 1)
+        choice = np.empty((runs, stretches, length), np.int16)
+        by_letter = np.ascontiguousarray(cost.transpose(1, 2, 0))
+        for i in range(length):
+            totals = best[i : i + depth] + by_letter[i][:, None]
+            best[i + depth] = totals.max(axis=0)
+            if runs == 1:
+                choice[:, :, i] = totals.argmax(axis=0)
+        return best[length:].transpose(1, 2, 0), choice
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of whole texts."""
         cut = [self.part.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = sorted(set().union(*cut) - self.known.keys(), key=len)
+        long = []
+        while new and len(new[-1]) >= LONG:
+            long.append(new.pop())
+            self.known[long[-1]] = self.solve_long(long[-1])
         while new:
             taken, size = 1, len(new[-1])
             while taken < len(new) and size + len(new[-1 - taken]) <= CHARACTERS_AT_ONCE:
@@ -217,7 +296,10 @@ class UnigramModel:
                 taken += 1
             self.known.update(zip(new[-taken:], self.solve(new[-taken:]), strict=True))
             del new[-taken:]
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in cut]
+        encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in cut]
+        for part in long:  # too large to remember
+            del self.known[part]
+        return encoded
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids."""

@@ -134,6 +134,18 @@ def test_unigram_pieces_are_those_of_the_library(unigram_file):
         assert model.decode(ids.tolist()) == (text or "").replace("▁", " ")
 
 
+def test_long_parts_get_the_pieces_of_the_plain_recursion(unigram_file):
+    model = unigram.UnigramModel.load(unigram_file)
+    draw = np.random.default_rng(6)
+    lengths = [1, 2, 511, 512, 513, 5000, unigram.STRETCH * unigram.SIDE_BY_SIDE, unigram.STRETCH * unigram.SIDE_BY_SIDE + 700]
+    parts = ["".join(draw.choice(list("abcdeé😀"), n)) for n in lengths] + ["a" * 9000, "😀" * 5000]
+    for part in parts:
+        assert model.solve_long(part) == model.solve([part])[0], len(part)
+    text = "x " + parts[5] + " y"
+    assert model.decode(model.encode([text])[0].tolist()) == text
+    assert all(len(p) < unigram.LONG for p in model.known)
+
+
 def test_unigram_columns_round_trip(spark, unigram_file):
     model = unigram.UnigramModel.load(unigram_file)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id int, text string, found string")
