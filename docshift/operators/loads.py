@@ -7,13 +7,16 @@ Each operator takes already-mapped rows (or a mapping function) and a table hand
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docshift.functions.columns import utc_day_number
 from docshift.operators.contracts import split_violations
-from docshift.sources.tables import with_generated_keys
+from docshift.session import checkpoint_root, new_work_folder
+from docshift.sources.tables import BATCH_COLUMN, remove_own_folder
 
 
 def load_with_progress(rows: DataFrame, target, batch_size: int | None = None, writers: int | None = None) -> int:
@@ -70,125 +73,105 @@ def balanced_ranges(df: DataFrame, instant: Column, pieces: int, accuracy: int =
     return staged.select(F.inline(ranges))
 
 
-def load_in_ranges(
-    tagged: DataFrame,
-    ranges: DataFrame,
-    target,
-    stage_path: str,
-    range_id: str = "range_id",
-) -> DataFrame:
-    """Load rows one range at a time and report rows loaded per range, plus rows in no range.
+def load_in_ranges(tagged: DataFrame, ranges: DataFrame, target, range_id: str = "range_id") -> DataFrame:
+    """Load every range's rows as a batch of its own and report rows loaded per range, plus rows in no range.
 
-    ``tagged`` holds mapped rows with a ``range_id`` column (see :func:`assign_ranges`). They are staged once,
-    partitioned by range, so each range's append reads only its own partition; rows with no range are counted in a
-    row with NULL range id and not loaded. Returns ``range_id, range_start, range_end, rows_loaded``.
+    ``tagged`` holds mapped rows with a ``range_id`` column (see :func:`assign_ranges`); rows without a range are counted
+    in a row with NULL range id and not loaded. Returns ``range_id, range_start, range_end, rows_loaded``.
 
-    Keys are generated once while staging (for a table that generates its own keys), so appending a range does
-    not rescan the table's key column.
+    A batched table takes all ranges in one job, which also counts the rows outside, so the input is read once. Any other
+    table gets one append per range.
     """
-    keyed = getattr(target, "keys_assigned_by_spark", False) and target.key is not None
-    if keyed:
-        tagged = with_generated_keys(tagged, target.max_key(), target.key)
-    tagged.write.mode("overwrite").partitionBy(range_id).parquet(stage_path)
-    staged = tagged.sparkSession.read.schema(tagged.schema).parquet(stage_path)
-    ids = [int(r[0]) for r in ranges.select(range_id).orderBy(range_id).collect()]
-    for rid in ids:
-        rows = staged.where(F.col(range_id) == rid).drop(range_id)
-        if keyed:
-            target.append_exact(rows)
-        else:
-            target.append(rows)
-    counts = staged.groupBy(range_id).agg(F.count(F.lit(1)).alias("_n"))
-    report = ranges.select(range_id, "range_start", "range_end").join(counts, range_id, "left")
-    in_ranges = report.select(range_id, "range_start", "range_end", F.coalesce(F.col("_n"), F.lit(0)).alias("rows_loaded"))
-    outside = counts.where(F.col(range_id).isNull()).select(
-        F.lit(None).cast("int").alias(range_id),
-        F.lit(None).cast("timestamp").alias("range_start"),
-        F.lit(None).cast("timestamp").alias("range_end"),
-        F.col("_n").alias("rows_loaded"),
+    spark = tagged.sparkSession
+    outside = Observation("docshift_outside_ranges")
+    if getattr(target, "batched", False):
+        last = target.last_batch()
+        counted = tagged.observe(outside, F.count_if(F.col(range_id).isNull()).alias("rows"))
+        target.load_batches(_as_batches(counted.where(F.col(range_id).isNotNull()), range_id, last))
+        counts = target.batch_counts(last).select((F.col(BATCH_COLUMN) - last).alias(range_id), F.col("count").alias("_n"))
+        checkpoint_root(spark)
+        counts = counts.checkpoint(eager=True)  # what this load added, whatever is loaded later
+        missed = int(outside.get["rows"])
+    else:
+        staged, folder = _stage_by_range(tagged, range_id)
+        per_range = {r[0]: r[1] for r in staged.groupBy(range_id).count().collect()}
+        missed = per_range.pop(None, 0)
+        for rid in sorted(per_range):
+            target.append(staged.where(F.col(range_id) == rid).drop(range_id))
+        remove_own_folder(spark, folder)
+        counts = spark.createDataFrame(list(per_range.items()), f"{range_id} int, _n bigint")
+    report = ranges.join(counts, range_id, "left").select(
+        F.col(range_id).cast("int").alias(range_id), "range_start", "range_end", F.coalesce("_n", F.lit(0)).cast("bigint").alias("rows_loaded")
     )
-    none_row = tagged.sparkSession.createDataFrame([(None, None, None, 0)], "range_id int, range_start timestamp, range_end timestamp, rows_loaded bigint")
-    outside = outside.unionByName(none_row).groupBy(range_id, "range_start", "range_end").agg(F.sum("rows_loaded").alias("rows_loaded"))
-    return in_ranges.unionByName(outside.select(range_id, "range_start", "range_end", F.col("rows_loaded").cast("bigint")))
+    return report.unionByName(spark.createDataFrame([(None, None, None, missed)], report.schema))
+
+
+def _stage_by_range(tagged: DataFrame, range_id: str) -> tuple[DataFrame, str]:
+    """``tagged`` written to a new folder with a part per range, so that loading a range reads that part only."""
+    folder = new_work_folder(tagged.sparkSession, "ranges")
+    tagged.write.partitionBy(range_id).parquet(folder)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(folder), folder
+
+
+def _as_batches(rows: DataFrame, range_id: str, last: int) -> DataFrame:
+    """``rows`` with the batch number of their range, counted on from the batch ``last``; range ids start at 1."""
+    too_low = F.raise_error(F.lit("range ids must be at least 1")).cast("int")
+    return rows.withColumn(BATCH_COLUMN, F.when(F.col(range_id) >= 1, (F.col(range_id) + last).cast("int")).otherwise(too_low)).drop(range_id)
 
 
 def retry_ranges(
     tagged: DataFrame,
     ranges: DataFrame,
     target,
-    stage_path: str,
     max_rounds: int = 3,
     range_id: str = "range_id",
-    write_hook: Callable[[int, int, DataFrame], DataFrame] | None = None,
+    write_hook: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Load range by range, recount what each range added, and reload ranges whose count is wrong.
+    """Load ranges, recount in the target what each range added, and reload ranges whose count is wrong.
 
-    Rows are staged once, partitioned by range. In each round every pending range is appended, then the rows each
-    range added are counted in the target; a range whose count differs from its staged count has those rows
-    removed and is loaded again in the next round, for at most ``max_rounds`` rounds in all.
-    ``write_hook(range_id, round, rows)`` may alter what is written, to rehearse failures. Returns
-    ``range_id, expected_rows, loaded_rows, rounds, status``.
+    A range whose count differs from its number of rows in ``tagged`` has the rows it added removed and is loaded again in
+    the next round, for at most ``max_rounds`` rounds in all. ``write_hook(round, rows)`` may alter what is written, to
+    rehearse failures. Returns ``range_id, expected_rows, loaded_rows, rounds, status``.
 
-    For a table whose keys Spark assigns, keys are generated once at staging, so a range's rows are found by key
-    and one grouped count verifies a whole round. For a table whose database assigns keys, each range's rows are
-    the keys between the high-water marks before and after its append.
+    A batched table takes a round's ranges in one job, and a range loaded again replaces its own folder. In any other table a
+    range's rows are the keys between the marks before and after its append, and removing them rewrites the table.
     """
-    spark = tagged.sparkSession
-    key = target.key
-    spark_keys = getattr(target, "keys_assigned_by_spark", False)
-    if spark_keys:
-        tagged = with_generated_keys(tagged, target.max_key(), key)
-    tagged.write.mode("overwrite").partitionBy(range_id).parquet(stage_path)
-    staged = spark.read.schema(tagged.schema).parquet(stage_path)
-    expected = {int(r[0]): int(r[1]) for r in staged.where(F.col(range_id).isNotNull()).groupBy(range_id).count().collect()}
-    ids = [int(r[0]) for r in ranges.select(range_id).orderBy(range_id).collect()]
-    rounds = {rid: 0 for rid in ids}
-    loaded = {rid: 0 for rid in ids}
-    bounds: dict[int, tuple[int, int]] = {}
-    pending = list(ids)
+    spark, batched = tagged.sparkSession, getattr(target, "batched", False)
+    if not batched:
+        tagged, folder = _stage_by_range(tagged, range_id)
+    expected = {r[0]: r[1] for r in tagged.where(F.col(range_id).isNotNull()).groupBy(range_id).count().collect()}
+    ids = sorted(r[0] for r in ranges.select(range_id).collect())
+    rounds, loaded = dict.fromkeys(ids, 1), dict.fromkeys(ids, 0)
+    last = target.last_batch() if batched else 0
+    marks: dict[int, tuple[int, int]] = {}
+    pending = [rid for rid in ids if rid in expected]
     for round_no in range(1, max_rounds + 1):
         if not pending:
             break
-        for rid in pending:
-            rounds[rid] = round_no
-            rows = staged.where(F.col(range_id) == rid).drop(range_id)
-            if write_hook is not None:
-                rows = write_hook(rid, round_no, rows)
-            if spark_keys:
-                target.append_exact(rows)
-            else:
-                before = target.append(rows)
-                bounds[rid] = (before, target.max_key())
-        if spark_keys:
-            staged_keys = staged.where(F.col(range_id).isin(pending)).select(key, range_id)
-            present = target.read().select(key).join(staged_keys, key, "inner")
-            counts = {int(r[0]): int(r[1]) for r in present.groupBy(range_id).count().collect()}
+        rows = tagged.where(F.col(range_id).isin(pending))
+        if write_hook is not None:
+            rows = write_hook(round_no, rows)
+        if batched:
+            target.load_batches(_as_batches(rows, range_id, last))
+            counts = {r[0] - last: r[1] for r in target.batch_counts(last).collect()}
         else:
-            counts = {
-                rid: target.read().where((F.col(key) > bounds[rid][0]) & (F.col(key) <= bounds[rid][1])).count()
-                for rid in pending
-            }
+            if marks:
+                added = [F.col(target.key).between(low + 1, high) for low, high in (marks[rid] for rid in pending)]
+                target.overwrite(target.read().where(~reduce(or_, added)), keep_keys=True)
+            for rid in pending:
+                marks[rid] = (target.append(rows.where(F.col(range_id) == rid).drop(range_id)), target.max_key())
+            counts = {rid: target.read().where(F.col(target.key).between(marks[rid][0] + 1, marks[rid][1])).count() for rid in pending}
         for rid in pending:
-            loaded[rid] = counts.get(rid, 0)
-        failed = [rid for rid in pending if loaded[rid] != expected.get(rid, 0)]
-        if failed and round_no < max_rounds:
-            if spark_keys:
-                doomed = staged.where(F.col(range_id).isin(failed)).select(key)
-                keep = target.read().join(doomed, key, "left_anti")
-            else:
-                inside = F.lit(False)
-                for rid in failed:
-                    inside = inside | ((F.col(key) > bounds[rid][0]) & (F.col(key) <= bounds[rid][1]))
-                keep = target.read().where(~inside)
-            target.overwrite(keep, keep_keys=True)
-            for rid in failed:
-                loaded[rid] = 0
-        pending = failed
+            rounds[rid], loaded[rid] = round_no, counts.get(rid, 0)
+        pending = [rid for rid in pending if loaded[rid] != expected[rid]]
+    if not batched:
+        remove_own_folder(spark, folder)
     results = [
-        (rid, expected.get(rid, 0), loaded[rid], rounds[rid], "complete" if loaded[rid] == expected.get(rid, 0) else "failed")
-        for rid in ids
+        (rid, expected.get(rid, 0), loaded[rid], rounds[rid], "failed" if rid in pending else "complete") for rid in ids
     ]
-    return spark.createDataFrame(results, "range_id int, expected_rows bigint, loaded_rows bigint, rounds int, status string")
+    return spark.createDataFrame(
+        results, "range_id int, expected_rows bigint, loaded_rows bigint, rounds int, status string"
+    )
 
 
 def stage_keys(target_rows: DataFrame, key: str, path: str) -> DataFrame:

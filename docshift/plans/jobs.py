@@ -28,10 +28,9 @@ from docshift.plans.rate_push import (
     item_rates,
     map_rate_pushes,
 )
-from docshift.session import checkpoint_root, table_path
+from docshift.session import table_path
 from docshift.sources.readers import scan_partitioned
 from docshift.sources.sinks import write_partitioned
-from docshift.sources.tables import remove_own_folder
 
 TRIAL_FRACTION = 0.01
 
@@ -215,42 +214,29 @@ def harmonise_target_codes(spark: SparkSession, target) -> DataFrame:
     return target.read().select("id", "hotel_id", *CODE_COLUMNS)
 
 
-def migrate_in_date_ranges(spark: SparkSession, folder: str, target, work: str, ranges: DataFrame | None = None) -> DataFrame:
-    """Load the documents one stay range at a time; report rows per range and rows in none.
+def _documents_by_range(spark: SparkSession, folder: str, ranges: DataFrame) -> DataFrame:
+    """The mapped documents with the id of the range that holds their stay instant."""
+    mapped = map_rate_pushes(read_documents(spark, folder), keep=("_id",))
+    return loads.assign_ranges(mapped, F.col("_id.a"), ranges).drop("_id")
+
+
+def migrate_in_date_ranges(spark: SparkSession, folder: str, target, ranges: DataFrame | None = None) -> DataFrame:
+    """Load the documents by stay range, each range as a batch of its own; report rows per range and rows in none.
 
     The ranges are ``load_ranges`` unless ``ranges`` is given (for example the ranges of
     :func:`docshift.plans.source_queries.plan_load_ranges`, which hold about equal numbers of documents).
     """
     if ranges is None:
         ranges = read_ranges(spark, folder)
-    ranges = ranges.select("range_id", "range_start", "range_end")
-    docs = read_documents(spark, folder)
-    tagged = loads.assign_ranges(map_rate_pushes(docs, keep=("_id",)), F.col("_id.a"), ranges).drop("_id")
-    stage = f"{work}/ranged-stage"
-    try:
-        report = loads.load_in_ranges(tagged, ranges, target, stage)
-        checkpoint_root(spark)
-        # The report is counted from the stage, so it is written out before the stage is removed.
-        return report.checkpoint(eager=True)
-    finally:
-        remove_own_folder(spark, stage)
+    return loads.load_in_ranges(_documents_by_range(spark, folder, ranges), ranges, target)
 
 
 def retry_failed_ranges(
-    spark: SparkSession,
-    folder: str,
-    target,
-    work: str,
-    write_hook: Callable[[int, int, DataFrame], DataFrame] | None = None,
+    spark: SparkSession, folder: str, target, write_hook: Callable[[int, DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Ranged load that recounts each range in the target and reloads a wrong range, at most three rounds."""
-    docs = read_documents(spark, folder)
-    tagged = loads.assign_ranges(map_rate_pushes(docs, keep=("_id",)), F.col("_id.a"), read_ranges(spark, folder)).drop("_id")
-    stage = f"{work}/retry-stage"
-    try:
-        return loads.retry_ranges(tagged, read_ranges(spark, folder), target, stage, 3, write_hook=write_hook)
-    finally:
-        remove_own_folder(spark, stage)
+    ranges = read_ranges(spark, folder)
+    return loads.retry_ranges(_documents_by_range(spark, folder, ranges), ranges, target, 3, write_hook=write_hook)
 
 
 def resume_interrupted_migration(spark: SparkSession, folder: str, target, work: str) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from docshift.session import checkpoint_root, session_with
 
@@ -61,6 +61,10 @@ def with_generated_keys(df: DataFrame, start_after: int, key: str = "id") -> Dat
 BUCKET_COLUMN = "key_bucket"
 """Folder column of a key-bucketed Parquet table: ``pmod(xxhash64(key), buckets)``."""
 
+BATCH_COLUMN = "load_batch"
+"""Folder column of a batched Parquet table: the number of the batch that loaded a row, 0 for rows of no batch."""
+
+
 class ParquetTable:
     """A table of Spark's catalogue, called ``name``, with its files below ``path`` and a generated bigint key column.
 
@@ -72,7 +76,10 @@ class ParquetTable:
     whole table. Every write is rebalanced on the bucket first: about one file per bucket, and a bucket holding a
     hot key is split across several writers rather than left to one task.
 
-    The bucket is an ordinary partition column, which Spark finds in the folder names.
+    With ``batched``, every load batch has a folder of its own, so one job loads many batches and a batch loaded again
+    replaces its own rows only (:meth:`load_batches`).
+
+    The bucket or batch is an ordinary partition column, which Spark finds in the folder names.
 
     One job may write to a table at a time. After a replacement the contents before it stay readable; folders
     replaced earlier are removed if this object wrote them.
@@ -89,6 +96,7 @@ class ParquetTable:
         bucket_by: str | None = None,
         buckets: int = 0,
         name: str | None = None,
+        batched: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -97,8 +105,12 @@ class ParquetTable:
         self.key = key
         if (bucket_by is None) != (buckets <= 0):
             raise ValueError("bucket_by and a positive number of buckets go together")
+        if batched and bucket_by is not None:
+            raise ValueError("a table is laid out by buckets or by batches, not both")
         self.bucket_by = bucket_by
         self.buckets = buckets
+        self.batched = batched
+        self.folder_column = BATCH_COLUMN if batched else BUCKET_COLUMN if bucket_by is not None else None
         self._replaced: list[str] = []
         self._written: set[str] = set()
 
@@ -115,10 +127,11 @@ class ParquetTable:
         before = self.live_folder()
         if before is None:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-            layout = f", {BUCKET_COLUMN} int) USING parquet PARTITIONED BY ({BUCKET_COLUMN}" if self.bucketed else ") USING parquet"
-            # Spark then finds the bucket folders itself instead of asking the catalogue for a list.
+            part = self.folder_column
+            layout = f", {part} int) USING parquet PARTITIONED BY ({part})" if part else ") USING parquet"
+            # Spark then finds the bucket and batch folders itself instead of asking the catalogue for a list.
             creator = session_with(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"})
-            creator.sql(f"CREATE TABLE {self.name} ({columns}{layout}{')' * self.bucketed} LOCATION '{folder}'")
+            creator.sql(f"CREATE TABLE {self.name} ({columns}{layout} LOCATION '{folder}'")
         else:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.name)
@@ -157,18 +170,23 @@ class ParquetTable:
         return int(row[0]) if row and row[0] is not None else 0
 
     def _write(
-        self, rows: DataFrame, folder: str, batch_size: int | None = None, writers: int | None = None, replace_buckets: bool = False
+        self, rows: DataFrame, folder: str, batch_size: int | None = None, writers: int | None = None, replace_folders: bool = False
     ) -> None:
         df = conform(rows, self.schema)
+        part = self.folder_column
         if self.bucketed:
-            df = df.withColumn(BUCKET_COLUMN, self.bucket_of(F.col(self.bucket_by))).hint("rebalance", BUCKET_COLUMN)
+            df = df.withColumn(part, self.bucket_of(F.col(self.bucket_by)))
+        if self.batched:
+            df = conform(rows, StructType([*self.schema.fields, StructField(part, IntegerType())])).fillna(0, [part])
+        if part:
+            df = df.hint("rebalance", part)
         if writers is not None:
-            df = df.repartition(writers, *[BUCKET_COLUMN] * self.bucketed)
+            df = df.repartition(writers, *[part] * bool(part))
         w = df.write.mode("append")
-        if replace_buckets:
+        if replace_folders:
             w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if self.bucketed:
-            w = w.partitionBy(BUCKET_COLUMN)
+        if part:
+            w = w.partitionBy(part)
         if batch_size is not None:
             w = w.option("maxRecordsPerFile", str(batch_size))
         w.parquet(folder)
@@ -232,9 +250,39 @@ class ParquetTable:
         if folder is None:
             self._write_new(rows)
         else:
-            self._write(rows, folder, replace_buckets=True)
+            self._write(rows, folder, replace_folders=True)
             self.spark.catalog.refreshTable(self.name)
 
+    def last_batch(self) -> int:
+        """The highest batch number in use, 0 if there is none."""
+        if not self.batched:
+            raise ValueError("last_batch needs a batched table")
+        if not self.exists():
+            return 0
+        return self.spark.table(self.name).agg(F.max(BATCH_COLUMN)).first()[0] or 0
+
+    def load_batches(self, rows: DataFrame) -> None:
+        """Load the batches that ``rows`` names in the column ``load_batch``, in one job, with new keys.
+
+        What such a batch loaded before goes; all other rows stay where they are. Spark swaps a batch's folder only once
+        every task has written, so a failing task changes nothing.
+        """
+        if not self.batched:
+            raise ValueError("load_batches needs a batched table")
+        keyed = self._with_new_keys(rows, self.max_key())
+        folder = self.live_folder()
+        if folder is None:
+            self._write_new(keyed)
+        else:
+            self._write(keyed, folder, replace_folders=True)
+            self.spark.catalog.refreshTable(self.name)
+
+    def batch_counts(self, after: int) -> DataFrame:
+        """``load_batch, count`` of the batches numbered above ``after``; no other folder is read."""
+        if not self.exists():
+            return self.spark.createDataFrame([], f"{BATCH_COLUMN} int, count bigint")
+        return self.spark.table(self.name).where(F.col(BATCH_COLUMN) > after).groupBy(BATCH_COLUMN).count()
+
     def save_snapshot(self, folder: str) -> None:
         """Write every row, keys included, to a new folder in the table's own layout."""
         self._write(self.read(), folder)

@@ -84,21 +84,72 @@ def test_repair_removes_copies_keeping_smallest_id(spark, target):
     assert repaired.where(F.col("id") >= 10_000_000).count() == 0
 
 
-def test_retry_reloads_a_range_whose_write_lost_rows(spark, sf_small, target, scratch):
-    def lose_rows_once(range_id, round_no, rows):
-        return rows.limit(1) if range_id == 5 and round_no == 1 else rows
+@pytest.fixture(params=[False, True], ids=["one folder", "batched"])
+def ranged_target(request, spark, scratch, sf_small):
+    table = ParquetTable(spark, os.path.join(scratch, "ranged"), TARGET_SCHEMA, batched=request.param)
+    table.append_exact(read_target(spark, sf_small))
+    return table
+
+
+def _documents_with_a_range(spark, sf_small):
+    ranges = spark.read.parquet(os.path.join(sf_small, "load_ranges.parquet")).collect()
+    docs = map_rate_pushes(read_documents(spark, sf_small), keep=("_id",)).collect()
+    return [r for r in docs if r["_id"].a is not None and _place(r["_id"].a, ranges)]
+
+
+def _texts(rows):
+    return Counter(str([r[c] for c in KEYED_COLUMNS]) for r in rows)
 
-    report = {r.range_id: r for r in jobs.retry_failed_ranges(spark, sf_small, target, scratch, write_hook=lose_rows_once).collect()}
+
+def test_retry_reloads_a_range_whose_write_lost_rows(spark, sf_small, ranged_target):
+    before = ranged_target.read().collect()
+
+    def lose_rows_once(round_no, rows):
+        return rows.where("range_id != 5 or source_key % 2 = 0") if round_no == 1 else rows
+
+    report = {r.range_id: r for r in jobs.retry_failed_ranges(spark, sf_small, ranged_target, lose_rows_once).collect()}
     assert all(r.status == "complete" for r in report.values())
     assert report[5].rounds == 2 and report[1].rounds == 1
     assert all(r.loaded_rows == r.expected_rows for r in report.values())
-
-
-def test_ranges_cover_each_document_once(spark, sf_small, target, scratch):
-    report = jobs.migrate_in_date_ranges(spark, sf_small, target, scratch)
+    after = ranged_target.read().collect()
+    assert len({r.id for r in after}) == len(after)
+    assert {r.id for r in before} <= {r.id for r in after}
+    assert _texts(after) == _texts(before) + _texts(_documents_with_a_range(spark, sf_small))
+
+
+def test_a_range_that_never_loads_whole_is_reported_as_failed(spark, sf_small, ranged_target):
+    def always_lose_rows(_, rows):
+        return rows.where("range_id != 5 or source_key % 2 = 0")
+
+    report = {r.range_id: r for r in jobs.retry_failed_ranges(spark, sf_small, ranged_target, always_lose_rows).collect()}
+    assert [rid for rid, r in report.items() if r.status == "failed"] == [5]
+    assert report[5].rounds == 3 and 0 < report[5].loaded_rows < report[5].expected_rows
+
+
+def test_a_batch_loaded_again_leaves_all_other_files_alone(spark, scratch):
+    table = ParquetTable(spark, os.path.join(scratch, "batches"), StructType.fromDDL("id long, v string"), batched=True)
+    assert table.last_batch() == 0
+    table.append(spark.createDataFrame([("old",)], "v string"))
+    table.load_batches(spark.createDataFrame([("a", 1), ("b", 2), ("c", 2)], "v string, load_batch int"))
+    files = {r[0] for r in spark.table(table.name).where("load_batch != 2").select(F.input_file_name()).collect()}
+    table.load_batches(spark.createDataFrame([("d", 2)], "v string, load_batch int"))
+    assert sorted(r.v for r in table.read().collect()) == ["a", "d", "old"]
+    assert {r[0] for r in spark.table(table.name).where("load_batch != 2").select(F.input_file_name()).collect()} == files
+    assert table.last_batch() == 2 and table.batch_counts(1).collect() == [(2, 1)]
+    with pytest.raises(ValueError):
+        ParquetTable(spark, table.path, table.schema, bucket_by="v", buckets=2, batched=True)
+
+
+def test_ranges_cover_each_document_once(spark, sf_small, ranged_target):
+    before = ranged_target.read().collect()
+    report = jobs.migrate_in_date_ranges(spark, sf_small, ranged_target)
+    again = jobs.migrate_in_date_ranges(spark, sf_small, ranged_target).collect()
     docs = spark.read.parquet(os.path.join(sf_small, "rate_push_docs.parquet")).count()
     assert report.agg(F.sum("rows_loaded")).first()[0] == docs
     assert report.where(F.col("range_id").isNull()).count() == 1
+    assert sorted(map(str, report.collect())) == sorted(map(str, again))
+    loaded = _texts(_documents_with_a_range(spark, sf_small))
+    assert _texts(ranged_target.read().collect()) == _texts(before) + loaded + loaded
 
 
 def test_snapshot_restore_round_trip(spark, sf_small, target, scratch):
@@ -252,7 +303,7 @@ def test_balanced_ranges_of_only_nulls_or_one_piece(spark):
     assert only.range_end > max(r.t for r in some.collect())
 
 
-def test_planned_ranges_count_every_document_and_drive_a_ranged_load(spark, sf_small, target, scratch):
+def test_planned_ranges_count_every_document_and_drive_a_ranged_load(spark, sf_small, target):
     planned = plan_load_ranges(spark, sf_small, pieces=8)
     rows = planned.collect()
     ranges = sorted((r for r in rows if r.range_id is not None), key=lambda r: r.range_id)
@@ -260,7 +311,7 @@ def test_planned_ranges_count_every_document_and_drive_a_ranged_load(spark, sf_s
     want = Counter(_place(d.a, ranges)[0] if d.a is not None else None for d in docs)
     assert {r.range_id: r.documents for r in rows} == {k: want.get(k, 0) for k in [r.range_id for r in rows]}
     assert sum(r.documents for r in rows) == len(docs)
-    report = jobs.migrate_in_date_ranges(spark, sf_small, target, scratch, ranges=planned.where(F.col("range_id").isNotNull()))
+    report = jobs.migrate_in_date_ranges(spark, sf_small, target, ranges=planned.where(F.col("range_id").isNotNull()))
     assert {r.range_id: r.rows_loaded for r in report.collect()} == {r.range_id: r.documents for r in rows}
 
 
