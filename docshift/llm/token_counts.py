@@ -1,9 +1,10 @@
 """Token counts of whole texts without materialising token ids.
 
 No piece of the vocabulary continues over a space that follows another character, so a text's pieces are those of its
-pre-tokens (a run of spaces with the characters after it). Each task encodes a pre-token once, when it first meets it,
-and adds up count times frequency per document; ids are never kept. The join of pre-token counts to frequencies
-happens inside the task because a table of all (document, pre-token) pairs would be larger than the texts.
+pre-tokens (a run of spaces with the characters after it). Every text is reduced to its pre-tokens' frequencies, every distinct
+pre-token is encoded once, and the number of its pieces is joined to the frequencies and summed per document.
+
+Most frequencies belong to a few thousand common pre-tokens. These are broadcast, so only rare ones are shuffled.
 
 Defined results: a null or empty text has no tokens; repeated rows are counted each on their own.
 """
@@ -16,16 +17,20 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docshift.llm.common import read_table
+from docshift.llm.common import keep_table, read_table
 
 SPACE = "▁"
 PRE_TOKEN = re.compile(" +[^ ]+| +$")
-#: Distinct pre-tokens a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+#: A pre-token with at least this share of all frequencies is common: there are at most 50,000 of them.
+COMMON = 1 / 50_000
+#: Bytes up to which a pre-token is its own join key; a longer one is joined by its digest, so the broadcast stays below 10 MB.
+KEY_BYTES = 64
 
 
 def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
@@ -36,56 +41,64 @@ def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
         raise ValueError("the model has pieces that run on into the next word")
 
 
-class PieceCounter:
-    """Counts pieces, once per distinct pre-token."""
-
-    def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
-        self.model = model
-        self.known: dict[str, int] = {}
-
-    def _learn(self, new: list[str]) -> None:
-        # The model puts one space before what it encodes, so the pre-token's first space is left out. Spaces alone
-        # are encoded behind a character, which is not counted.
-        blank = [p for p in new if not p.strip(" ")]
-        words = [p for p in new if p.strip(" ")]
-        self.known.update(zip(words, map(len, self.model.encode([p[1:] for p in words], num_threads=1)), strict=True))
-        dot = len(self.model.encode("."))
-        self.known.update((p, len(self.model.encode("." + p)) - dot) for p in blank)
-
-    def count(self, text: str | None) -> int:
-        """Number of pieces of a whole text."""
-        if not text:
-            return 0
-        frequencies = Counter(PRE_TOKEN.findall(" " + text.replace(SPACE, " ")))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := [p for p in frequencies if p not in self.known]:
-            self._learn(new)
-        return sum(self.known[p] * n for p, n in frequencies.items())
-
-
-def token_count(model_path: str) -> Callable[[Column], Column]:
-    """A column function: text -> number of tokens. The model file is read here and sent along with the tasks."""
+def pre_token_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch's last column, the texts, by their distinct pre-tokens and how often each occurs."""
+    for batch in batches:
+        words, counts, ends = [], [], [0]
+        for text in batch.column(batch.num_columns - 1).to_pylist():
+            if text:
+                found = Counter(PRE_TOKEN.findall(" " + text.replace(SPACE, " ")))
+                words.extend(found.keys())
+                counts.extend(found.values())
+            ends.append(len(words))
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t)) for x, t in ((words, pa.string()), (counts, pa.int64()))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], [*batch.schema.names[:-1], "words", "counts"])
+
+
+def piece_count(model_path: str) -> Callable[[Column], Column]:
+    """A column function: pre-token -> number of pieces. The model file is read here and sent along with the tasks."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     check_pieces(model)
     content = model.serialized_model_proto()
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(sentencepiece.SentencePieceProcessor(model_proto=content))
-        for texts in batches:
-            yield pd.Series([counter.count(t) for t in texts], dtype="int64")
+        model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        dot = len(model.encode("."))
+        for words in batches:
+            # The model puts one space before what it encodes, so the pre-token's first space is left out. Spaces alone
+            # are encoded behind a character, which is not counted.
+            blank = words.str.strip(" ") == ""
+            encoded = model.encode([("." + w if b else w[1:]) for w, b in zip(words, blank, strict=True)], num_threads=1)
+            yield pd.Series([len(e) for e in encoded], words.index, "int64") - dot * blank
 
     return count
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """doc_id, n_bytes, n_tokens and whether the text is longer than ``limit`` tokens, one row per document."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_count(model_path)("text").alias("n_tokens")
-    )
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    # The row number tells repeated rows apart. It is written, so it stays the same when a task is run again.
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text")
+    schema = StructType([*texts.schema.fields[:-1], *StructType.fromDDL("words array<string>, counts array<long>").fields])
+    documents = keep_table(texts.mapInArrow(pre_token_frequencies, schema), "pre-token-frequencies")
+
+    key = F.when(F.octet_length("word") <= KEY_BYTES, F.col("word")).otherwise(F.sha2("word", 256)).alias("key")
+    distinct = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    pieces = keep_table(distinct.select(key, "count", piece_count(model_path)("word").alias("pieces")), "pre-tokens")
+    total = pieces.agg(F.sum("count")).first()[0] or 0
+    is_common = F.col("count") >= total * COMMON
+
+    row = ["row", "doc_id", "n_bytes"]
+    pairs = documents.select(*row, F.inline_outer(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
+    pairs = pairs.toDF(*row, "word", "n").select(*row, key, "n")
+    looked_up = pairs.join(F.broadcast(pieces.where(is_common).select("key", "pieces")), "key", "left")
+    # A document without a pre-token has one pair without a key.
+    common = looked_up.where("pieces is not null or key is null")
+    rare = looked_up.where("pieces is null and key is not null").drop("pieces").join(pieces.where(~is_common).drop("count"), "key")
+    tokens = F.coalesce(F.sum(F.col("n") * F.col("pieces")), F.lit(0)).alias("n_tokens")
+    counted = common.unionByName(rare).groupBy(*row).agg(tokens)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def count_document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,9 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert both / said > 0.85 and both / true > 0.75
 
 
-def test_token_counts_are_those_of_the_library(spark):
+@pytest.mark.parametrize("common", [token_counts.COMMON, 0.15, 2])
+def test_token_counts_are_those_of_the_library(spark, monkeypatch, common):
+    monkeypatch.setattr(token_counts, "COMMON", common)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id int, text string, n_tokens string")
@@ -88,6 +90,8 @@ def test_token_counts_are_those_of_the_library(spark):
         assert (found[i]["n_tokens"], found[i]["over_limit"]) == (n, n > 100), text
         assert found[i]["n_bytes"] == len((text or "").encode())
     assert token_counts.count_tokens(docs.limit(0), path).collect() == []
+    repeated = token_counts.count_tokens(docs.unionByName(docs).withColumn("doc_id", F.lit(None).cast("int")), path).collect()
+    assert sorted(r["n_tokens"] for r in repeated) == sorted(2 * [r["n_tokens"] for r in found.values()])
 
 
 def _field(number: int, content: bytes | int | float) -> bytes:
