@@ -1,16 +1,17 @@
 """Token counts of whole texts without materialising token ids.
 
 No piece of the vocabulary continues over a space that follows another character, so a text's pieces are those of its
-pre-tokens (a run of spaces with the characters after it). Every text is reduced to its pre-tokens' frequencies, every distinct
-pre-token is encoded once, and the number of its pieces is joined to the frequencies and summed per document.
+pre-tokens (a run of spaces with the characters after it). Every distinct pre-token of all texts is encoded once; the number of
+its pieces is joined to the frequencies of the pre-tokens in each document and summed.
 
-Most frequencies belong to a few thousand common pre-tokens. These are broadcast, so only rare ones are shuffled.
+The commonest pre-tokens are broadcast and added up where the text is read, so only the frequencies of rare ones are shuffled.
 
 Defined results: a null or empty text has no tokens; repeated rows are counted each on their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +29,12 @@ from docshift.llm.common import keep_table, read_table
 
 SPACE = "▁"
 PRE_TOKEN = re.compile(" +[^ ]+| +$")
-#: A pre-token with at least this share of all frequencies is common: there are at most 50,000 of them.
-COMMON = 1 / 50_000
-#: Bytes up to which a pre-token is its own join key; a longer one is joined by its digest, so the broadcast stays below 10 MB.
-KEY_BYTES = 64
+#: So many of the commonest pre-tokens are broadcast.
+COMMON = 100_000
+#: Characters up to which a pre-token is its own join key; a longer one is joined by its digest, so the broadcast stays below 26 MB.
+KEY_LENGTH = 64
+#: Distinct pre-tokens a task gathers before it passes them on, and texts whose rare pre-tokens it holds at once.
+GATHERED, TEXTS_AT_ONCE = 200_000, 500
 
 
 def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
@@ -41,18 +45,46 @@ def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
         raise ValueError("the model has pieces that run on into the next word")
 
 
-def pre_token_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's last column, the texts, by their distinct pre-tokens and how often each occurs."""
+def pre_tokens(text: pa.StringScalar) -> list[str]:
+    """The pre-tokens of a text, repeats included."""
+    return PRE_TOKEN.findall(" " + text.as_py().replace(SPACE, " ")) if text.is_valid and len(text.as_buffer()) else []
+
+
+def gather_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts -> pre-tokens with their frequencies; a pre-token may come again in a later batch."""
+    found: Counter[str] = Counter()
     for batch in batches:
-        words, counts, ends = [], [], [0]
-        for text in batch.column(batch.num_columns - 1).to_pylist():
-            if text:
-                found = Counter(PRE_TOKEN.findall(" " + text.replace(SPACE, " ")))
-                words.extend(found.keys())
-                counts.extend(found.values())
-            ends.append(len(words))
-        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t)) for x, t in ((words, pa.string()), (counts, pa.int64()))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], [*batch.schema.names[:-1], "words", "counts"])
+        for text in batch.column(0):
+            found.update(pre_tokens(text))
+            if len(found) >= GATHERED:
+                yield pa.record_batch({"word": pa.array(found.keys(), pa.string()), "count": pa.array(found.values(), pa.int64())})
+                found = Counter()
+    yield pa.record_batch({"word": pa.array(found.keys(), pa.string()), "count": pa.array(found.values(), pa.int64())})
+
+
+def add_up_common(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replace the last column, the texts, by the pieces of their common pre-tokens and the frequencies of all others."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = common.value
+        for part in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            sums, keys, counts, ends = [], [], [], [0]
+            for text in part.column(part.num_columns - 1):
+                known = 0
+                for word, n in Counter(pre_tokens(text)).items():
+                    key = word if len(word) <= KEY_LENGTH else hashlib.sha256(word.encode()).hexdigest()
+                    if key in pieces:
+                        known += n * pieces[key]
+                    else:
+                        keys.append(key)
+                        counts.append(n)
+                sums.append(known)
+                ends.append(len(keys))
+            rare = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), a) for a in (pa.array(keys, pa.string()), pa.array(counts, pa.int64()))]
+            names = [*part.schema.names[:-1], "common", "keys", "counts"]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(sums, pa.int64()), *rare], names)
+
+    return add_up
 
 
 def piece_count(model_path: str) -> Callable[[Column], Column]:
@@ -77,28 +109,22 @@ def piece_count(model_path: str) -> Callable[[Column], Column]:
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """doc_id, n_bytes, n_tokens and whether the text is longer than ``limit`` tokens, one row per document."""
+    key = F.when(F.length("word") <= KEY_LENGTH, F.col("word")).otherwise(F.sha2("word", 256)).alias("key")
+    distinct = docs.select("text").mapInArrow(gather_pre_tokens, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    pieces = keep_table(distinct.select(key, "count", piece_count(model_path)("word").alias("pieces")), "pre-tokens")
+    commonest = pieces.orderBy(F.desc("count"), "key").limit(COMMON).select("key", "pieces").toArrow()
+    common = docs.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in commonest.columns), strict=True)))
+
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     # The row number tells repeated rows apart. It is written, so it stays the same when a task is run again.
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text")
-    schema = StructType([*texts.schema.fields[:-1], *StructType.fromDDL("words array<string>, counts array<long>").fields])
-    documents = keep_table(texts.mapInArrow(pre_token_frequencies, schema), "pre-token-frequencies")
+    added = StructType.fromDDL("common long, keys array<string>, counts array<long>")
+    counted = keep_table(texts.mapInArrow(add_up_common(common), StructType([*texts.schema.fields[:-1], *added.fields])), "token-counts")
 
-    key = F.when(F.octet_length("word") <= KEY_BYTES, F.col("word")).otherwise(F.sha2("word", 256)).alias("key")
-    distinct = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    pieces = keep_table(distinct.select(key, "count", piece_count(model_path)("word").alias("pieces")), "pre-tokens")
-    total = pieces.agg(F.sum("count")).first()[0] or 0
-    is_common = F.col("count") >= total * COMMON
-
-    row = ["row", "doc_id", "n_bytes"]
-    pairs = documents.select(*row, F.inline_outer(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
-    pairs = pairs.toDF(*row, "word", "n").select(*row, key, "n")
-    looked_up = pairs.join(F.broadcast(pieces.where(is_common).select("key", "pieces")), "key", "left")
-    # A document without a pre-token has one pair without a key.
-    common = looked_up.where("pieces is not null or key is null")
-    rare = looked_up.where("pieces is null and key is not null").drop("pieces").join(pieces.where(~is_common).drop("count"), "key")
-    tokens = F.coalesce(F.sum(F.col("n") * F.col("pieces")), F.lit(0)).alias("n_tokens")
-    counted = common.unionByName(rare).groupBy(*row).agg(tokens)
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    frequencies = counted.select("row", F.inline(F.arrays_zip("keys", "counts"))).toDF("row", "key", "n")
+    rare = frequencies.join(pieces, "key").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rare"))
+    n_tokens = (F.col("common") + F.coalesce("rare", F.lit(0))).alias("n_tokens")
+    return counted.join(rare, "row", "left").select("doc_id", "n_bytes", n_tokens).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def count_document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert both / said > 0.85 and both / true > 0.75
 
 
-@pytest.mark.parametrize("common", [token_counts.COMMON, 0.15, 2])
+@pytest.mark.parametrize("common", [token_counts.COMMON, 5, 0])
 def test_token_counts_are_those_of_the_library(spark, monkeypatch, common):
     monkeypatch.setattr(token_counts, "COMMON", common)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
