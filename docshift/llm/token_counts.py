@@ -30,11 +30,11 @@ from docshift.llm.common import keep_table, read_table
 SPACE = "▁"
 PRE_TOKEN = re.compile(" +[^ ]+| +$")
 #: So many of the commonest pre-tokens are broadcast.
-COMMON = 100_000
-#: Characters up to which a pre-token is its own join key; a longer one is joined by its digest, so the broadcast stays below 26 MB.
+COMMON = 200_000
+#: Characters up to which a pre-token is its own join key; a longer one is joined by its digest, so the broadcast stays below 52 MB.
 KEY_LENGTH = 64
 #: Distinct pre-tokens a task gathers before it passes them on, and texts whose rare pre-tokens it holds at once.
-GATHERED, TEXTS_AT_ONCE = 200_000, 500
+GATHERED, TEXTS_AT_ONCE = 500_000, 500
 
 
 def check_pieces(model: sentencepiece.SentencePieceProcessor) -> None:
