@@ -207,6 +207,18 @@ FULL_PRECISION_JSON = {
 }
 
 
+ROW_KEY = ["_hash", "_row"]
+"""Names of the columns that :func:`row_key` makes."""
+
+
+def row_key(columns: Sequence[str]) -> list[Column]:
+    """A whole row as join columns: the hash of its values, then the values themselves.
+
+    NULLs are equal here. Joins that sort compare the hashes, and whole rows, which is slow, only where those are equal.
+    """
+    return [F.xxhash64(*columns).alias(ROW_KEY[0]), F.struct(*columns).alias(ROW_KEY[1])]
+
+
 def value_fingerprint(*values: Column) -> Column:
     """A 128-bit fingerprint (hex) of nested values: md5 of their full-precision JSON text.
 

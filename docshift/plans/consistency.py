@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import utc_date
+from docshift.functions.columns import ROW_KEY, row_key, utc_date
 from docshift.operators import reconcile
 from docshift.operators.contracts import violation_reasons
 from docshift.plans.common import read_contract, read_documents, read_target
@@ -159,14 +159,14 @@ def partially_loaded_pushes(spark: SparkSession, folder: str) -> DataFrame:
     A push is the documents sharing a transaction id. A document is loaded if the target holds a row with its key and that id, or
     a row without a key that equals one of its mapped rows.
     """
-    push, row = "rate_push_transaction_id", F.struct(*MAPPED_COLUMNS).alias("_row")
+    push, row = "rate_push_transaction_id", row_key(MAPPED_COLUMNS)
     target = read_target(spark, folder).where(F.col(push).isNotNull())
     keyed = target.where("source_key is not null").select(push, "source_key").distinct().withColumn("_keyed", F.lit(True))
-    keyless = target.where("source_key is null").select(row).distinct().withColumn("_equal", F.lit(True))
+    keyless = target.where("source_key is null").select(*row).distinct().withColumn("_equal", F.lit(True))
     mapped = map_rate_pushes(read_documents(spark, folder)).where(F.col(push).isNotNull() & F.col("source_key").isNotNull())
     documents = (
-        mapped.select(push, "source_key", row)
-        .join(keyless, "_row", "left")
+        mapped.select(push, "source_key", *row)
+        .join(keyless, ROW_KEY, "left")
         .groupBy(push, "source_key")
         .agg(F.max("_equal").alias("_equal"))
         .join(keyed, [push, "source_key"], "left")
