@@ -203,14 +203,19 @@ def harmonise_target_codes(spark: SparkSession, target) -> DataFrame:
     spellings = rows.select(F.inline(entries)).where("spelling is not null").groupBy("column", "spelling").count()
     chosen = spellings.groupBy("column", F.lower("spelling").alias("code")).agg(
         F.min_by("spelling", F.struct(-F.col("count"), F.col("spelling"))).alias("chosen")
-    )
+    ).persist()
     digits = F.regexp_replace(bare["hotel_id"], "^(?i:ho)*-?", "")
     rows = rows.withColumn("hotel_id", F.when(digits.rlike(r"^[0-9]+\z"), digits).otherwise(F.col("hotel_id")))
-    for c in CODE_COLUMNS:
-        # Few codes as a rule: Spark broadcasts them if they are small, and splits a frequent code's rows if not.
-        found = chosen.where(F.col("column") == c).select(F.col("code").alias("_code"), F.col("chosen").alias("_chosen"))
-        rows = rows.join(found, F.lower(bare[c]) == F.col("_code"), "left").withColumn(c, F.col("_chosen")).drop("_code", "_chosen")
-    target.overwrite(rows, keep_keys=True)
+    try:
+        # Few codes as a rule. Counting them first tells Spark their size: it then broadcasts them and leaves the target's rows
+        # where they are, instead of gathering those of a frequent code. Only codes too many to broadcast cost a shuffle.
+        chosen.count()
+        for c in CODE_COLUMNS:
+            found = chosen.where(F.col("column") == c).select(F.col("code").alias("_code"), F.col("chosen").alias("_chosen"))
+            rows = rows.join(found, F.lower(bare[c]) == F.col("_code"), "left").withColumn(c, F.col("_chosen")).drop("_code", "_chosen")
+        target.overwrite(rows, keep_keys=True)
+    finally:
+        chosen.unpersist()
     return target.read().select("id", "hotel_id", *CODE_COLUMNS)
 
 

@@ -58,3 +58,23 @@ def test_partial_pushes_compare_whole_rows_by_hash_first(spark, folder, no_broad
     found = consistency.partially_loaded_pushes(spark, folder)
     assert [tuple(r) for r in found.collect()] == [("T1", 4, 3, [4])]
     assert _compares_hashes_first(found)
+
+
+class WatchedTable(ParquetTable):
+    """A table that notes how the rows replacing its contents are computed."""
+
+    def overwrite(self, rows, keep_keys=False):
+        self.plan = _plan(rows)
+        super().overwrite(rows, keep_keys)
+
+
+def test_few_codes_leave_the_rows_of_a_large_target_in_place(spark, scratch):
+    target = WatchedTable(spark, os.path.join(scratch, "t"), TARGET_SCHEMA)
+    target.append(spark.range(20_000).selectExpr("uuid() rate_push_transaction_id", "if(id % 3 = 0, 'web ', 'WEB') target_id", "'STD' room_type_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16384")
+    try:
+        rows = jobs.harmonise_target_codes(spark, target).groupBy("target_id", "room_type_id", "hotel_currency_code").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [tuple(r) for r in rows] == [("WEB", "STD", None, 20_000)]
+    assert "BroadcastHashJoin" in target.plan and "SortMergeJoin" not in target.plan
