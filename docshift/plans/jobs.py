@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docshift.functions.columns import ROW_KEY, row_key
 from docshift.functions.documents import is_json_object, parse_documents
 from docshift.operators import loads
 from docshift.operators.contracts import convert_text_rows, split_violations
@@ -124,24 +125,25 @@ def load_flat_export(spark: SparkSession, folder: str, target, quarantine_path:
     return loaded.select("line_no", *MAPPED_COLUMNS)
 
 
+def source_key_candidates(mapped: DataFrame, keyless: DataFrame) -> DataFrame:
+    """``id, candidates, source_key`` per row of ``keyless``: how many keys map to exactly its values, and the key if only one does."""
+    row = row_key(MAPPED_COLUMNS)
+    found = mapped.groupBy(*row).agg(F.count_distinct("source_key").alias("candidates"), F.min("source_key").alias("_key"))
+    return keyless.select("id", *row).join(found, ROW_KEY, "left").select(
+        "id",
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_key")).alias("source_key"),
+    )
+
+
 def backfill_source_keys(spark: SparkSession, folder: str, target, work: str) -> DataFrame:
     """Give target rows without a source key the key of the only document that maps to them.
 
     Returns ``id, candidates, source_key`` per such row: the number of document keys mapping to exactly its values, and the
     key if there is one only. All other rows and columns stay as they are.
     """
-    row = F.struct(*MAPPED_COLUMNS)
-    found = (
-        map_rate_pushes(read_documents(spark, folder))
-        .groupBy(row.alias("_row"))
-        .agg(F.count_distinct("source_key").alias("candidates"), F.min("source_key").alias("_key"))
-    )
-    keyless = target.read().where(F.col("source_key").isNull()).select("id", row.alias("_row"))
-    report = keyless.join(found, "_row", "left").select(
-        "id",
-        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("_key")).alias("source_key"),
-    )
+    keyless = target.read().where(F.col("source_key").isNull())
+    report = source_key_candidates(map_rate_pushes(read_documents(spark, folder)), keyless)
     report.write.mode("errorifexists").parquet(f"{work}/source-keys")
     report = spark.read.parquet(f"{work}/source-keys")
     keys = report.where(F.col("source_key").isNotNull()).select("id", F.col("source_key").alias("_found"))

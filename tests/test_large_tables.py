@@ -78,3 +78,9 @@ def test_few_codes_leave_the_rows_of_a_large_target_in_place(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [tuple(r) for r in rows] == [("WEB", "STD", None, 20_000)]
     assert "BroadcastHashJoin" in target.plan and "SortMergeJoin" not in target.plan
+
+
+def test_source_keys_are_found_by_hash_first(spark, folder, no_broadcasts):
+    found = jobs.source_key_candidates(map_rate_pushes(read_documents(spark, folder)), read_target(spark, folder).where("source_key is null"))
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 2), (3, 1, 3)]
+    assert _compares_hashes_first(found)
