@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshift.functions.columns import canonical_text, month_start, struct_as_json
+from docshift.functions.columns import ROW_KEY, canonical_text, month_start, row_key, struct_as_json
 
 
 def _tagged(expected: DataFrame, actual: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -247,9 +247,9 @@ def altered_columns(
     with many versions and many target rows makes no pairs of them.
     """
     keyed = target.where(F.col(key).isNotNull())
-    row = F.struct(key, *columns).alias("_row")
+    row = row_key([key, *columns])
     versions = source.where(F.col(key).isNotNull()).select(key, *columns).distinct()
-    suspects = keyed.withColumn("_row", row).join(versions.select(row), "_row", "left_anti").drop("_row")
+    suspects = keyed.select("*", *row).join(versions.select(*row), ROW_KEY, "left_anti").drop(*ROW_KEY)
     kinds = {f.name: f.dataType.typeName() for f in target.schema.fields}
 
     def values(df: DataFrame, reach: int, *keep: str) -> DataFrame:

@@ -84,3 +84,9 @@ def test_source_keys_are_found_by_hash_first(spark, folder, no_broadcasts):
     found = jobs.source_key_candidates(map_rate_pushes(read_documents(spark, folder)), read_target(spark, folder).where("source_key is null"))
     assert sorted(map(tuple, found.collect())) == [(2, 1, 2), (3, 1, 3)]
     assert _compares_hashes_first(found)
+
+
+def test_altered_rows_are_found_by_hash_first(spark, folder, no_broadcasts):
+    found = consistency.altered_target_rows(spark, folder)
+    assert found.collect() == []
+    assert _compares_hashes_first(found)
