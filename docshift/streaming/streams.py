@@ -204,7 +204,8 @@ def stream_load_progress(
             latest_day = known.select("last_arrival").union(batch.select("last_arrival")).agg(F.max(utc_date("last_arrival"))).first()[0]
             final = F.datediff(F.lit(latest_day), "arrival_day") > delay_days
             counts = counted.unionByName(others).withColumn("is_final", final).unionByName(closed)
-            days.overwrite(counts.coalesce(1), keep_keys=True)
+            # One file. Merging the partitions without a shuffle would let one task hold the working memory of them all.
+            days.overwrite(counts.repartition(1), keep_keys=True)
         finally:
             batch.unpersist()
 

@@ -90,3 +90,11 @@ def test_altered_rows_are_found_by_hash_first(spark, folder, no_broadcasts):
     found = consistency.altered_target_rows(spark, folder)
     assert found.collect() == []
     assert _compares_hashes_first(found)
+
+
+def test_no_task_computes_all_partitions_of_the_day_counts(spark, folder):
+    days = WatchedTable(spark, os.path.join(folder, "days"), streams.DAY_COUNTS_SCHEMA, key=None)
+    streams.stream_load_progress(spark, os.path.join(folder, "rate_push_docs.parquet*"), days, os.path.join(folder, "checkpoint"))
+    assert [tuple(r)[:3] for r in days.read().collect()] == [(NOON.date(), 4, False)]
+    assert "Coalesce" not in days.plan
+    assert len(days.read().inputFiles()) == 1
