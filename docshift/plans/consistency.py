@@ -133,11 +133,11 @@ def explain_missing_documents(spark: SparkSession, folder: str) -> DataFrame:
     first = mapped.groupBy(key).agg(F.min("arrived_at").alias("first_arrived"))
     load_end = F.lit(first.join(loaded, key, "left_semi").agg(F.max("first_arrived")).first()[0]).cast("timestamp")
 
-    row = F.struct(*MAPPED_COLUMNS)
+    row = row_key(MAPPED_COLUMNS)
     breaks = F.array_size(violation_reasons(mapped, read_contract(spark, folder))) > 0
-    absent = mapped.select(key, "arrived_at", row.alias("_row"), breaks.alias("_breaks")).join(loaded, key, "left_anti")
-    keyless = target.where(F.col(key).isNull()).select(row.alias("_row")).distinct()
-    held = absent.join(keyless, "_row", "left_semi").select(key).distinct()
+    absent = mapped.select(key, "arrived_at", *row, breaks.alias("_breaks")).join(loaded, key, "left_anti")
+    keyless = target.where(F.col(key).isNull()).select(*row).distinct()
+    held = absent.join(keyless, ROW_KEY, "left_semi").select(key).distinct()
     per_key = absent.join(held, key, "left_anti").groupBy(key).agg(
         F.min("arrived_at").alias("first_arrived"),
         F.bool_and(F.when(F.col("arrived_at") <= load_end, F.col("_breaks"))).alias("_rejected"),

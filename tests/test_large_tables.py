@@ -98,3 +98,9 @@ def test_no_task_computes_all_partitions_of_the_day_counts(spark, folder):
     assert [tuple(r)[:3] for r in days.read().collect()] == [(NOON.date(), 4, False)]
     assert "Coalesce" not in days.plan
     assert len(days.read().inputFiles()) == 1
+
+
+def test_missing_documents_compare_whole_rows_by_hash_first(spark, folder, no_broadcasts):
+    found = consistency.explain_missing_documents(spark, folder)
+    assert [(r.source_key, r.cause) for r in found.collect()] == [(4, "lost")]
+    assert _compares_hashes_first(found)
