@@ -377,7 +377,8 @@ def reload_quarantined(
     now pass and that the target does not already hold (compared as a multiset per key, so rows of the same key
     that loaded the first time are not doubled) are appended; rows that still break the contract go to a new
     quarantine under ``work``. The quarantined keys and both row sets are staged before the append, so the target
-    is never read while it is written and the report does not change once written.
+    is never read while it is written and the report does not change once written. The mapped rows of those keys are
+    staged too, so the documents are read and mapped once, and only these rows are checked.
 
     Returns one row per quarantined key: ``source_key, quarantined_rows, reloaded_rows, still_violating_rows,
     reasons`` (sorted reasons the key's rows still break). Quarantined rows without a key cannot be traced to a
@@ -387,9 +388,9 @@ def reload_quarantined(
     quarantine = spark.read.parquet(quarantine_path)
     keys = loads.stage_keys(quarantine, key, f"{work}/quarantined-keys")
     docs = documents if documents is not None else read_documents(spark, folder)
-    fresh, still = loads.reloadable_rows(
-        map_rate_pushes(docs), keys, target.read(), read_contract(spark, folder), key, KEYED_COLUMNS
-    )
+    map_rate_pushes(docs).join(keys, key, "left_semi").write.mode("overwrite").parquet(f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
+    fresh, still = loads.reloadable_rows(current, keys, target.read(), read_contract(spark, folder), key, KEYED_COLUMNS)
     fresh.write.mode("overwrite").parquet(f"{work}/reload")
     still.write.mode("overwrite").parquet(f"{work}/still-quarantined")
     fresh = spark.read.parquet(f"{work}/reload")

@@ -104,3 +104,21 @@ def test_missing_documents_compare_whole_rows_by_hash_first(spark, folder, no_br
     found = consistency.explain_missing_documents(spark, folder)
     assert [(r.source_key, r.cause) for r in found.collect()] == [(4, "lost")]
     assert _compares_hashes_first(found)
+
+
+def test_a_reload_reads_the_documents_once(spark, folder):
+    quarantine = os.path.join(folder, "quarantine")
+    spark.createDataFrame([(4, ["made up"])], "source_key long, reasons array<string>").write.parquet(quarantine)
+    target = ParquetTable(spark, os.path.join(folder, "t"), TARGET_SCHEMA)
+    target.append_exact(read_target(spark, folder))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = read_documents(spark, folder)
+    report = jobs.reload_quarantined(spark, folder, target, quarantine, os.path.join(folder, "work"), docs.mapInArrow(counted, docs.schema))
+    assert [tuple(r) for r in report.collect()] == [(4, 1, 1, 0, [])]
+    assert read.value == 4
